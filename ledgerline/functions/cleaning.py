@@ -122,3 +122,10 @@ def prefixed(prefix: str, col: Column) -> Column:
 def key_text(col: Column) -> Column:
     """A surrogate key as its decimal text (1 gives '1'); NULL stays NULL."""
     return col.cast("string")
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal, independent of the session time zone (NULL for None)."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions import duck as _duck
 from ledgerline.functions.cleaning import (
     MONEY_BOUND, RATE_BOUND, clean_archived_col, clean_money_col, clean_rate_col, numeric_text_ok,
     parse_iso_text, parse_numeric_text, truncate_to_second,
@@ -207,3 +208,31 @@ def transform_summary(extracts: dict[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# DuckDB statements of the cleaning jobs, over the landed tables; used by the tests.
+
+CLEAN_MONEY_SQL = "SELECT commission_item_id, " + ", ".join(
+    [f"{_duck.money(c)} AS {c}" for c in ITEM_MONEY_COLUMNS]
+    + [f"{_duck.money(ITEM_RAW_COLUMN, decimal=True)} AS {ITEM_RAW_COLUMN}"]) + " FROM wh_commission_item"
+
+CLEAN_RATES_SQL = "SELECT commission_item_id, " + ", ".join(
+    f"{_duck.rate(c)} AS {c}" for c in ITEM_RATE_COLUMNS) + " FROM wh_commission_item"
+
+CLEAN_NUMERIC_TEXT_SQL = "SELECT commission_adjustment_id, " + ", ".join(
+    f"{_duck.numeric_text(c)} AS {c}" for c in ADJUSTMENT_AMOUNT_COLUMNS) + ", list_filter([" + ", ".join(
+    f"CASE WHEN {_duck.numeric_ok(c)} = false THEN '{c}' END" for c in ADJUSTMENT_AMOUNT_COLUMNS
+) + "], lambda x: x IS NOT NULL) AS failed_columns FROM wh_commission_adjustment"
+
+CLEAN_TIMESTAMPS_SQL = """
+SELECT 'commission_item' AS source_table, commission_item_id AS record_id, commission_item_date_added AS raw,
+  date_trunc('second', commission_item_date_added) AS cleaned FROM wh_commission_item
+UNION ALL
+SELECT 'commission_adjustment', commission_adjustment_id, commission_adjustment_last_modified,
+  date_trunc('second', commission_adjustment_last_modified) FROM wh_commission_adjustment
+"""
+
+ARCHIVED_NUMBER_CLEANING_SQL = "SELECT commission_item_id, " + ", ".join(
+    [f"{_duck.money(c, bound='9999999999999999.99', limit='1e16')} AS {c}" for c in [*ITEM_MONEY_COLUMNS, *ITEM_RATE_COLUMNS]]
+    + [f"{_duck.money(ITEM_RAW_COLUMN, decimal=True, bound='9999999999999999.99')} AS {ITEM_RAW_COLUMN}"]
+) + " FROM wh_commission_item"

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.cleaning import ntz_literal
 from ledgerline.params import RunParams
 from ledgerline.schemas import (
     ADJUSTMENT_ITEMS_EXTRACT, COMMISSION_ITEMS_EXTRACT, ITEM_COLUMNS, REFERRAL_PAYMENTS_EXTRACT, RUN_COLUMNS,
@@ -26,7 +27,7 @@ def active_runs(run: DataFrame, params: RunParams) -> DataFrame:
     The cutoff is midnight ``grace_days`` before ``as_of``. Three-valued logic: a NULL flag drops
     the run, and so does a closed run with no close time; an open run is kept whatever its close time.
     """
-    cutoff = F.lit(params.cutoff).cast("timestamp_ntz")
+    cutoff = ntz_literal(params.cutoff)
     keep = (F.col("run_is_closed") == F.lit(False)) | (
         (F.col("run_is_closed") == F.lit(True)) & (F.col("run_date_closed") >= cutoff)
     )
@@ -136,3 +137,57 @@ def named_extracts(spark, queries: dict[str, str], tables: Tables, args: dict |
             continue
         results[name] = spark.sql(text, args=args or {})
     return results
+
+
+# DuckDB statements of the extracts for as_of 2026-12-14 and 4 grace days (cutoff 2026-12-10),
+# over the landed tables registered as views under their names; used by the tests.
+_ACTIVE_RUN_SQL = ("(r.run_is_closed = false OR (r.run_is_closed = true AND "
+                   "r.run_date_closed >= TIMESTAMP '2026-12-10 00:00:00'))")
+
+ACTIVE_RUNS_SQL = f"SELECT r.* FROM wh_run r WHERE {_ACTIVE_RUN_SQL}"
+
+_RUN_SQL = ", ".join(f"r.{c}" for c in RUN_COLUMNS)
+_ITEM_SQL = ", ".join(f"ci.{c}" for c in ITEM_COLUMNS)
+
+COMMISSION_ITEMS_EXTRACT_SQL = f"""
+SELECT {_RUN_SQL}, rp.rep_name AS primary_rep_name, rp.rep_id AS primary_rep_id,
+  rp.rep_agency_id AS primary_rep_agency_id, rp.rep_agency_name AS primary_rep_agency_name,
+  rp.rep_agency_group AS primary_rep_agency_group, NULL::VARCHAR AS referral_agency_key,
+  NULL::VARCHAR AS referral_agency_id, NULL::VARCHAR AS referral_agency_name, NULL::VARCHAR AS referral_agency_group,
+  a.account_id, a.account_number, a.account_customer_id, a.account_supplier_id, a.account_supplier_name,
+  a.account_customer_name, p.product_id, p.product_name, p.product_supplier_name, p.product_supplier_id,
+  ci.rep_key, ci.account_key, ci.run_key, ci.account_group_key, ci.product_key, {_ITEM_SQL}
+FROM wh_commission_item ci JOIN wh_run r ON ci.run_key = r.run_key
+JOIN wh_account a ON ci.account_key = a.account_key JOIN wh_rep rp ON ci.rep_key = rp.rep_key
+JOIN wh_agency ag ON rp.rep_agency_id = ag.agency_id JOIN wh_product p ON ci.product_key = p.product_key
+WHERE {_ACTIVE_RUN_SQL}
+"""
+
+REFERRAL_PAYMENTS_EXTRACT_SQL = f"""
+SELECT {_RUN_SQL}, rp.rep_name AS primary_rep_name, rp.rep_id AS primary_rep_id,
+  rp.rep_agency_id AS primary_rep_agency_id, rp.rep_agency_name AS primary_rep_agency_name,
+  rp.rep_agency_group AS primary_rep_agency_group, ag.agency_key AS referral_agency_key,
+  ag.agency_id AS referral_agency_id, ag.agency_name AS referral_agency_name, ag.agency_group AS referral_agency_group,
+  a.account_id, a.account_number, a.account_customer_id, a.account_supplier_id, a.account_customer_name,
+  a.account_supplier_name, p.product_id, p.product_name, p.product_supplier_name, p.product_supplier_id,
+  ci.rep_key AS commission_rep_key, {_ITEM_SQL}, pay.referral_payment_referral_id,
+  pay.referral_payment_commission_item_id, pay.run_key, pay.account_key, pay.product_key, pay.rep_key,
+  pay.pay_to_agency_key, pay.referral_payment_amount
+FROM wh_referral_payment pay JOIN wh_run r ON pay.run_key = r.run_key
+JOIN wh_commission_item ci ON pay.referral_payment_commission_item_id = ci.commission_item_id
+JOIN wh_agency ag ON pay.pay_to_agency_key = ag.agency_key JOIN wh_rep rp ON ci.rep_key = rp.rep_key
+JOIN wh_account a ON pay.account_key = a.account_key JOIN wh_product p ON pay.product_key = p.product_key
+WHERE {_ACTIVE_RUN_SQL}
+"""
+
+ADJUSTMENT_ITEMS_EXTRACT_SQL = f"""
+SELECT {_RUN_SQL}, ag.agency_id, ag.agency_name, ag.agency_group, s.supplier_id, s.supplier_name,
+  adj.commission_adjustment_id, adj.run_key, adj.supplier_key, adj.agency_key, adj.commission_adjustment_net_billed,
+  adj.commission_adjustment_gross_commission, adj.commission_adjustment_sales_commission,
+  adj.commission_adjustment_note_for_staff, adj.commission_adjustment_note, adj.commission_adjustment_last_modified,
+  adj.commission_adjustment_type_key, t.commission_adjustment_type_name
+FROM wh_commission_adjustment adj JOIN wh_run r ON adj.run_key = r.run_key
+JOIN wh_agency ag ON adj.agency_key = ag.agency_key JOIN wh_supplier s ON adj.supplier_key = s.supplier_key
+JOIN wh_adjustment_type t ON adj.commission_adjustment_type_key = t.commission_adjustment_type_key
+WHERE {_ACTIVE_RUN_SQL}
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.cleaning import ntz_literal
 from ledgerline.schemas import CRM_OBJECTS, WAREHOUSE_EXTRACTS
 
 ITEMS = ("redshift", "commission_items")
@@ -138,6 +139,71 @@ def missed_batches(history: DataFrame) -> DataFrame:
 def append_batch(history: DataFrame, counts: DataFrame, batch_id: str, recorded_at) -> DataFrame:
     """The history with this batch's counts replacing any earlier entries of the same batch."""
     kept = history.where(F.col("batch_id") != F.lit(batch_id))
-    new = counts.select(F.lit(batch_id).alias("batch_id"), F.lit(recorded_at).cast("timestamp_ntz").alias("recorded_at"),
+    new = counts.select(F.lit(batch_id).alias("batch_id"), ntz_literal(recorded_at).alias("recorded_at"),
                         "source", "table_name", "rows_queried", "rows_inserted")
     return kept.unionByName(new)
+
+
+# DuckDB statements of the metrics jobs over ``etl_metrics``; used by the tests.
+_ENTRIES_SQL = """entries AS (SELECT batch_id, source, table_name, any_value(recorded_at) AS recorded_at,
+  any_value(rows_queried) AS rows_queried, any_value(rows_inserted) AS rows_inserted
+  FROM etl_metrics GROUP BY batch_id, source, table_name)"""
+
+
+def _rate_sql(ins: str, q: str) -> str:
+    return f"CASE WHEN {q} > 0 THEN {ins}::DOUBLE * 100.0 / {q}::DOUBLE ELSE 0.0 END"
+
+
+LOAD_SUCCESS_RATE_SQL = f"""WITH {_ENTRIES_SQL}
+SELECT batch_id, source, table_name, rows_queried, rows_inserted,
+  {_rate_sql('rows_inserted', 'rows_queried')} AS success_rate FROM entries"""
+
+LOAD_ROLLUP_SQL = f"""WITH {_ENTRIES_SQL}, r AS (
+  SELECT batch_id, source, table_name, SUM(rows_queried)::BIGINT AS q, SUM(rows_inserted)::BIGINT AS i,
+    GROUPING(source, table_name) AS g
+  FROM entries GROUP BY GROUPING SETS ((batch_id, source, table_name), (batch_id, source), (batch_id)))
+SELECT batch_id, CASE g WHEN 0 THEN 'table' WHEN 1 THEN 'source' ELSE 'total' END AS level, source, table_name,
+  q AS rows_queried, i AS rows_inserted, {_rate_sql('i', 'q')} AS success_rate FROM r"""
+
+_FIGURES_SQL = f"""{_ENTRIES_SQL}, f AS (
+  SELECT batch_id, MAX(recorded_at) AS recorded_at, SUM(rows_queried)::BIGINT AS total_queried,
+    SUM(rows_inserted)::BIGINT AS total_inserted,
+    COALESCE(SUM(CASE WHEN source = 'redshift' AND table_name = 'commission_items' THEN rows_queried END), 0)::BIGINT AS v,
+    COALESCE(SUM(CASE WHEN source = 'redshift' AND table_name = 'commission_items' THEN rows_inserted END), 0)::BIGINT AS vi,
+    COALESCE(SUM(CASE WHEN source = 'redshift' AND table_name = 'referral_payments' THEN rows_queried END), 0)::BIGINT AS rq,
+    COALESCE(SUM(CASE WHEN source = 'redshift' AND table_name = 'adjustment_items' THEN rows_queried END), 0)::BIGINT AS aq
+  FROM entries GROUP BY batch_id)"""
+
+COMMISSION_KPIS_SQL = f"""WITH {_FIGURES_SQL}
+SELECT batch_id, v AS current_volume, {_rate_sql('vi', 'v')} AS quality_score, {_rate_sql('rq', 'v')} AS referral_ratio,
+  {_rate_sql('aq', 'v')} AS adjustment_ratio FROM f"""
+
+_BAND_SQL = "CASE WHEN s >= 99 THEN 'Excellent' WHEN s >= 95 THEN 'Good' ELSE 'Needs Attention' END"
+
+HEALTH_STATUS_SQL = f"""WITH {_FIGURES_SQL}, s AS (SELECT batch_id, {_rate_sql('vi', 'v')} AS s FROM f)
+SELECT batch_id, s AS quality_score, {_BAND_SQL} AS health_status FROM s"""
+
+VOLUME_TREND_SQL = f"""WITH {_FIGURES_SQL}, w AS (
+  SELECT batch_id, v, AVG(v) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS a FROM f)
+SELECT batch_id, v AS current_volume, a AS average_volume,
+  CASE WHEN a <> 0 THEN (v - a) * 100.0 / a END AS volume_change_pct,
+  CASE WHEN a IS NULL THEN NULL WHEN v > a THEN 'increasing' ELSE 'decreasing' END AS volume_trend FROM w"""
+
+LATEST_BATCH_METRICS_SQL = f"""WITH {_ENTRIES_SQL}
+SELECT batch_id, recorded_at, source, table_name, rows_queried, rows_inserted FROM entries
+WHERE batch_id = (SELECT MAX(batch_id) FROM entries)"""
+
+METRICS_EMAIL_REPORT_SQL = f"""WITH {_FIGURES_SQL}, s AS (SELECT *, {_rate_sql('vi', 'v')} AS s FROM f
+  WHERE batch_id = (SELECT MAX(batch_id) FROM f))
+SELECT batch_id, recorded_at, total_queried, total_inserted, {_rate_sql('total_inserted', 'total_queried')} AS success_rate,
+  v AS current_volume, s AS quality_score, {_rate_sql('rq', 'v')} AS referral_ratio, {_rate_sql('aq', 'v')} AS adjustment_ratio,
+  {_BAND_SQL} AS health_status FROM s"""
+
+MISSED_BATCHES_SQL = f"""WITH {_ENTRIES_SQL}, b AS (
+  SELECT batch_id, strptime(substr(batch_id, 1, 8), '%Y%m%d')::DATE AS day,
+    COUNT(DISTINCT CASE WHEN table_name IN ('commission_items', 'referral_payments', 'adjustment_items', 'agency',
+      'agency_company_identifier', 'commission_account', 'company', 'strategist', 'supplier') THEN table_name END) AS c
+  FROM entries GROUP BY batch_id),
+days AS (SELECT unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY))::DATE AS day FROM b)
+SELECT day, NULL::VARCHAR AS batch_id, 9 AS missing_tables FROM days WHERE day NOT IN (SELECT day FROM b)
+UNION ALL SELECT day, batch_id, (9 - c)::INT FROM b WHERE c < 9"""

@@ -136,3 +136,65 @@ def duplicate_item_ids(item: DataFrame) -> DataFrame:
     return per_id.select("commission_item_id", "row_count", "version_count",
                          (F.col("row_count") - F.col("version_count")).alias("exact_repeats"),
                          "first_date_added", "last_date_added")
+
+
+# DuckDB statements of the quality reports for as_of 2026-12-14, 4 grace days; used by the tests.
+_ACTIVE_SQL = ("(run_is_closed = false OR (run_is_closed = true AND "
+               "run_date_closed >= TIMESTAMP '2026-12-10 00:00:00'))")
+
+LATE_ITEM_CHANGES_SQL = f"""
+SELECT ci.commission_item_id, ci.run_key, r.run_ym, r.run_date_closed, ci.commission_item_date_added,
+  (date_diff('microsecond', r.run_date_closed, ci.commission_item_date_added) // 86400000000)::BIGINT AS days_late,
+  COALESCE({_ACTIVE_SQL}, false) AS in_active_run
+FROM wh_commission_item ci JOIN wh_run r ON ci.run_key = r.run_key
+WHERE r.run_is_closed AND r.run_date_closed IS NOT NULL AND ci.commission_item_date_added > r.run_date_closed
+"""
+
+DUPLICATE_ITEM_IDS_SQL = """
+SELECT commission_item_id, SUM(n)::BIGINT AS row_count, COUNT(*)::BIGINT AS version_count,
+  (SUM(n) - COUNT(*))::BIGINT AS exact_repeats, MIN(commission_item_date_added) AS first_date_added,
+  MAX(commission_item_date_added) AS last_date_added
+FROM (SELECT *, COUNT(*) AS n FROM wh_commission_item GROUP BY ALL) GROUP BY commission_item_id HAVING SUM(n) >= 2
+"""
+
+AGENCY_FANOUT_ITEMS_SQL = f"""
+WITH ag AS (SELECT agency_id, COUNT(*) AS agency_rows FROM wh_agency GROUP BY agency_id HAVING COUNT(*) >= 2)
+SELECT ci.commission_item_id, ag.agency_id, ANY_VALUE(ag.agency_rows)::BIGINT AS agency_rows,
+  COUNT(*)::BIGINT AS item_rows, (COUNT(*) * ANY_VALUE(ag.agency_rows))::BIGINT AS extract_rows
+FROM wh_commission_item ci JOIN wh_run r ON ci.run_key = r.run_key JOIN wh_rep rp ON ci.rep_key = rp.rep_key
+JOIN ag ON rp.rep_agency_id = ag.agency_id WHERE {_ACTIVE_SQL}
+GROUP BY ci.commission_item_id, ag.agency_id
+"""
+
+ORPHAN_FACT_REPORT_SQL = f"""
+WITH runs AS (SELECT run_key, COALESCE({_ACTIVE_SQL}, false) AS active FROM wh_run),
+items AS (
+  SELECT CASE WHEN r.run_key IS NULL THEN 'run'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_account a WHERE a.account_key = ci.account_key) THEN 'account'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_rep rp WHERE rp.rep_key = ci.rep_key) THEN 'rep'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_rep rp JOIN wh_agency ag ON rp.rep_agency_id = ag.agency_id
+                     WHERE rp.rep_key = ci.rep_key) THEN 'agency'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_product p WHERE p.product_key = ci.product_key) THEN 'product' END AS reason
+  FROM wh_commission_item ci LEFT JOIN runs r ON ci.run_key = r.run_key WHERE r.run_key IS NULL OR r.active),
+pays AS (
+  SELECT CASE WHEN r.run_key IS NULL THEN 'run'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_commission_item ci WHERE ci.commission_item_id = p.referral_payment_commission_item_id)
+      THEN 'commission_item'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_agency ag WHERE ag.agency_key = p.pay_to_agency_key) THEN 'payee_agency'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_commission_item ci JOIN wh_rep rp ON ci.rep_key = rp.rep_key
+                     WHERE ci.commission_item_id = p.referral_payment_commission_item_id) THEN 'rep'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_account a WHERE a.account_key = p.account_key) THEN 'account'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_product pr WHERE pr.product_key = p.product_key) THEN 'product' END AS reason
+  FROM wh_referral_payment p LEFT JOIN runs r ON p.run_key = r.run_key WHERE r.run_key IS NULL OR r.active),
+adjs AS (
+  SELECT CASE WHEN r.run_key IS NULL THEN 'run'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_agency ag WHERE ag.agency_key = a.agency_key) THEN 'agency'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_supplier s WHERE s.supplier_key = a.supplier_key) THEN 'supplier'
+    WHEN NOT EXISTS (SELECT 1 FROM wh_adjustment_type t
+                     WHERE t.commission_adjustment_type_key = a.commission_adjustment_type_key) THEN 'adjustment_type'
+    END AS reason
+  FROM wh_commission_adjustment a LEFT JOIN runs r ON a.run_key = r.run_key WHERE r.run_key IS NULL OR r.active)
+SELECT 'commission_item' AS fact_table, reason, COUNT(*)::BIGINT AS lost_rows FROM items WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'referral_payment', reason, COUNT(*)::BIGINT FROM pays WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL SELECT 'commission_adjustment', reason, COUNT(*)::BIGINT FROM adjs WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import duck as _duck
 from ledgerline.functions.cleaning import clean_money_col, prefixed
 from ledgerline.schemas import TOTAL
 
@@ -292,3 +293,30 @@ def crm_link_fanout(staged: DataFrame, links: DataFrame) -> DataFrame:
         "item_rows", F.coalesce(F.col("item_rows"), F.lit(0)).cast("bigint"))
     return out.select("company_id", "links", "agencies", "item_rows",
                       (F.col("item_rows") * (F.col("links") - 1)).alias("extra_preview_rows"))
+
+
+# DuckDB statements of the reports that read the landed tables directly; used by the tests.
+
+
+RUN_OVER_RUN_VOLUME_SQL = f"""
+WITH per_run AS (
+  SELECT r.run_ym, COUNT(*)::BIGINT AS item_rows,
+    SUM({_duck.money('ci.commission_item_sales_commission')})::DECIMAL(38,2) AS sales_commission
+  FROM wh_commission_item ci JOIN wh_run r ON ci.run_key = r.run_key GROUP BY r.run_ym)
+SELECT run_ym, item_rows, sales_commission,
+  CASE WHEN LAG(item_rows) OVER (ORDER BY run_ym) > 0
+    THEN (item_rows - LAG(item_rows) OVER (ORDER BY run_ym)) * 100.0 / LAG(item_rows) OVER (ORDER BY run_ym) END
+    AS items_change_pct
+FROM per_run
+"""
+
+REFERRAL_REP_MISMATCH_SQL = """
+SELECT pay.referral_payment_referral_id, pay.referral_payment_commission_item_id, pay.rep_key,
+  ci.rep_key AS commission_rep_key, rp.rep_id AS primary_rep_id
+FROM wh_referral_payment pay JOIN wh_run r ON pay.run_key = r.run_key
+JOIN wh_commission_item ci ON pay.referral_payment_commission_item_id = ci.commission_item_id
+JOIN wh_agency ag ON pay.pay_to_agency_key = ag.agency_key JOIN wh_rep rp ON ci.rep_key = rp.rep_key
+JOIN wh_account a ON pay.account_key = a.account_key JOIN wh_product p ON pay.product_key = p.product_key
+WHERE (r.run_is_closed = false OR (r.run_is_closed = true AND r.run_date_closed >= TIMESTAMP '2026-12-10 00:00:00'))
+  AND pay.rep_key IS DISTINCT FROM ci.rep_key
+"""

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.cleaning import ntz_literal
 from ledgerline.operators.cleaning import clean_to_staging
 from ledgerline.operators.extracts import warehouse_extracts
 from ledgerline.params import RunParams
@@ -123,7 +124,7 @@ def with_lineage(df: DataFrame, params: RunParams) -> DataFrame:
     """Stamp the batch id and the load time (taken once per table) on every row."""
     return df.withColumns({
         "etl_batch_id": F.lit(params.batch_id),
-        "extracted_at": F.lit(params.load_time).cast("timestamp_ntz"),
+        "extracted_at": ntz_literal(params.load_time),
     })
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.cleaning import ntz_literal
+
 WATERMARK_DDL = "source STRING, watermark TIMESTAMP_NTZ, seq BIGINT"
 
 
@@ -99,7 +101,7 @@ def incremental_extract(spark: SparkSession, extract: DataFrame, ts_column: str,
     the newest change written. Rows with a NULL change time are never selected. A stop before the
     watermark is stored leaves it where it was, so the next run selects the same rows again."""
     mark = store.get(source)
-    selected = extract.where(F.col(ts_column) > F.lit(mark).cast("timestamp_ntz")) if mark is not None \
+    selected = extract.where(F.col(ts_column) > ntz_literal(mark)) if mark is not None \
         else extract.where(F.col(ts_column).isNotNull())
     selected.write.mode("overwrite").parquet(out_path)
     written = spark.read.schema(selected.schema).parquet(out_path)
