@@ -262,10 +262,9 @@ def metrics_history_append(spark, source_dir):
     """Appends this batch's load counts to a copy of the metrics history and returns the history."""
     t, p = _ctx(spark, source_dir)
     store = StagingStore(spark, new_run_dir(spark, "metrics"))
-    store.seed_metrics(t["etl_metrics"])
     counts = staging.load_counts(staging.staging_inputs(t, p))
     store.write_batch_metrics(metrics.append_batch(store.metrics().limit(0), counts, p.batch_id, p.load_time))
-    return store.metrics()
+    return store.history(t["etl_metrics"])
 
 
 # -- whole jobs ----------------------------------------------------------------------------------

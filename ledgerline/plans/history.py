@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.cleaning import ntz_literal
+from ledgerline.session import path_exists
 
 WATERMARK_DDL = "source STRING, watermark TIMESTAMP_NTZ, seq BIGINT"
 
@@ -26,12 +27,10 @@ class VersionedTable:
         self.schema = schema
 
     def _versions(self) -> list[int]:
-        try:
-            df = self.spark.read.schema(T.StructType([T.StructField("_marker", T.LongType())])).parquet(
-                f"{self.path}/_versions")
-            return [int(r[0]) for r in df.collect()]
-        except Exception:
+        if not path_exists(self.spark, f"{self.path}/_versions"):
             return []
+        df = self.spark.read.schema(T.StructType([T.StructField("_marker", T.LongType())])).parquet(f"{self.path}/_versions")
+        return [int(r[0]) for r in df.collect()]
 
     def current_version(self) -> int | None:
         v = self._versions()
@@ -75,12 +74,9 @@ class WatermarkStore:
         self.path = path.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.schema(WATERMARK_DDL).parquet(self.path)
-            df.limit(1).collect()
-            return df
-        except Exception:
+        if not path_exists(self.spark, self.path):
             return None
+        return self.spark.read.schema(WATERMARK_DDL).parquet(self.path)
 
     def get(self, source: str) -> dt.datetime | None:
         log = self._log()

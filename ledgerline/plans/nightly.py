@@ -65,7 +65,6 @@ def run_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParam
     result = spark.createDataFrame([(c["source"], c["table_name"], c["rows_queried"], c["rows_inserted"],
                                      c["rows_rejected"]) for c in counts], COUNT_DDL)
     if record_metrics:
-        store.seed_metrics(tables["etl_metrics"])
         rows = append_batch(store.metrics().limit(0), result.drop("rows_rejected"), params.batch_id, params.load_time)
         store.write_batch_metrics(rows)
     return result
@@ -86,6 +85,11 @@ def crm_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParam
     return run_refresh(spark, tables, root, params, crm_inputs(tables["crm_pages"]), record_metrics=False)
 
 
+def metrics_history(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
+    """The metrics history after the batches recorded under ``root``, over the landed history."""
+    return StagingStore(spark, root).history(tables["etl_metrics"])
+
+
 def published_table(spark: SparkSession, root: str, inp: StagingInput, params: RunParams) -> DataFrame:
     """The current accepted rows of one staging table, with its declared columns and lineage."""
     schema = _stage_frame(inp, params).schema

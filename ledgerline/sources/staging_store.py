@@ -9,7 +9,8 @@ Layout below ``root``:
   one single-file append, so readers switch from one batch to the next for all tables at once and
   never see a mix after success; a stopped run publishes nothing.
 * ``metrics`` — the load-count history, partitioned by ``batch_id``; a rerun of a batch replaces
-  only its own partition (dynamic partition overwrite).
+  only its own partition (dynamic partition overwrite). An existing history can serve as a
+  read-only base that the stored batches overlay, so it is never copied.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import WAREHOUSE_DDL
+from ledgerline.session import path_exists
 
 PUBLISH_DDL = "table_name STRING, batch_id STRING, attempt STRING, seq BIGINT"
 STATUS = "row_status"
@@ -63,11 +65,7 @@ class StagingStore:
         return self.spark.read.schema(PUBLISH_DDL).parquet(path)
 
     def _has_log(self) -> bool:
-        try:
-            self._log().limit(1).collect()
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, f"{self.root}/published")
 
     def publish(self, batch_id: str, attempt: str, tables: list[str]) -> None:
         """Make the staged tables of one attempt current, all in one append."""
@@ -96,18 +94,8 @@ class StagingStore:
     def metrics_path(self) -> str:
         return f"{self.root}/metrics"
 
-    def seed_metrics(self, history: DataFrame) -> None:
-        """Start the metrics history from an existing one (only when there is none yet)."""
-        if self._has_metrics():
-            return
-        history.write.mode("overwrite").partitionBy("batch_id").parquet(self.metrics_path)
-
     def _has_metrics(self) -> bool:
-        try:
-            self.metrics().limit(1).collect()
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.metrics_path)
 
     def write_batch_metrics(self, rows: DataFrame) -> None:
         """Replace this batch's entries in the history and leave every other batch as stored."""
@@ -115,5 +103,17 @@ class StagingStore:
          .partitionBy("batch_id").parquet(self.metrics_path))
 
     def metrics(self) -> DataFrame:
+        """The batches written to this store's history."""
+        if not self._has_metrics():
+            return self.spark.createDataFrame([], WAREHOUSE_DDL["etl_metrics"])
         df = self.spark.read.schema(WAREHOUSE_DDL["etl_metrics"]).parquet(self.metrics_path)
         return df.select("batch_id", "recorded_at", "source", "table_name", "rows_queried", "rows_inserted")
+
+    def history(self, base: DataFrame | None = None) -> DataFrame:
+        """The full metrics history: ``base`` (an existing history, read-only) with every batch
+        written here replacing that batch's rows in it."""
+        stored = self.metrics()
+        if base is None:
+            return stored
+        written = stored.select("batch_id").distinct()
+        return base.join(written, "batch_id", "left_anti").unionByName(stored)
