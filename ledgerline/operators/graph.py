@@ -1,11 +1,16 @@
 """Clusters of CRM companies and agencies connected through agency-company links.
 
-Connected components by minimum-label propagation with pointer jumping: every node starts with
-its own label; each round takes the smallest label among itself and its neighbours, then replaces
-each label by its label's label. Labels only decrease and always name a node of the same
-component, so the loop ends exactly when every component carries its smallest node. Each round is
-two joins on unique node keys and one partial aggregation, and its result is checkpointed to the
-shared folder so lineage stays short and a lost executor costs one round at most.
+Connected components with the alternating large-star / small-star algorithm (Kiveris, Lattanzi,
+Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014):
+
+* large-star: every node links each larger neighbour to the smallest node of its neighbourhood;
+* small-star: every node links itself and each smaller neighbour to the smallest of them.
+
+Both steps keep the components and shrink the graph towards one star per component whose centre
+is its smallest node; the alternation ends within O(log² n) rounds. Each step is one partial
+aggregation (the per-node minimum, combined map-side, so a hub node is not one task's input) and
+one join on the node key. Every round's edges are written as a table below the shared folder and
+read back, which keeps each round's plan short and makes a lost executor cost one round at most.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import new_run_dir
 
 SEP = "\u0000"
 
@@ -23,28 +28,49 @@ def _node(value: str, kind: str) -> F.Column:
     return F.concat(F.col(value), F.lit(SEP + kind))
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    lowest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    return both.join(lowest, "src").where(F.col("dst") > F.col("src")).select(
+        F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where(
+        F.col("u") != F.col("v")).distinct()
+    lowest = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = oriented.join(lowest, "u").where(F.col("v") != F.col("m")).select(
+        F.col("v").alias("src"), F.col("m").alias("dst"))
+    centres = lowest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
+    return spokes.unionByName(centres).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every node of an undirected edge list (columns ``src``, ``dst``) with the smallest
-    node of its component. Returns ``node``, ``label``."""
+    """Label every node of an undirected edge list (``src``, ``dst``) with the smallest node of its
+    component. Returns ``node``, ``label``."""
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint()
+    work = new_run_dir(spark, "components")
+    schema = "src STRING, dst STRING"
+
+    def materialise(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{work}/{name}")
+        return spark.read.schema(schema).parquet(f"{work}/{name}")
+
+    current = materialise(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+                          .distinct(), "r0")
+    round_no = 0
     while True:
-        spread = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst").groupBy(
-            F.col("src").alias("node")).agg(F.min("nl").alias("nl"))
-        step = labels.join(spread, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")).checkpoint()
-        changed = jumped.join(labels.select("node", F.col("label").alias("old")), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+        round_no += 1
+        large = materialise(_large_star(current), f"r{round_no}_large")
+        small = materialise(_small_star(large), f"r{round_no}_small")
+        unchanged = small.exceptAll(current).limit(1).count() == 0 and current.exceptAll(small).limit(1).count() == 0
+        current = small
+        if unchanged:
+            break
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    parents = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
+    return nodes.join(parents, "node", "left").select(
+        "node", F.least(F.col("node"), F.coalesce(F.col("parent"), F.col("node"))).alias("label"))
 
 
 def company_agency_clusters(links: DataFrame) -> DataFrame:

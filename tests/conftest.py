@@ -17,7 +17,7 @@ def data_root() -> str:
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("ledgerline-tests")
                .config("spark.sql.shuffle.partitions", "8").config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC").config("spark.driver.memory", "6g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
