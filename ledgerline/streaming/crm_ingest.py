@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import parse_iso_text
 from ledgerline.schemas import WAREHOUSE_DDL
+from ledgerline.session import path_exists
 from ledgerline.sources.crm import page_records
 
 
@@ -52,6 +53,9 @@ def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """Live records with their latest version: one row per (object_name, record_id)."""
     schema = ("object_name STRING, record_id STRING, v STRUCT<modified: TIMESTAMP_NTZ, fetched_at: TIMESTAMP_NTZ, "
               "page_id: BIGINT, record_index: INT, is_deleted: BOOLEAN>, epoch INT")
+    if not path_exists(spark, f"{state_dir}/changes"):
+        return spark.createDataFrame([], "object_name STRING, record_id STRING, modified TIMESTAMP_NTZ, "
+                                         "page_id BIGINT, record_index INT")
     log = spark.read.schema(schema).parquet(f"{state_dir}/changes")
     latest = log.groupBy("object_name", "record_id").agg(F.max("v").alias("v"))
     return latest.where(F.col("v.is_deleted") == F.lit(False)).select(
