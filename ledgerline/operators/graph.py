@@ -9,8 +9,9 @@ Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyo
 Both steps keep the components and shrink the graph towards one star per component whose centre
 is its smallest node; the alternation ends within O(log² n) rounds. Each step is one partial
 aggregation (the per-node minimum, combined map-side, so a hub node is not one task's input) and
-one join on the node key. Every round's edges are written as a table below the shared folder and
-read back, which keeps each round's plan short and makes a lost executor cost one round at most.
+one join on the node key. Every round's edges (after both steps) are written as a table below
+the shared folder and read back, which keeps each round's plan short and makes a lost executor
+cost one round at most; the round that changes no edge ends the loop.
 """
 
 from __future__ import annotations
@@ -45,6 +46,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(centres).distinct()
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets are equal: one join on the edge, looking for an unmatched side."""
+    left = a.select("src", "dst", F.lit(True).alias("_a"))
+    right = b.select("src", "dst", F.lit(True).alias("_b"))
+    diff = left.join(right, ["src", "dst"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
+    return diff.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list (``src``, ``dst``) with the smallest node of its
     component. Returns ``node``, ``label``."""
@@ -61,12 +70,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round_no = 0
     while True:
         round_no += 1
-        large = materialise(_large_star(current), f"r{round_no}_large")
-        small = materialise(_small_star(large), f"r{round_no}_small")
-        unchanged = small.exceptAll(current).limit(1).count() == 0 and current.exceptAll(small).limit(1).count() == 0
-        current = small
-        if unchanged:
+        nxt = materialise(_small_star(_large_star(current)), f"r{round_no}")
+        if _same_edges(current, nxt):
+            current = nxt
             break
+        current = nxt
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     parents = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
     return nodes.join(parents, "node", "left").select(

@@ -14,6 +14,7 @@ stages a fresh attempt and gives the same tables, rejects and metrics, with no d
 from __future__ import annotations
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +44,19 @@ def _stage_frame(inp: StagingInput, params: RunParams) -> DataFrame:
 
 
 def stage_tables(store: StagingStore, inputs: list[StagingInput], params: RunParams, attempt: str) -> list[dict]:
-    """Write every input under the batch attempt; returns one count row per table."""
-    counts = []
-    for inp in inputs:
+    """Write every input under the batch attempt; returns one count row per table, in input order.
+
+    The tables are submitted as concurrent Spark jobs: the small CRM tables then use the slots
+    that the large item extract leaves idle in its last tasks, instead of waiting behind it. Any
+    failed write fails the whole staging step before anything is published.
+    """
+    def one(inp: StagingInput) -> dict:
         got = store.stage(_stage_frame(inp, params), params.batch_id, attempt, inp.table_name)
-        counts.append({"source": inp.source, "table_name": inp.extract, **got,
-                       "rows_rejected": got["rows_queried"] - got["rows_inserted"]})
-    return counts
+        return {"source": inp.source, "table_name": inp.extract, **got,
+                "rows_rejected": got["rows_queried"] - got["rows_inserted"]}
+
+    with ThreadPoolExecutor(max_workers=max(1, len(inputs))) as pool:
+        return list(pool.map(one, inputs))
 
 
 def run_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams, inputs: list[StagingInput] | None = None,
