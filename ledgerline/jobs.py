@@ -386,17 +386,17 @@ def formatted_items(spark, source_dir):
 
 def preview_items_as_written(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return reports.preview_items_as_written(_staged_items(t, p), _accepted_crm(t, p), p.prefix)
+    return reports.preview_items_as_written(_staged_items(t, p), _accepted_crm(t, p), p.prefix, p.key_collation)
 
 
 def preview_items_resolved(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return reports.preview_items_resolved(_staged_items(t, p), _accepted_crm(t, p), p.prefix)
+    return reports.preview_items_resolved(_staged_items(t, p), _accepted_crm(t, p), p.prefix, p.key_collation)
 
 
 def crm_match_rates(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return reports.crm_match_rates(_staged_items(t, p), _accepted_crm(t, p), p.prefix)
+    return reports.crm_match_rates(_staged_items(t, p), _accepted_crm(t, p), p.prefix, p.key_collation)
 
 
 def unmatched_accounts_crm(spark, source_dir):

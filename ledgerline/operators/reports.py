@@ -53,16 +53,24 @@ def formatted_items(staged: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def _key(col: F.Column, collation: str | None) -> F.Column:
+    """A match key compared as it is, or under a collation such as ``UTF8_LCASE_RTRIM`` (case and
+    trailing spaces ignored, as a database's default collation would compare them)."""
+    return col if collation is None else F.collate(col, collation)
+
+
 def _crm_key(crm: DataFrame, column: str, out: str) -> DataFrame:
     return crm.select(F.col(column).alias(out)).where(F.col(out).isNotNull())
 
 
-def preview_items_as_written(staged: DataFrame, crm: dict[str, DataFrame], prefix: str) -> DataFrame:
+def preview_items_as_written(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
+                             key_collation: str | None = None) -> DataFrame:
     """Staged items matched to the six staged CRM tables exactly as the preview query is written.
 
     Bare item ids are compared with the CRM columns as they are, the strategist is matched on the
     rep's agency id, each ``SF_*`` column echoes the matched CRM key, and a key repeated on the CRM
-    side repeats the item (a company with two agency links gives two rows).
+    side repeats the item (a company with two agency links gives two rows). ``key_collation``
+    compares the keys under that collation instead of byte for byte.
     """
     base = staged.select(*[F.col(c).alias("RPM_Account_ID") if c == "account_id" else F.col(c) for c in staged.columns],
                          *_external_ids(prefix), F.lit("Item").alias("Item_Type"))
@@ -72,97 +80,128 @@ def preview_items_as_written(staged: DataFrame, crm: dict[str, DataFrame], prefi
     sup = crm["supplier"].select(F.col("Supplier_ID__c").alias("SF_Supplier_ID"))
     strat = crm["strategist"].select(F.col("Sales_Rep_ID__c").alias("SF_Rep_ID"))
     comp = crm["company"].select(F.col("Company_ID__c").alias("_company_id"))
+
+    def eq(item: str, side: str) -> F.Column:
+        return _key(F.col(item), key_collation) == _key(F.col(side), key_collation)
+
     out = (
-        base.join(ac, F.col("RPM_Account_ID") == F.col("SF_Account_ID"), "left")
-        .join(aci, F.col("account_customer_id") == F.col("SF_Company_ID"), "left")
-        .join(ag, F.col("primary_rep_agency_id") == F.col("SF_Agency_ID"), "left")
-        .join(sup, F.col("account_supplier_id") == F.col("SF_Supplier_ID"), "left")
-        .join(strat, F.col("primary_rep_agency_id") == F.col("SF_Rep_ID"), "left")
-        .join(comp, F.col("account_customer_id") == F.col("_company_id"), "left")
+        base.join(ac, eq("RPM_Account_ID", "SF_Account_ID"), "left")
+        .join(aci, eq("account_customer_id", "SF_Company_ID"), "left")
+        .join(ag, eq("primary_rep_agency_id", "SF_Agency_ID"), "left")
+        .join(sup, eq("account_supplier_id", "SF_Supplier_ID"), "left")
+        .join(strat, eq("primary_rep_agency_id", "SF_Rep_ID"), "left")
+        .join(comp, eq("account_customer_id", "_company_id"), "left")
     )
     return out.select(*base.columns, "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
 
 
-def _one_per_key(crm: DataFrame, keys: list[str]) -> DataFrame:
+def _one_per_key(crm: DataFrame, keys: list[str], collation: str | None = None) -> DataFrame:
     """One CRM record per match key (the smallest Id), so a match never repeats an item."""
-    return crm.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.min("Id").alias("Id"))
+    return crm.where(F.col(keys[0]).isNotNull()).groupBy(*[_key(F.col(k), collation).alias(k) for k in keys]).agg(
+        F.min("Id").alias("Id"))
 
 
-def preview_items_resolved(staged: DataFrame, crm: dict[str, DataFrame], prefix: str) -> DataFrame:
+def preview_items_resolved(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
+                           key_collation: str | None = None) -> DataFrame:
     """Staged items matched to the CRM with the keys the CRM actually stores.
 
     Prefixed external ids are compared with prefixed item ids, strategists match the rep's own id,
     agency-company links match on both company and agency, each ``SF_*`` column returns the CRM
     ``Id`` of the match, and at most one CRM record matches per key, so there is one row per item.
+    ``key_collation`` compares the keys under that collation instead of byte for byte.
     """
+    c = key_collation
     base = staged.select(*[F.col(c).alias("RPM_Account_ID") if c == "account_id" else F.col(c) for c in staged.columns],
                          *_external_ids(prefix), F.lit("Item").alias("Item_Type"))
-    ac = _one_per_key(crm["commission_account"], ["Account_ID__c"]).select(
+    ac = _one_per_key(crm["commission_account"], ["Account_ID__c"], c).select(
         F.col("Account_ID__c").alias("_ac_key"), F.col("Id").alias("SF_Account_ID"))
-    aci = _one_per_key(crm["agency_company_identifier"], ["Company_ID__c", "Agency_ID__c"]).select(
+    aci = _one_per_key(crm["agency_company_identifier"], ["Company_ID__c", "Agency_ID__c"], c).select(
         F.col("Company_ID__c").alias("_aci_company"), F.col("Agency_ID__c").alias("_aci_agency"),
         F.col("Id").alias("SF_Company_ID"))
-    ag = _one_per_key(crm["agency"], ["Agency_ID__c"]).select(
+    ag = _one_per_key(crm["agency"], ["Agency_ID__c"], c).select(
         F.col("Agency_ID__c").alias("_ag_key"), F.col("Id").alias("SF_Agency_ID"))
-    sup = _one_per_key(crm["supplier"], ["Supplier_ID__c"]).select(
+    sup = _one_per_key(crm["supplier"], ["Supplier_ID__c"], c).select(
         F.col("Supplier_ID__c").alias("_sup_key"), F.col("Id").alias("SF_Supplier_ID"))
-    strat = _one_per_key(crm["strategist"], ["Sales_Rep_ID__c"]).select(
+    strat = _one_per_key(crm["strategist"], ["Sales_Rep_ID__c"], c).select(
         F.col("Sales_Rep_ID__c").alias("_strat_key"), F.col("Id").alias("SF_Rep_ID"))
+
+    def eq(item: str, side: str) -> F.Column:
+        return _key(F.col(item), c) == F.col(side)
+
     out = (
-        base.join(ac, F.col("RPM_Account_ID") == F.col("_ac_key"), "left")
-        .join(aci, (F.col("account_customer_id") == F.col("_aci_company"))
-              & (F.col("primary_rep_agency_id") == F.col("_aci_agency")), "left")
-        .join(ag, F.col("RPM_Primary_Agency_ID") == F.col("_ag_key"), "left")
-        .join(sup, F.col("RPM_Supplier_ID") == F.col("_sup_key"), "left")
-        .join(strat, F.col("RPM_Primary_Rep_ID") == F.col("_strat_key"), "left")
+        base.join(ac, eq("RPM_Account_ID", "_ac_key"), "left")
+        .join(aci, eq("account_customer_id", "_aci_company") & eq("primary_rep_agency_id", "_aci_agency"), "left")
+        .join(ag, eq("RPM_Primary_Agency_ID", "_ag_key"), "left")
+        .join(sup, eq("RPM_Supplier_ID", "_sup_key"), "left")
+        .join(strat, eq("RPM_Primary_Rep_ID", "_strat_key"), "left")
     )
     return out.select(*base.columns, "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
 
 
-def _flag(keys: DataFrame, name: str) -> DataFrame:
-    return keys.distinct().withColumn(name, F.lit(True))
+ITEM_MATCH_KEYS = ["account_id", "account_customer_id", "primary_rep_agency_id", "account_supplier_id", "primary_rep_id"]
 
 
-def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str) -> DataFrame:
+def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
+                    key_collation: str | None = None) -> DataFrame:
     """Share of staged items that find a CRM record per target, as written and resolved.
 
-    Each target is a left join of the items to the distinct CRM keys, so matches never repeat rows.
+    Items are first counted per distinct combination of their match keys (combined map-side).
+    Each combination becomes one row per match rule, and all rules are matched in one left join
+    against the union of the rules' distinct CRM keys, tagged with the rule, so a match never
+    repeats a row; counts are sums of the combination sizes in one aggregate. Rules that compare
+    the same keys (the account in both modes) share one rule. ``key_collation`` compares the keys
+    under that collation.
     """
-    items = staged.select(
-        "account_id", "account_customer_id", "primary_rep_agency_id", "account_supplier_id", "primary_rep_id",
-        prefixed(prefix, F.col("primary_rep_agency_id")).alias("_p_agency"),
-        prefixed(prefix, F.col("account_supplier_id")).alias("_p_supplier"),
-        prefixed(prefix, F.col("primary_rep_id")).alias("_p_rep"),
-    )
-    acc = crm["commission_account"]
-    link = crm["agency_company_identifier"]
+    c = key_collation
+    combos = staged.groupBy(*ITEM_MATCH_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    acc, link = crm["commission_account"], crm["agency_company_identifier"]
+    null = F.lit(None).cast("string")
+
+    def p(col: str) -> F.Column:
+        return prefixed(prefix, F.col(col))
+
+    # rule -> (item key columns, CRM table, CRM key columns); a second key is NULL when unused.
     rules = {
-        ("as_written", "account"): (["account_id"], acc.select(F.col("Account_ID__c").alias("account_id"))),
-        ("as_written", "company"): (["account_customer_id"],
-                                    link.select(F.col("Company_ID__c").alias("account_customer_id"))),
-        ("as_written", "agency"): (["primary_rep_agency_id"],
-                                   crm["agency"].select(F.col("Agency_ID__c").alias("primary_rep_agency_id"))),
-        ("as_written", "supplier"): (["account_supplier_id"],
-                                     crm["supplier"].select(F.col("Supplier_ID__c").alias("account_supplier_id"))),
-        ("as_written", "rep"): (["primary_rep_agency_id"],
-                                crm["strategist"].select(F.col("Sales_Rep_ID__c").alias("primary_rep_agency_id"))),
-        ("resolved", "account"): (["account_id"], acc.select(F.col("Account_ID__c").alias("account_id"))),
-        ("resolved", "company"): (["account_customer_id", "primary_rep_agency_id"], link.select(
-            F.col("Company_ID__c").alias("account_customer_id"), F.col("Agency_ID__c").alias("primary_rep_agency_id"))),
-        ("resolved", "agency"): (["_p_agency"], crm["agency"].select(F.col("Agency_ID__c").alias("_p_agency"))),
-        ("resolved", "supplier"): (["_p_supplier"], crm["supplier"].select(F.col("Supplier_ID__c").alias("_p_supplier"))),
-        ("resolved", "rep"): (["_p_rep"], crm["strategist"].select(F.col("Sales_Rep_ID__c").alias("_p_rep"))),
+        "account": ([F.col("account_id"), null], acc, ["Account_ID__c"]),
+        "company_written": ([F.col("account_customer_id"), null], link, ["Company_ID__c"]),
+        "agency_written": ([F.col("primary_rep_agency_id"), null], crm["agency"], ["Agency_ID__c"]),
+        "supplier_written": ([F.col("account_supplier_id"), null], crm["supplier"], ["Supplier_ID__c"]),
+        "rep_written": ([F.col("primary_rep_agency_id"), null], crm["strategist"], ["Sales_Rep_ID__c"]),
+        "company_resolved": ([F.col("account_customer_id"), F.col("primary_rep_agency_id")], link,
+                             ["Company_ID__c", "Agency_ID__c"]),
+        "agency_resolved": ([p("primary_rep_agency_id"), null], crm["agency"], ["Agency_ID__c"]),
+        "supplier_resolved": ([p("account_supplier_id"), null], crm["supplier"], ["Supplier_ID__c"]),
+        "rep_resolved": ([p("primary_rep_id"), null], crm["strategist"], ["Sales_Rep_ID__c"]),
     }
-    flagged = items
-    names = []
-    for (mode, target), (keys, side) in rules.items():
-        name = f"m_{mode}_{target}"
-        names.append((mode, target, name))
-        side = side.where(F.col(keys[0]).isNotNull())
-        flagged = flagged.join(_flag(side, name), keys, "left")
-    counts = flagged.agg(F.count(F.lit(1)).alias("items"), *[F.count_if(F.col(n)).alias(n) for _, _, n in names])
-    rows = F.array(*[F.struct(F.lit(m).alias("mode"), F.lit(t).alias("target"), F.col(n).alias("matched"))
-                     for m, t, n in names])
+    report = [
+        ("as_written", "account", "account"), ("as_written", "company", "company_written"),
+        ("as_written", "agency", "agency_written"), ("as_written", "supplier", "supplier_written"),
+        ("as_written", "rep", "rep_written"), ("resolved", "account", "account"),
+        ("resolved", "company", "company_resolved"), ("resolved", "agency", "agency_resolved"),
+        ("resolved", "supplier", "supplier_resolved"), ("resolved", "rep", "rep_resolved"),
+    ]
+    per_rule = F.array(*[F.struct(F.lit(rule).alias("rule"), _key(k1, c).alias("k1"), _key(k2, c).alias("k2"))
+                         for rule, ([k1, k2], _, _) in rules.items()])
+    items = combos.select("_n", F.inline(per_rule))
+    keys = None
+    for rule, (_, side, side_keys) in rules.items():
+        cols = [_key(F.col(k), c) for k in side_keys] + ([_key(null, c)] if len(side_keys) == 1 else [])
+        one = side.select(F.lit(rule).alias("_rule"), cols[0].alias("_k1"), cols[1].alias("_k2")).where(
+            F.col("_k1").isNotNull() & (F.col("_k2").isNotNull() if len(side_keys) == 2 else F.lit(True)))
+        keys = one if keys is None else keys.unionByName(one)
+    keys = keys.distinct().withColumn("_hit", F.lit(True))
+    cond = (F.col("rule") == F.col("_rule")) & (F.col("k1") == F.col("_k1")) & F.col("k2").eqNullSafe(F.col("_k2"))
+    matched = items.join(keys, cond, "left")
+
+    def total(col: F.Column) -> F.Column:
+        return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
+
+    first = next(iter(rules))
+    counts = matched.agg(total(F.when(F.col("rule") == F.lit(first), F.col("_n"))).alias("items"),
+                         *[total(F.when((F.col("rule") == F.lit(r)) & F.col("_hit"), F.col("_n"))).alias(r)
+                           for r in rules])
+    rows = F.array(*[F.struct(F.lit(m).alias("mode"), F.lit(t).alias("target"), F.col(r).alias("matched"))
+                     for m, t, r in report])
     out = counts.select("items", F.explode(rows).alias("r"))
     return out.select(
         "r.mode", "r.target", "items", F.col("r.matched").alias("matched"),

@@ -18,6 +18,8 @@ class RunParams:
     batch_id: ``yyyyMMddHHmmss`` of the batch start, stamped on every staged row.
     load_time: the ``extracted_at`` value stamped on every staged row.
     prefix: the external-id prefix the CRM uses for warehouse business ids.
+    key_collation: compare CRM match keys under this collation (e.g. ``UTF8_LCASE_RTRIM``); byte
+        for byte when unset.
     """
 
     as_of: dt.date
@@ -25,6 +27,7 @@ class RunParams:
     batch_id: str = ""
     load_time: dt.datetime | None = None
     prefix: str = ""
+    key_collation: str | None = None
 
     @property
     def cutoff(self) -> dt.datetime:
@@ -45,7 +48,7 @@ def params_from_conf(spark, prefix: str = "ledgerline.") -> RunParams:
     """Read run parameters from the session configuration (``--conf ledgerline.as_of=...``).
 
     Keys: ``as_of`` (yyyy-MM-dd), ``grace_days``, ``load_time`` (yyyy-MM-dd HH:mm:ss),
-    ``batch_id`` (defaults to the load time as yyyyMMddHHmmss) and ``id_prefix``.
+    ``batch_id`` (defaults to the load time as yyyyMMddHHmmss), ``id_prefix`` and ``key_collation``.
     """
     conf = spark.conf
     as_of = dt.date.fromisoformat(conf.get(prefix + "as_of", "2026-12-14"))
@@ -53,4 +56,6 @@ def params_from_conf(spark, prefix: str = "ledgerline.") -> RunParams:
     load_time = dt.datetime.fromisoformat(conf.get(prefix + "load_time", "2026-12-14 09:30:00"))
     batch_id = conf.get(prefix + "batch_id", RunParams.batch_id_for(load_time))
     id_prefix = conf.get(prefix + "id_prefix", "EXT9__")
-    return RunParams(as_of=as_of, grace_days=grace, batch_id=batch_id, load_time=load_time, prefix=id_prefix)
+    collation = conf.get(prefix + "key_collation", "") or None
+    return RunParams(as_of=as_of, grace_days=grace, batch_id=batch_id, load_time=load_time, prefix=id_prefix,
+                     key_collation=collation)
