@@ -38,7 +38,6 @@ EXTERNAL_IDS = [
     ("RPM_Primary_Rep_ID", "primary_rep_id"), ("RPM_Primary_Agency_ID", "primary_rep_agency_id"),
     ("RPM_Product_ID", "product_id"),
 ]
-MATCH_TARGETS = ["account", "company", "agency", "supplier", "rep"]
 
 
 def _external_ids(prefix: str) -> list:
@@ -59,8 +58,29 @@ def _key(col: F.Column, collation: str | None) -> F.Column:
     return col if collation is None else F.collate(col, collation)
 
 
-def _crm_key(crm: DataFrame, column: str, out: str) -> DataFrame:
-    return crm.select(F.col(column).alias(out)).where(F.col(out).isNotNull())
+def _preview_base(staged: DataFrame, prefix: str) -> DataFrame:
+    return staged.select(*[F.col(c).alias("RPM_Account_ID") if c == "account_id" else F.col(c) for c in staged.columns],
+                         *_external_ids(prefix), F.lit("Item").alias("Item_Type"))
+
+
+def _attach(staged: DataFrame, matches: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Join the wide item rows once to the matches of their key combination.
+
+    ``matches`` holds the key columns (renamed ``_m_<key>``) and the ``SF_*`` columns, with one row
+    per match of each combination (several where the CRM side repeats a key). The keys compare
+    null-safe, so an item with a NULL key still finds its combination.
+    """
+    base = _preview_base(staged, prefix)
+    item_col = {k: ("RPM_Account_ID" if k == "account_id" else k) for k in keys}
+    cond = None
+    for k in keys:
+        term = F.col(item_col[k]).eqNullSafe(F.col(f"_m_{k}"))
+        cond = term if cond is None else cond & term
+    out = base.join(matches, cond, "inner")
+    return out.select(*base.columns, "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
+
+
+AS_WRITTEN_KEYS = ["account_id", "account_customer_id", "primary_rep_agency_id", "account_supplier_id"]
 
 
 def preview_items_as_written(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
@@ -71,9 +91,11 @@ def preview_items_as_written(staged: DataFrame, crm: dict[str, DataFrame], prefi
     rep's agency id, each ``SF_*`` column echoes the matched CRM key, and a key repeated on the CRM
     side repeats the item (a company with two agency links gives two rows). ``key_collation``
     compares the keys under that collation instead of byte for byte.
+
+    The six matches are made for the distinct key combinations of the items (deduplicated
+    map-side), and the wide item rows are joined once to the result, instead of once per CRM table.
     """
-    base = staged.select(*[F.col(c).alias("RPM_Account_ID") if c == "account_id" else F.col(c) for c in staged.columns],
-                         *_external_ids(prefix), F.lit("Item").alias("Item_Type"))
+    combos = staged.select(*AS_WRITTEN_KEYS).distinct()
     ac = crm["commission_account"].select(F.col("Account_ID__c").alias("SF_Account_ID"))
     aci = crm["agency_company_identifier"].select(F.col("Company_ID__c").alias("SF_Company_ID"))
     ag = crm["agency"].select(F.col("Agency_ID__c").alias("SF_Agency_ID"))
@@ -84,15 +106,16 @@ def preview_items_as_written(staged: DataFrame, crm: dict[str, DataFrame], prefi
     def eq(item: str, side: str) -> F.Column:
         return _key(F.col(item), key_collation) == _key(F.col(side), key_collation)
 
-    out = (
-        base.join(ac, eq("RPM_Account_ID", "SF_Account_ID"), "left")
+    matches = (
+        combos.join(ac, eq("account_id", "SF_Account_ID"), "left")
         .join(aci, eq("account_customer_id", "SF_Company_ID"), "left")
         .join(ag, eq("primary_rep_agency_id", "SF_Agency_ID"), "left")
         .join(sup, eq("account_supplier_id", "SF_Supplier_ID"), "left")
         .join(strat, eq("primary_rep_agency_id", "SF_Rep_ID"), "left")
         .join(comp, eq("account_customer_id", "_company_id"), "left")
-    )
-    return out.select(*base.columns, "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
+    ).select(*[F.col(k).alias(f"_m_{k}") for k in AS_WRITTEN_KEYS],
+             "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
+    return _attach(staged, matches, AS_WRITTEN_KEYS, prefix)
 
 
 def _one_per_key(crm: DataFrame, keys: list[str], collation: str | None = None) -> DataFrame:
@@ -101,6 +124,9 @@ def _one_per_key(crm: DataFrame, keys: list[str], collation: str | None = None)
         F.min("Id").alias("Id"))
 
 
+RESOLVED_KEYS = ["account_id", "account_customer_id", "primary_rep_agency_id", "account_supplier_id", "primary_rep_id"]
+
+
 def preview_items_resolved(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
                            key_collation: str | None = None) -> DataFrame:
     """Staged items matched to the CRM with the keys the CRM actually stores.
@@ -108,11 +134,16 @@ def preview_items_resolved(staged: DataFrame, crm: dict[str, DataFrame], prefix:
     Prefixed external ids are compared with prefixed item ids, strategists match the rep's own id,
     agency-company links match on both company and agency, each ``SF_*`` column returns the CRM
     ``Id`` of the match, and at most one CRM record matches per key, so there is one row per item.
-    ``key_collation`` compares the keys under that collation instead of byte for byte.
+    ``key_collation`` compares the keys under that collation instead of byte for byte. As in the
+    written form, matches are made per distinct key combination and the items joined once.
     """
     c = key_collation
-    base = staged.select(*[F.col(c).alias("RPM_Account_ID") if c == "account_id" else F.col(c) for c in staged.columns],
-                         *_external_ids(prefix), F.lit("Item").alias("Item_Type"))
+    combos = staged.select(*RESOLVED_KEYS).distinct().select(
+        *RESOLVED_KEYS,
+        prefixed(prefix, F.col("primary_rep_agency_id")).alias("_p_agency"),
+        prefixed(prefix, F.col("account_supplier_id")).alias("_p_supplier"),
+        prefixed(prefix, F.col("primary_rep_id")).alias("_p_rep"),
+    )
     ac = _one_per_key(crm["commission_account"], ["Account_ID__c"], c).select(
         F.col("Account_ID__c").alias("_ac_key"), F.col("Id").alias("SF_Account_ID"))
     aci = _one_per_key(crm["agency_company_identifier"], ["Company_ID__c", "Agency_ID__c"], c).select(
@@ -128,21 +159,22 @@ def preview_items_resolved(staged: DataFrame, crm: dict[str, DataFrame], prefix:
     def eq(item: str, side: str) -> F.Column:
         return _key(F.col(item), c) == F.col(side)
 
-    out = (
-        base.join(ac, eq("RPM_Account_ID", "_ac_key"), "left")
+    matches = (
+        combos.join(ac, eq("account_id", "_ac_key"), "left")
         .join(aci, eq("account_customer_id", "_aci_company") & eq("primary_rep_agency_id", "_aci_agency"), "left")
-        .join(ag, eq("RPM_Primary_Agency_ID", "_ag_key"), "left")
-        .join(sup, eq("RPM_Supplier_ID", "_sup_key"), "left")
-        .join(strat, eq("RPM_Primary_Rep_ID", "_strat_key"), "left")
-    )
-    return out.select(*base.columns, "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
+        .join(ag, eq("_p_agency", "_ag_key"), "left")
+        .join(sup, eq("_p_supplier", "_sup_key"), "left")
+        .join(strat, eq("_p_rep", "_strat_key"), "left")
+    ).select(*[F.col(k).alias(f"_m_{k}") for k in RESOLVED_KEYS],
+             "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
+    return _attach(staged, matches, RESOLVED_KEYS, prefix)
 
 
 def _flag(keys: DataFrame, name: str) -> DataFrame:
     return keys.distinct().withColumn(name, F.lit(True))
 
 
-ITEM_MATCH_KEYS = ["account_id", "account_customer_id", "primary_rep_agency_id", "account_supplier_id", "primary_rep_id"]
+ITEM_MATCH_KEYS = RESOLVED_KEYS
 
 
 def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,

@@ -97,3 +97,55 @@ def test_key_collation_ignores_case_and_trailing_spaces(spark):
     assert got == {"ACC1 ": ("a", "l"), "acc2": ("b", None)}
     written = reports.preview_items_as_written(items, crm, "P_", key_collation="UTF8_LCASE_RTRIM")
     assert {r["RPM_Account_ID"]: r["SF_Account_ID"] for r in written.collect()} == {"ACC1 ": "acc1", "acc2": "ACC2  "}
+
+
+def _direct_preview(staged, crm, prefix, resolved):
+    """The preview as six left joins of the item rows, one per CRM table (the plain statement)."""
+    from pyspark.sql import functions as F
+
+    base = staged.withColumnRenamed("account_id", "RPM_Account_ID").select(
+        "*", *[F.concat_ws("", F.lit(prefix), F.col(src).cast("string")).alias(name) for name, src in reports.EXTERNAL_IDS],
+        F.lit("Item").alias("Item_Type"))
+    if not resolved:
+        out = (base.join(crm["commission_account"].select(F.col("Account_ID__c").alias("SF_Account_ID")),
+                         F.col("RPM_Account_ID") == F.col("SF_Account_ID"), "left")
+               .join(crm["agency_company_identifier"].select(F.col("Company_ID__c").alias("SF_Company_ID")),
+                     F.col("account_customer_id") == F.col("SF_Company_ID"), "left")
+               .join(crm["agency"].select(F.col("Agency_ID__c").alias("SF_Agency_ID")),
+                     F.col("primary_rep_agency_id") == F.col("SF_Agency_ID"), "left")
+               .join(crm["supplier"].select(F.col("Supplier_ID__c").alias("SF_Supplier_ID")),
+                     F.col("account_supplier_id") == F.col("SF_Supplier_ID"), "left")
+               .join(crm["strategist"].select(F.col("Sales_Rep_ID__c").alias("SF_Rep_ID")),
+                     F.col("primary_rep_agency_id") == F.col("SF_Rep_ID"), "left")
+               .join(crm["company"].select(F.col("Company_ID__c").alias("_c")), F.col("account_customer_id") == F.col("_c"),
+                     "left"))
+    else:
+        def first(name, *keys):
+            return crm[name].where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(F.min("Id").alias("Id"))
+
+        out = (base.join(first("commission_account", "Account_ID__c").select(F.col("Account_ID__c").alias("_a"),
+                                                                             F.col("Id").alias("SF_Account_ID")),
+                         F.col("RPM_Account_ID") == F.col("_a"), "left")
+               .join(first("agency_company_identifier", "Company_ID__c", "Agency_ID__c").select(
+                   F.col("Company_ID__c").alias("_lc"), F.col("Agency_ID__c").alias("_la"), F.col("Id").alias("SF_Company_ID")),
+                   (F.col("account_customer_id") == F.col("_lc")) & (F.col("primary_rep_agency_id") == F.col("_la")), "left")
+               .join(first("agency", "Agency_ID__c").select(F.col("Agency_ID__c").alias("_g"), F.col("Id").alias("SF_Agency_ID")),
+                     F.col("RPM_Primary_Agency_ID") == F.col("_g"), "left")
+               .join(first("supplier", "Supplier_ID__c").select(F.col("Supplier_ID__c").alias("_s"),
+                                                                F.col("Id").alias("SF_Supplier_ID")),
+                     F.col("RPM_Supplier_ID") == F.col("_s"), "left")
+               .join(first("strategist", "Sales_Rep_ID__c").select(F.col("Sales_Rep_ID__c").alias("_r"),
+                                                                   F.col("Id").alias("SF_Rep_ID")),
+                     F.col("RPM_Primary_Rep_ID") == F.col("_r"), "left"))
+    return out.select(*base.columns, "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
+
+
+@pytest.mark.parametrize("resolved", [False, True])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_preview_equals_direct_joins(spark, request, which, resolved):
+    staged, crm, prefix = _inputs(spark, request.getfixturevalue(which))
+    fn = reports.preview_items_resolved if resolved else reports.preview_items_as_written
+    got = fn(staged, crm, prefix)
+    want = _direct_preview(staged, crm, prefix, resolved)
+    assert got.columns == want.columns
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
