@@ -1,16 +1,18 @@
 """Persistent tables kept across nights: the commission-item history and extract watermarks.
 
-The item history is a versioned Parquet table (``v=<n>`` folders, the highest is current): a
-night's rows replace every earlier row of the same item id (anti-join on the id) and add new ids.
-Writing a new version never overwrites the version being read, and a stopped merge leaves the
-current version untouched.
+The item history is a Parquet table whose partitions (accounting months) are versioned on their
+own: ``v=<n>/_part=<month>/`` folders hold data and ``_versions`` lists which version of each
+month is current. A night rewrites only the months it touches (months of its rows, and months
+whose rows of its item ids it replaces) into a new version folder, then lists them; other months
+are never copied. A stopped merge lists nothing, so the current table is unchanged, and the
+next attempt writes the same version again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,35 +22,54 @@ from ledgerline.session import path_exists
 WATERMARK_DDL = "source STRING, watermark TIMESTAMP_NTZ, seq BIGINT"
 
 
+PART = "_part"
+
+
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    """A Parquet table versioned per partition; see the module notes for the layout."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_column: str = "run_ym"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_column = partition_column
+
+    def part(self) -> Column:
+        """The partition a row belongs to. Any NULL value maps to its own partition; sharing a
+        partition with the empty text would only make that partition larger."""
+        return F.concat(F.lit("p"), F.coalesce(F.col(self.partition_column).cast("string"), F.lit("")))
 
-    def _versions(self) -> list[int]:
+    def _entries(self) -> DataFrame | None:
         if not path_exists(self.spark, f"{self.path}/_versions"):
-            return []
-        df = self.spark.read.schema(T.StructType([T.StructField("_marker", T.LongType())])).parquet(f"{self.path}/_versions")
-        return [int(r[0]) for r in df.collect()]
+            return None
+        return self.spark.read.schema(f"{PART} STRING, v BIGINT").parquet(f"{self.path}/_versions")
 
     def current_version(self) -> int | None:
-        v = self._versions()
-        return max(v) if v else None
+        entries = self._entries()
+        return None if entries is None else entries.agg(F.max("v")).first()[0]
+
+    def current(self) -> DataFrame:
+        """The current rows with their partition column ``_part``."""
+        full = T.StructType(list(self.schema.fields) + [T.StructField("v", T.LongType()), T.StructField(PART, T.StringType())])
+        entries = self._entries()
+        if entries is None:
+            return self.spark.createDataFrame([], full).drop("v")
+        latest = entries.groupBy(PART).agg(F.max("v").alias("v"))
+        stored = self.spark.read.schema(full).parquet(self.path)
+        # One entry per accounting month: small at any data volume.
+        return stored.join(F.broadcast(latest), [PART, "v"], "left_semi").drop("v")
 
     def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+        return self.current().select(*self.schema.fieldNames())
 
-    def write_next(self, df: DataFrame) -> int:
+    def write_partitions(self, rows: DataFrame, parts: list[str]) -> int:
+        """Write ``rows`` (with ``_part``) as the new contents of ``parts``; returns the version."""
         v = self.current_version()
         nxt = 0 if v is None else v + 1
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/v={nxt}")
-        # The version becomes current only after its data is fully written.
-        self.spark.createDataFrame([(nxt,)], "_marker BIGINT").coalesce(1).write.mode("append").parquet(
-            f"{self.path}/_versions")
+        rows.select(*self.schema.fieldNames(), PART).write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/v={nxt}")
+        # The partitions switch to the new version only after its data is fully written.
+        entries = self.spark.createDataFrame([(p, nxt) for p in parts], f"{PART} STRING, v BIGINT")
+        entries.coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")
         return nxt
 
 
@@ -60,9 +81,21 @@ def merge_by_key(history: DataFrame, night: DataFrame, key: str) -> DataFrame:
 
 
 def merge_night(table: VersionedTable, night: DataFrame, key: str = "commission_item_id") -> DataFrame:
-    """Upsert one night's staged rows into the persistent table; returns the new current table."""
-    merged = merge_by_key(table.read(), night, key)
-    table.write_next(merged)
+    """Upsert one night's staged rows into the persistent table; returns the new current table.
+
+    The months touched are found from the night's rows and from a two-column scan (key and month)
+    of the history for the night's keys; only those months are read in full and rewritten.
+    """
+    current = table.current()
+    night = night.select(*table.schema.fieldNames(), table.part().alias(PART))
+    keys = night.select(key).where(F.col(key).isNotNull()).distinct()
+    moved = current.select(key, PART).join(keys, key, "left_semi").select(PART)
+    # One value per accounting month touched: a short list at any data volume.
+    parts = sorted(r[0] for r in moved.union(night.select(PART)).distinct().collect())
+    if not parts:
+        return table.read()
+    touched = current.where(F.col(PART).isin(parts))
+    table.write_partitions(merge_by_key(touched, night, key), parts)
     return table.read()
 
 

@@ -173,3 +173,24 @@ def test_items_stream_equals_extract(spark, sf001):
     want = extracts.commission_items_extract(t, PARAMS)
     assert out.count() == again.count() == want.count()
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
+
+
+def test_history_merge_rewrites_only_touched_months(spark):
+    # Made-up item rows: id, month, value.
+    schema = "commission_item_id string, run_ym string, val int"
+    root = _root()
+    first = spark.createDataFrame([("i1", "2026-10", 1), ("i2", "2026-10", 2), ("i3", "2026-11", 3), ("i4", "2026-09", 4),
+                                   (None, None, 5)], schema)
+    table = history.VersionedTable(spark, root, first.schema)
+    history.merge_night(table, first)
+    # i1 moves from 2026-10 to 2026-12, i3 changes within 2026-11; 2026-09 and the NULL month are not touched.
+    second = spark.createDataFrame([("i1", "2026-12", 10), ("i3", "2026-11", 30), ("i3", "2026-11", 31)], schema)
+    merged = history.merge_night(table, second)
+    got = sorted((tuple(r) for r in merged.collect()), key=repr)
+    assert got == sorted([("i2", "2026-10", 2), ("i4", "2026-09", 4), (None, None, 5), ("i1", "2026-12", 10),
+                          ("i3", "2026-11", 30), ("i3", "2026-11", 31)], key=repr)
+    entries = spark.read.parquet(f"{root}/_versions").groupBy("_part").agg(F.max("v").alias("v"))
+    latest = {r["_part"]: r["v"] for r in entries.collect()}
+    assert latest == {"p2026-09": 0, "p": 0, "p2026-10": 1, "p2026-11": 1, "p2026-12": 1}
+    again = history.merge_night(table, second)
+    assert sorted((tuple(r) for r in again.collect()), key=repr) == got
