@@ -164,6 +164,8 @@ def _capped(name: str, dtype: T.DataType, kind: str) -> Column:
 def capped_value_counts(df: DataFrame) -> DataFrame:
     """Per numeric column: values above 1,000 in magnitude that cleaning changed by more than 0.01."""
     cols = _numeric_columns(df)
+    if not cols:
+        return df.sparkSession.createDataFrame([], "column_name STRING, capped_values BIGINT")
     counts = df.agg(*[F.count_if(_capped(n, t, k)).alias(n) for n, t, k in cols])
     return counts.unpivot([], [n for n, _, _ in cols], "column_name", "capped_values")
 

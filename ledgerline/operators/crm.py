@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import parse_iso_text
-from ledgerline.sources.crm import latest_version_key, page_records
+from ledgerline.sources.crm import RECORDS_SQL, latest_version_key, page_records
 
 
 def crm_duplicate_records(pages: DataFrame) -> DataFrame:
@@ -60,3 +60,12 @@ def crm_page_integrity(pages: DataFrame) -> DataFrame:
     complete = (F.col("missing_pages") == 0) & F.coalesce(F.col("last_done"), F.lit(False)) & \
         F.coalesce(F.col("records") == F.col("total_size"), F.lit(False))
     return out.withColumn("complete", complete)
+
+
+# DuckDB statement of the repeated-record report over ``crm_pages``; used by the tests.
+CRM_DUPLICATE_RECORDS_SQL = f"""WITH {RECORDS_SQL}
+SELECT object_name, json_extract_string(record, '$.Id') AS record_id, COUNT(*)::BIGINT AS occurrences,
+  COUNT(DISTINCT json_extract_string(record, '$.LastModifiedDate'))::BIGINT AS versions,
+  COUNT(DISTINCT page_id)::BIGINT AS pages,
+  COALESCE(BOOL_OR(json_extract(record, '$.IsDeleted')::BOOLEAN), false) AS deleted_any
+FROM recs GROUP BY 1, 2 HAVING COUNT(*) >= 2"""

@@ -155,14 +155,14 @@ def field_coverage(pages: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the page readers over ``crm_pages``; used by the tests.
-_RECORDS_SQL = """recs AS (
+RECORDS_SQL = """recs AS (
   SELECT p.page_id, p.object_name, p.page_number, p.fetched_at,
     json_extract(p.body, '$.totalSize')::BIGINT AS total_size, json_extract(p.body, '$.done')::BOOLEAN AS done,
     unnest(json_extract(p.body, '$.records[*]')) AS record,
     generate_subscripts(json_extract(p.body, '$.records[*]'), 1) - 1 AS record_index
   FROM crm_pages p)"""
 
-CRM_PAGE_RECORDS_SQL = f"""WITH {_RECORDS_SQL}
+CRM_PAGE_RECORDS_SQL = f"""WITH {RECORDS_SQL}
 SELECT page_id, object_name, page_number, fetched_at, record_index::INT AS record_index,
   json_extract_string(record, '$.Id') AS record_id, json_extract(record, '$.IsDeleted')::BOOLEAN AS is_deleted,
   json_extract_string(record, '$.CreatedDate') AS created_text,
@@ -173,5 +173,5 @@ FROM recs"""
 def live_records_sql(obj: str) -> str:
     """DuckDB: live records of one object with its staged columns."""
     cols = ", ".join(f"json_extract_string(record, '$.{c}') AS \"{c}\"" for c in crm_columns(obj))
-    return (f"WITH {_RECORDS_SQL} SELECT {cols} FROM recs WHERE object_name = '{obj}' "
+    return (f"WITH {RECORDS_SQL} SELECT {cols} FROM recs WHERE object_name = '{obj}' "
             f"AND json_extract(record, '$.IsDeleted')::BOOLEAN = false")

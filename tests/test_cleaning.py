@@ -122,3 +122,19 @@ def test_money_idempotent_and_bounded(spark, values):
     for c, cc in twice.collect():
         assert c == cc
         assert c is None or -BOUND <= c <= BOUND
+
+
+def test_transform_summary_matches_extracts_and_capped_counts(spark, sf01):
+    from ledgerline.operators import extracts as extract_ops
+    from ledgerline.params import params_from_conf
+    from ledgerline.sources.warehouse import Tables
+
+    t = Tables(spark, sf01)
+    frames = extract_ops.warehouse_extracts(t, params_from_conf(spark))
+    got = {r["table_name"]: tuple(r)[1:] for r in cleaning.transform_summary(frames).collect()}
+    want = {}
+    for name, df in frames.items():
+        n = df.count()
+        capped = sum(r["capped_values"] for r in cleaning.capped_value_counts(df).collect())
+        want[name] = (n, n, 0, capped)
+    assert got == want

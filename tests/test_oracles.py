@@ -3,7 +3,7 @@
 import pytest
 
 from ledgerline import jobs
-from ledgerline.operators import cleaning, extracts, metrics, quality, reports
+from ledgerline.operators import cleaning, crm as crm_reports, extracts, metrics, quality, reports
 from ledgerline.schemas import CRM_OBJECTS
 from ledgerline.sources import crm
 from tests.compare import assert_same_bag
@@ -33,6 +33,7 @@ ORACLES = {
     "run_over_run_volume": reports.RUN_OVER_RUN_VOLUME_SQL,
     "referral_rep_mismatch": reports.REFERRAL_REP_MISMATCH_SQL,
     "crm_page_records": crm.CRM_PAGE_RECORDS_SQL,
+    "crm_duplicate_records": crm_reports.CRM_DUPLICATE_RECORDS_SQL,
 }
 LIVE = {f"crm_{'agency_company' if o == 'agency_company_identifier' else o}": crm.live_records_sql(o) for o in CRM_OBJECTS}
 ORACLES.update(LIVE)
