@@ -190,7 +190,6 @@ def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
     """
     c = key_collation
     combos = staged.groupBy(*ITEM_MATCH_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    acc, link = crm["commission_account"], crm["agency_company_identifier"]
     null = F.lit(None).cast("string")
 
     def p(col: str) -> F.Column:
@@ -198,16 +197,16 @@ def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
 
     # rule -> (item key columns, CRM table, CRM key columns); a second key is NULL when unused.
     rules = {
-        "account": ([F.col("account_id"), null], acc, ["Account_ID__c"]),
-        "company_written": ([F.col("account_customer_id"), null], link, ["Company_ID__c"]),
-        "agency_written": ([F.col("primary_rep_agency_id"), null], crm["agency"], ["Agency_ID__c"]),
-        "supplier_written": ([F.col("account_supplier_id"), null], crm["supplier"], ["Supplier_ID__c"]),
-        "rep_written": ([F.col("primary_rep_agency_id"), null], crm["strategist"], ["Sales_Rep_ID__c"]),
-        "company_resolved": ([F.col("account_customer_id"), F.col("primary_rep_agency_id")], link,
+        "account": ([F.col("account_id"), null], "commission_account", ["Account_ID__c"]),
+        "company_written": ([F.col("account_customer_id"), null], "agency_company_identifier", ["Company_ID__c"]),
+        "agency_written": ([F.col("primary_rep_agency_id"), null], "agency", ["Agency_ID__c"]),
+        "supplier_written": ([F.col("account_supplier_id"), null], "supplier", ["Supplier_ID__c"]),
+        "rep_written": ([F.col("primary_rep_agency_id"), null], "strategist", ["Sales_Rep_ID__c"]),
+        "company_resolved": ([F.col("account_customer_id"), F.col("primary_rep_agency_id")], "agency_company_identifier",
                              ["Company_ID__c", "Agency_ID__c"]),
-        "agency_resolved": ([p("primary_rep_agency_id"), null], crm["agency"], ["Agency_ID__c"]),
-        "supplier_resolved": ([p("account_supplier_id"), null], crm["supplier"], ["Supplier_ID__c"]),
-        "rep_resolved": ([p("primary_rep_id"), null], crm["strategist"], ["Sales_Rep_ID__c"]),
+        "agency_resolved": ([p("primary_rep_agency_id"), null], "agency", ["Agency_ID__c"]),
+        "supplier_resolved": ([p("account_supplier_id"), null], "supplier", ["Supplier_ID__c"]),
+        "rep_resolved": ([p("primary_rep_id"), null], "strategist", ["Sales_Rep_ID__c"]),
     }
     report = [
         ("as_written", "account", "account"), ("as_written", "company", "company_written"),
@@ -219,11 +218,18 @@ def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
     per_rule = F.array(*[F.struct(F.lit(rule).alias("rule"), _key(k1, c).alias("k1"), _key(k2, c).alias("k2"))
                          for rule, ([k1, k2], _, _) in rules.items()])
     items = combos.select("_n", F.inline(per_rule))
+    # Each CRM table is read once and gives the keys of every rule that uses it.
     keys = None
-    for rule, (_, side, side_keys) in rules.items():
-        cols = [_key(F.col(k), c) for k in side_keys] + ([_key(null, c)] if len(side_keys) == 1 else [])
-        one = side.select(F.lit(rule).alias("_rule"), cols[0].alias("_k1"), cols[1].alias("_k2")).where(
-            F.col("_k1").isNotNull() & (F.col("_k2").isNotNull() if len(side_keys) == 2 else F.lit(True)))
+    for table in dict.fromkeys(t for _, t, _ in rules.values()):
+        tagged = []
+        for rule, (_, t, side_keys) in rules.items():
+            if t != table:
+                continue
+            k2 = _key(F.col(side_keys[1]), c) if len(side_keys) == 2 else _key(null, c)
+            tagged.append(F.struct(F.lit(rule).alias("_rule"), _key(F.col(side_keys[0]), c).alias("_k1"), k2.alias("_k2"),
+                                   F.lit(len(side_keys) == 2).alias("_two")))
+        one = crm[table].select(F.inline(F.array(*tagged))).where(
+            F.col("_k1").isNotNull() & (~F.col("_two") | F.col("_k2").isNotNull())).drop("_two")
         keys = one if keys is None else keys.unionByName(one)
     keys = keys.distinct().withColumn("_hit", F.lit(True))
     cond = (F.col("rule") == F.col("_rule")) & (F.col("k1") == F.col("_k1")) & F.col("k2").eqNullSafe(F.col("_k2"))
