@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, line_dedup, mixing, sharding
+from ledgerline.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, ngram_join, sharding
 from ledgerline.llm.common import saved, whole
 
 #: Mixing weights, in turn over the sources by name.
@@ -46,3 +46,22 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document the one that stays of its equal texts."""
     return exact_dedup.find_exact_copies(_table(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The predicted language of every document. A fifth of the documents is held out from learning."""
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
+    docs = _table(spark, source_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(True)))
+    profiles = language_id.learn_profiles(docs.where(~F.col("held_out")))
+    return language_id.identify_language(docs.select("doc_id", "held_out", "text"), profiles).select(
+        "doc_id", "held_out", "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document its group of near duplicates and its number of links."""
+    return ngram_join.join_similar(_table(spark, source_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds."""
+    return decontamination.find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
