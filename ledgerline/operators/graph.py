@@ -1,17 +1,11 @@
 """Clusters of CRM companies and agencies connected through agency-company links.
 
-Connected components with the alternating large-star / small-star algorithm (Kiveris, Lattanzi,
-Mirrokni, Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014):
-
-* large-star: every node links each larger neighbour to the smallest node of its neighbourhood;
-* small-star: every node links itself and each smaller neighbour to the smallest of them.
-
-Both steps keep the components and shrink the graph towards one star per component whose centre
-is its smallest node; the alternation ends within O(log² n) rounds. Each step is one partial
-aggregation (the per-node minimum, combined map-side, so a hub node is not one task's input) and
-one join on the node key. Every round's edges (after both steps) are written as a table below
-the shared folder and read back, which keeps each round's plan short and makes a lost executor
-cost one round at most; the round that changes no edge ends the loop.
+In each round every node takes the smallest label among its own and its neighbours', and then the
+label which that one has itself (pointer jumping), so labels travel ever longer ways. The minimum is
+combined before the shuffle, and the joins read written tables on both sides, so Spark can split the
+partition of a node with very many neighbours. Every round's labels are written below the shared
+folder, which keeps each plan short and makes a lost executor cost one round at most; the round that
+changes no label ends the loop.
 """
 
 from __future__ import annotations
@@ -29,56 +23,31 @@ def _node(value: str, kind: str) -> F.Column:
     return F.concat(F.col(value), F.lit(SEP + kind))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    lowest = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
-    return both.join(lowest, "src").where(F.col("dst") > F.col("src")).select(
-        F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).where(
-        F.col("u") != F.col("v")).distinct()
-    lowest = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = oriented.join(lowest, "u").where(F.col("v") != F.col("m")).select(
-        F.col("v").alias("src"), F.col("m").alias("dst"))
-    centres = lowest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
-    return spokes.unionByName(centres).distinct()
-
-
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets are equal: one join on the edge, looking for an unmatched side."""
-    left = a.select("src", "dst", F.lit(True).alias("_a"))
-    right = b.select("src", "dst", F.lit(True).alias("_b"))
-    diff = left.join(right, ["src", "dst"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
-    return diff.limit(1).count() == 0
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list (``src``, ``dst``) with the smallest node of its
-    component. Returns ``node``, ``label``."""
+    component. Returns ``node``, ``label``; the nodes may have any type that can be ordered."""
     spark = edges.sparkSession
     work = new_run_dir(spark, "components")
-    schema = "src STRING, dst STRING"
 
-    def materialise(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{work}/{name}")
-        return spark.read.schema(schema).parquet(f"{work}/{name}")
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
-    current = materialise(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-                          .distinct(), "r0")
+    known = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    both = written(known.unionByName(known.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    start = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("label"))
+    labels = written(start.select("node", F.least("node", "label").alias("label"), F.lit(True).alias("changed")), "r0")
     round_no = 0
-    while True:
+    while labels.where("changed").limit(1).count():
         round_no += 1
-        nxt = materialise(_small_star(_large_star(current)), f"r{round_no}")
-        if _same_edges(current, nxt):
-            current = nxt
-            break
-        current = nxt
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    parents = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("parent"))
-    return nodes.join(parents, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce(F.col("parent"), F.col("node"))).alias("label"))
+        told = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy(
+            F.col("src").alias("node")).agg(F.min("label").alias("heard"))
+        lower = labels.join(told, "node").select("node", "label", F.least("label", "heard").alias("lower"))
+        jump = labels.select(F.col("node").alias("lower"), F.col("label").alias("further"))
+        labels = written(lower.join(jump, "lower").select(
+            "node", "further", (F.col("further") != F.col("label")).alias("changed")).withColumnRenamed(
+            "further", "label"), f"r{round_no}")
+    return labels.select("node", "label")
 
 
 def company_agency_clusters(links: DataFrame) -> DataFrame:
