@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import saved
-from ledgerline.llm.words import windows, word_hashes
+from ledgerline.llm.words import windows
 
 #: Words in a window, and how many of them have to be plain words for it to say anything.
 WINDOW = 5
@@ -35,6 +36,10 @@ UNITS = frozenset(
 EDGES = ".,;:!?\"'()[]{}«»“”‘’„¡¿…*_`<>"
 
 
+def _hash(shown: str) -> int:
+    return int.from_bytes(blake2b(shown.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
+
+
 PLAIN_WORD, NUMBER_SLOT, NAME_SLOT, UNIT_WORD, NO_WORD = range(5)
 
 
@@ -60,11 +65,11 @@ class Vocabulary(dict):
             shown, kind = bare.lower(), PLAIN_WORD
         if len(self) >= self.LIMIT:
             self.clear()
-        self[word] = code = int(word_hashes([shown])[0]) & ~7 | kind
+        self[word] = code = _hash(shown) & ~7 | kind
         return code
 
 
-UNIT_CODE = np.uint64(int(word_hashes(["<unit>"])[0]) & ~7 | NAME_SLOT)
+UNIT_CODE = np.uint64(_hash("<unit>") & ~7 | NAME_SLOT)
 
 
 def template(text: str | None, known: Vocabulary) -> tuple[list[str], np.ndarray]:
