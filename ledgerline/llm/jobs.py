@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, exact_dedup, language_id, line_dedup, mixing, ngram_join, sharding
+from ledgerline.llm import (
+    chat_format, decontamination, exact_dedup, html_extraction, language_id, line_dedup, mixing, ngram_join, sharding,
+    url_filter,
+)
 from ledgerline.llm.common import saved, whole
 
 #: Mixing weights, in turn over the sources by name.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 SHARDS = 40
+URL_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -65,3 +75,33 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds."""
     return decontamination.find_leaks(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return html_extraction.extract_main_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether the url of every page is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = _table(spark, source_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats conversations (``conv_id, turn, role, text``) and reads turns and loss back from the output."""
+    @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    def read(formatted: pd.Series, loss: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, spans in zip(formatted, loss, strict=True):
+            turns = chat_format.read_turns(text)
+            learnt = "".join(chat_format.unescape(text[span["start"]:span["end"]]) for span in spans)
+            said = "".join(f"{role}\n{body}\n" for role, body in turns)
+            out.append((len(turns), sha256(said.encode()).hexdigest(), len(learnt), sha256(learnt.encode()).hexdigest(), len(text)))
+        return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+
+    written = chat_format.format_conversations(chat_format.as_replies(conversations))
+    return written.withColumn("read", read("formatted", "loss")).select(F.col("tree_id").alias("conv_id"), "read.*")
