@@ -23,15 +23,16 @@ RATE_BOUND = Decimal("9999.9999")
 # The archived loader clamped every float or decimal to 16 integer digits.
 ARCHIVED_BOUND = Decimal("9999999999999999.99")
 
+# Patterns end in \z, as $ would also accept text that ends in a line break.
 # Numeric text accepted by the text parser: an ASCII decimal number with an optional exponent,
 # or inf, infinity or nan in any case, each with an optional sign.
-NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_TEXT_PATTERN = r"(?i)^[+-]?(inf|infinity|nan)$"
+NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_TEXT_PATTERN = r"(?i)^[+-]?(inf|infinity|nan)\z"
 NUMERIC_TEXT_MAX_LENGTH = 25
 
 # ISO date text from the CRM: date, 'T', time, an optional fraction and an optional zone.
-ISO_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{4}|[+-][0-9]{2}:[0-9]{2})?$"
-PLAIN_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
+ISO_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{4}|[+-][0-9]{2}:[0-9]{2})?\z"
+PLAIN_TEXT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})\z"
 
 
 def _dec(value: Decimal, dtype: T.DecimalType) -> Column:
@@ -119,6 +120,11 @@ def prefixed(prefix: str, col: Column) -> Column:
     return F.concat_ws("", F.lit(prefix), col.cast("string"))
 
 
+def match_id(prefix: str, col: Column) -> Column:
+    """The external id to match CRM records with; a NULL id matches nothing."""
+    return F.concat(F.lit(prefix), col.cast("string"))
+
+
 def key_text(col: Column) -> Column:
     """A surrogate key as its decimal text (1 gives '1'); NULL stays NULL."""
     return col.cast("string")

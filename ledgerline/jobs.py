@@ -2,9 +2,10 @@
 
 ``source_dir`` holds one Parquet dataset per landed table. Run parameters (as_of, grace days,
 batch id, load time, external-id prefix) come from the session configuration, see
-``ledgerline.params.params_from_conf``. Jobs that write (staging, history, streams) write below a
-fresh folder of the cluster's shared folder (``spark.checkpoint.dir``) and return what they wrote,
-read back; the others return lazy DataFrames.
+``ledgerline.params.params_from_conf``. Jobs that write (staging, history, streams) return what they
+wrote, read back; the others return lazy DataFrames. With ``ledgerline.state_root`` set they write
+there, and the next call continues from it; otherwise each call writes below a fresh folder of the
+cluster's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from ledgerline.operators import cleaning, crm as crm_reports, extracts, graph,
 from ledgerline.params import RunParams, params_from_conf
 from ledgerline.plans import history, nightly
 from ledgerline.plans.extract_queries import EXTRACT_QUERIES
-from ledgerline.session import new_run_dir
+from ledgerline.session import new_run_dir, state_dir
 from ledgerline.sources import crm
 from ledgerline.sources.staging_store import StagingStore
-from ledgerline.sources.warehouse import Tables
+from ledgerline.sources.warehouse import Tables, stream_path
 from ledgerline.streaming import crm_ingest, items_stream
 
 
@@ -69,7 +70,7 @@ def adjustment_items_extract(spark, source_dir):
 def named_extracts(spark, source_dir):
     """Runs the configured extract queries and reports each named result with its row count."""
     t, p = _ctx(spark, source_dir)
-    results = extracts.named_extracts(spark, EXTRACT_QUERIES, t, {"cutoff": p.cutoff})
+    results = extracts.named_extracts(spark, EXTRACT_QUERIES, t, {"cutoff": p.cutoff.isoformat(sep=" ")})
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("extract_name"), "rows")
               for name, df in results.items()]
     out = frames[0]
@@ -226,7 +227,7 @@ def staged_adjustment_items(spark, source_dir):
 def staging_full_refresh(spark, source_dir):
     """Refreshes all nine staging tables and reports each table's rows and batches."""
     t, p = _ctx(spark, source_dir)
-    root = new_run_dir(spark, "staging")
+    root = state_dir(spark, "staging")
     inputs = staging.staging_inputs(t, p)
     nightly.run_refresh(spark, t, root, p, inputs, record_metrics=False)
     frames = [nightly.published_table(spark, root, i, p).agg(
@@ -241,7 +242,7 @@ def staging_full_refresh(spark, source_dir):
 def multi_table_load(spark, source_dir):
     """Loads each of the nine tables on its own; a failed table reports 0 and the rest go on."""
     t, p = _ctx(spark, source_dir)
-    root = new_run_dir(spark, "multi_table_load")
+    root = state_dir(spark, "multi_table_load")
     store = StagingStore(spark, root)
     attempt = store.new_attempt()
     rows, loaded = [], []
@@ -261,7 +262,7 @@ def multi_table_load(spark, source_dir):
 def metrics_history_append(spark, source_dir):
     """Appends this batch's load counts to a copy of the metrics history and returns the history."""
     t, p = _ctx(spark, source_dir)
-    store = StagingStore(spark, new_run_dir(spark, "metrics"))
+    store = StagingStore(spark, state_dir(spark, "metrics"))
     counts = staging.load_counts(staging.staging_inputs(t, p))
     store.write_batch_metrics(metrics.append_batch(store.metrics().limit(0), counts, p.batch_id, p.load_time))
     return store.history(t["etl_metrics"])
@@ -270,17 +271,17 @@ def metrics_history_append(spark, source_dir):
 # -- whole jobs ----------------------------------------------------------------------------------
 def nightly_refresh(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return nightly.nightly_refresh(spark, t, new_run_dir(spark, "nightly"), p)
+    return nightly.nightly_refresh(spark, t, state_dir(spark, "nightly"), p)
 
 
 def warehouse_refresh(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return nightly.warehouse_refresh(spark, t, new_run_dir(spark, "warehouse"), p)
+    return nightly.warehouse_refresh(spark, t, state_dir(spark, "warehouse"), p)
 
 
 def crm_refresh(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return nightly.crm_refresh(spark, t, new_run_dir(spark, "crm"), p)
+    return nightly.crm_refresh(spark, t, state_dir(spark, "crm"), p)
 
 
 def _month_before(day: dt.date) -> dt.date:
@@ -302,7 +303,7 @@ def commission_item_history_merge(spark, source_dir):
         load_time = dt.datetime(as_of.year, as_of.month, as_of.day, p.load_time.hour, p.load_time.minute,
                                 p.load_time.second)
         nights.append(RunParams(as_of, p.grace_days, RunParams.batch_id_for(load_time), load_time, p.prefix))
-    root = new_run_dir(spark, "item_history")
+    root = state_dir(spark, "item_history")
     for night in nights:
         rows = _staged_items(t, night)
         if table is None:
@@ -314,7 +315,7 @@ def commission_item_history_merge(spark, source_dir):
 def adjustment_watermark_extract(spark, source_dir):
     """Incremental adjustment extract from a stored watermark of 2026-12-01 00:00:00."""
     t, p = _ctx(spark, source_dir)
-    root = new_run_dir(spark, "watermarks")
+    root = state_dir(spark, "watermarks")
     store = history.WatermarkStore(spark, f"{root}/marks")
     start = spark.conf.get("ledgerline.adjustment_watermark", "2026-12-01 00:00:00")
     if store.get("adjustment_items") is None:
@@ -325,18 +326,22 @@ def adjustment_watermark_extract(spark, source_dir):
 
 
 def crm_pages_stream_ingest(spark, source_dir):
-    return crm_ingest.ingest_pages(spark, source_dir, new_run_dir(spark, "crm_stream"), glob="crm_pages.parquet")
+    return crm_ingest.ingest_pages(spark, stream_path(spark, source_dir, "crm_pages"), state_dir(spark, "crm_stream"))
 
 
 def commission_items_stream(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return items_stream.stream_items(spark, t, source_dir, new_run_dir(spark, "items_stream"), p,
-                                     glob="wh_commission_item.parquet")
+    return items_stream.stream_items(
+        spark, t, stream_path(spark, source_dir, "wh_commission_item"), state_dir(spark, "items_stream"), p)
 
 
 # -- metrics -----------------------------------------------------------------------------------
 def _history(spark, source_dir):
-    return Tables(spark, source_dir)["etl_metrics"]
+    """The landed history, with the batches that the nightly job recorded below the state root, if any."""
+    landed = Tables(spark, source_dir)["etl_metrics"]
+    if not spark.conf.get("ledgerline.state_root", ""):
+        return landed
+    return StagingStore(spark, state_dir(spark, "nightly")).history(landed)
 
 
 def load_success_rate(spark, source_dir):
@@ -366,7 +371,7 @@ def latest_batch_metrics(spark, source_dir):
 def metrics_email_report(spark, source_dir):
     """The report figures of the latest batch; the per-table rollup is written beside them."""
     h = _history(spark, source_dir)
-    out = new_run_dir(spark, "metrics_report")
+    out = state_dir(spark, "metrics_report")
     summary = metrics.metrics_email_report(h)
     latest = metrics.latest_batch_metrics(h)
     metrics.load_rollup(latest).write.mode("overwrite").parquet(f"{out}/rollup")

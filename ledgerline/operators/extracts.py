@@ -39,6 +39,13 @@ def _runs(tables: Tables, params: RunParams) -> DataFrame:
     return F.broadcast(active_runs(tables["wh_run"], params).select("run_key", *RUN_COLUMNS))
 
 
+def _active_facts(tables: Tables, name: str, params: RunParams) -> DataFrame:
+    """The facts of active runs. There is one run per month, so their keys make a short list, and as
+    literals they reach the scan: of a table partitioned by run, only those folders are read."""
+    keys = [row.run_key for row in active_runs(tables["wh_run"], params).select("run_key").distinct().collect()]
+    return tables[name].where(F.col("run_key").isin(keys))
+
+
 def _primary_rep(rep: DataFrame, agency: DataFrame) -> DataFrame:
     """Reps joined to their agency by business id; nothing from the agency is kept."""
     agency_ids = agency.select(F.col("agency_id").alias("rep_agency_id"))
@@ -53,7 +60,7 @@ def _primary_rep(rep: DataFrame, agency: DataFrame) -> DataFrame:
 
 def commission_items_extract(tables: Tables, params: RunParams) -> DataFrame:
     """Items of active runs with their run, account, rep (through the rep's agency) and product."""
-    item = tables["wh_commission_item"]
+    item = _active_facts(tables, "wh_commission_item", params)
     joined = (
         item.join(_runs(tables, params), "run_key", "inner")
         .join(tables["wh_account"], "account_key", "inner")
@@ -70,7 +77,7 @@ def commission_items_extract(tables: Tables, params: RunParams) -> DataFrame:
 def referral_payments_extract(tables: Tables, params: RunParams) -> DataFrame:
     """Payments of active runs with their item (by business id, whatever its run), payee agency,
     the item's rep, and the payment's account and product."""
-    payment = tables["wh_referral_payment"]
+    payment = _active_facts(tables, "wh_referral_payment", params)
     item = tables["wh_commission_item"].select(
         F.col("commission_item_id").alias("referral_payment_commission_item_id"),
         F.col("rep_key").alias("commission_rep_key"), *ITEM_COLUMNS,
@@ -100,7 +107,7 @@ def referral_payments_extract(tables: Tables, params: RunParams) -> DataFrame:
 
 def adjustment_items_extract(tables: Tables, params: RunParams) -> DataFrame:
     """Adjustments of active runs with their run, agency, supplier and adjustment type."""
-    adjustment = tables["wh_commission_adjustment"]
+    adjustment = _active_facts(tables, "wh_commission_adjustment", params)
     joined = (
         adjustment.join(_runs(tables, params), "run_key", "inner")
         .join(tables["wh_agency"], "agency_key", "inner")

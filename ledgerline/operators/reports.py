@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import duck as _duck
-from ledgerline.functions.cleaning import clean_money_col, prefixed
+from ledgerline.functions.cleaning import clean_money_col, match_id, prefixed
 from ledgerline.schemas import TOTAL
 
 FORMATTED_RENAMES = [
@@ -140,9 +140,9 @@ def preview_items_resolved(staged: DataFrame, crm: dict[str, DataFrame], prefix:
     c = key_collation
     combos = staged.select(*RESOLVED_KEYS).distinct().select(
         *RESOLVED_KEYS,
-        prefixed(prefix, F.col("primary_rep_agency_id")).alias("_p_agency"),
-        prefixed(prefix, F.col("account_supplier_id")).alias("_p_supplier"),
-        prefixed(prefix, F.col("primary_rep_id")).alias("_p_rep"),
+        match_id(prefix, F.col("primary_rep_agency_id")).alias("_p_agency"),
+        match_id(prefix, F.col("account_supplier_id")).alias("_p_supplier"),
+        match_id(prefix, F.col("primary_rep_id")).alias("_p_rep"),
     )
     ac = _one_per_key(crm["commission_account"], ["Account_ID__c"], c).select(
         F.col("Account_ID__c").alias("_ac_key"), F.col("Id").alias("SF_Account_ID"))
@@ -194,7 +194,7 @@ def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
     null = F.lit(None).cast("string")
 
     def p(col: str) -> F.Column:
-        return prefixed(prefix, F.col(col))
+        return match_id(prefix, F.col(col))
 
     # rule -> (item key columns, CRM table, CRM key columns); a second key is NULL when unused.
     rules = {

@@ -1,13 +1,14 @@
 """The configured warehouse extract queries as Spark SQL over the registered source views.
 
-Each query takes the named parameter ``:cutoff`` (midnight grace days before the run date). They
+Each query takes the named parameter ``:cutoff`` (midnight grace days before the run date, as text, so that
+the session time zone can't move it). They
 state the same star joins as ``ledgerline.operators.extracts`` and are what ``named_extracts``
 runs; new extracts are added by adding a named query here.
 """
 
 _RUN = """r.run_id, r.run_ym, r.run_month_name, r.run_year, r.run_is_closed, r.run_first_day_of_month,
     r.run_last_day_of_month, r.run_date_opened, r.run_date_closed"""
-_ACTIVE = "(r.run_is_closed = false OR (r.run_is_closed = true AND r.run_date_closed >= :cutoff))"
+_ACTIVE = "(r.run_is_closed = false OR (r.run_is_closed = true AND r.run_date_closed >= CAST(:cutoff AS TIMESTAMP_NTZ)))"
 _ITEM = """ci.commission_item_id, ci.commission_item_created_from_item_name, ci.commission_item_net_billed,
     ci.commission_item_gross_commission, ci.commission_item_sales_commission, ci.commission_item_referral_override,
     ci.commission_item_referral_deduction, ci.commission_item_gross_profit, ci.commission_item_is_adjusted_rate,

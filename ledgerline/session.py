@@ -20,28 +20,26 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() write below the shared folder."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base + "/rdd-checkpoints")
-    return base
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/ledgerline/{name}/{uuid.uuid4().hex}"
 
 
+def state_dir(spark: SparkSession, name: str) -> str:
+    """Where a job keeps what its next run continues from.
+
+    With ``ledgerline.state_root`` set, that is the same folder each time; otherwise a fresh one.
+    """
+    root = spark.conf.get("ledgerline.state_root", "")
+    return f"{root.rstrip('/')}/{name}" if root else new_run_dir(spark, name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the cluster's file system."""
-    try:
-        jvm = spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
-    except Exception:
-        try:
-            spark.read.format("binaryFile").load(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+    """Whether a file or folder exists. A fault of the file system is raised, never taken for a no."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.schemas import WAREHOUSE_DDL
+from ledgerline.session import is_folder
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -17,6 +18,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(WAREHOUSE_DDL[name]).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """The path of a table for ``readStream``, be it a file, a folder of files or a partitioned folder.
+
+    A stream takes a plain path for a folder, whose partitions it then knows. A single file has to be
+    named by a pattern, here one that only this name fits.
+    """
+    path = f"{source_dir.rstrip('/')}/{name}.parquet"
+    return path if is_folder(spark, path) else f"{path[:-1]}[t]"
+
+
 class Tables:
     """Lazy access to the landed tables of a source folder: ``tables['wh_run']``."""
 

@@ -30,12 +30,10 @@ def _versions(pages: DataFrame) -> DataFrame:
     )).alias("v"))
 
 
-def start_ingest(spark: SparkSession, pages_dir: str, state_dir: str, glob: str | None = None,
+def start_ingest(spark: SparkSession, pages_dir: str, state_dir: str,
                  files_per_batch: int | None = None):
     """Start the stream; returns the StreamingQuery (run with availableNow to drain what landed)."""
     reader = spark.readStream.schema(WAREHOUSE_DDL["crm_pages"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     pages = reader.parquet(pages_dir)
@@ -63,10 +61,10 @@ def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
         F.col("v.record_index").alias("record_index"))
 
 
-def ingest_pages(spark: SparkSession, pages_dir: str, state_dir: str, glob: str | None = None,
+def ingest_pages(spark: SparkSession, pages_dir: str, state_dir: str,
                  files_per_batch: int | None = None) -> DataFrame:
     """Drain every landed page through the stream and return the current live state."""
-    query = start_ingest(spark, pages_dir, state_dir, glob, files_per_batch)
+    query = start_ingest(spark, pages_dir, state_dir, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,7 +1,7 @@
 """Streaming commission-item extract against the current dimensions.
 
 Items are appended as files; each micro-batch is joined (stream-static inner joins) to the active
-runs, accounts, reps with their agencies and products as they stand when the batch runs, and
+runs, accounts, reps with their agencies and products as listed when the stream starts, and
 appended to a Parquet file sink. The file sink's commit log and the checkpoint make the output
 exactly-once: a restarted query neither loses nor repeats rows.
 """
@@ -17,10 +17,8 @@ from ledgerline.sources.warehouse import Tables
 
 
 def start_items_stream(spark: SparkSession, tables: Tables, items_dir: str, out_dir: str, params: RunParams,
-                       glob: str | None = None, files_per_batch: int | None = None):
+                       files_per_batch: int | None = None):
     reader = spark.readStream.schema(WAREHOUSE_DDL["wh_commission_item"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(items_dir)
@@ -31,10 +29,11 @@ def start_items_stream(spark: SparkSession, tables: Tables, items_dir: str, out_
 
 
 def stream_items(spark: SparkSession, tables: Tables, items_dir: str, out_dir: str, params: RunParams,
-                 glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Drain every landed item file through the stream; returns the emitted extract rows."""
-    query = start_items_stream(spark, tables, items_dir, out_dir, params, glob, files_per_batch)
+    query = start_items_stream(spark, tables, items_dir, out_dir, params, files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(f"{out_dir}/rows")
+    schema = commission_items_extract(tables, params).schema
+    return spark.read.schema(schema).parquet(f"{out_dir}/rows")

@@ -100,7 +100,7 @@ def test_restart_equals_single_run(spark, sf001):
 def test_sql_extracts_equal_dataframe_extracts(spark, sf001):
     t = Tables(spark, sf001)
     from ledgerline.plans.extract_queries import EXTRACT_QUERIES
-    named = extracts.named_extracts(spark, dict(EXTRACT_QUERIES, skipped=None), t, {"cutoff": PARAMS.cutoff})
+    named = extracts.named_extracts(spark, dict(EXTRACT_QUERIES, skipped=None), t, {"cutoff": PARAMS.cutoff.isoformat(sep=" ")})
     assert set(named) == set(EXTRACT_QUERIES)
     for name, df in extracts.warehouse_extracts(t, PARAMS).items():
         assert df.columns == named[name].columns
@@ -157,8 +157,8 @@ def _split(spark, source, folder, parts, key):
 def test_crm_stream_in_several_batches_equals_batch_state(spark, sf001):
     root = _root()
     pages_dir = _split(spark, f"{sf001}/crm_pages.parquet", f"{root}/pages", 4, "page_id")
-    state = crm_ingest.ingest_pages(spark, pages_dir, f"{root}/state", glob="*.parquet", files_per_batch=1)
-    again = crm_ingest.ingest_pages(spark, pages_dir, f"{root}/state", glob="*.parquet", files_per_batch=1)
+    state = crm_ingest.ingest_pages(spark, pages_dir, f"{root}/state", files_per_batch=1)
+    again = crm_ingest.ingest_pages(spark, pages_dir, f"{root}/state", files_per_batch=1)
     batch = jobs.crm_pages_stream_ingest(spark, sf001)
     assert sorted(map(tuple, state.collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, state.collect()))
@@ -168,8 +168,8 @@ def test_items_stream_equals_extract(spark, sf001):
     root = _root()
     items_dir = _split(spark, f"{sf001}/wh_commission_item.parquet", f"{root}/items", 3, "commission_item_id")
     t = Tables(spark, sf001)
-    out = items_stream.stream_items(spark, t, items_dir, f"{root}/out", PARAMS, glob="*.parquet", files_per_batch=1)
-    again = items_stream.stream_items(spark, t, items_dir, f"{root}/out", PARAMS, glob="*.parquet", files_per_batch=1)
+    out = items_stream.stream_items(spark, t, items_dir, f"{root}/out", PARAMS, files_per_batch=1)
+    again = items_stream.stream_items(spark, t, items_dir, f"{root}/out", PARAMS, files_per_batch=1)
     want = extracts.commission_items_extract(t, PARAMS)
     assert out.count() == again.count() == want.count()
     assert out.exceptAll(want).count() == 0 and want.exceptAll(out).count() == 0
