@@ -8,12 +8,13 @@ rounds as the depth has binary digits. Only the chosen paths are written out.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import saved
+from ledgerline.llm.common import lookup, saved
 
 #: Turns look like ``<turn user>``, line feed, text, ``</turn>``, line feed.
 MARK = re.compile(r"<(\\*)(/?turn)")
@@ -67,36 +68,43 @@ def choose_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     known = messages.groupBy("tree_id", "message_id").agg(
         F.min(F.struct("parent_id", F.coalesce("score", F.lit(0.0)).alias("score"))).alias("of")).select(
         "tree_id", "message_id", "of.parent_id", "of.score")
-    known = saved(known, "messages")
+    # No path is longer than its tree has messages: small trees are done after a few steps.
+    sizes = known.groupBy("tree_id").agg(F.count(F.lit(1)).alias("size"))
+    known = saved(known.join(lookup(sizes, "sizes"), "tree_id"), "messages")
+    largest = known.agg(F.max("size")).first()[0] or 0
+
     parents = known.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("up"))
     steps = [saved(known.join(parents, ["tree_id", "parent_id"], "left").select(
-        "tree_id", "message_id", "up", F.lit(1).cast("long").alias("length"), F.col("score").alias("total")), "step0")]
-    rising, before = steps[0].where("up is not null").count(), None
-    # Without cycles fewer messages are on their way each time.
-    while rising and rising != before:
-        last = steps[-1]
+        "tree_id", "size", "message_id", "up", F.lit(1).cast("long").alias("length"), F.col("score").alias("total")), "step0")]
+    while 2 ** (len(steps) - 1) < largest:
+        last = steps[-1].where(F.col("size") > 2 ** (len(steps) - 1))
         above = last.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("further"),
                             F.col("length").alias("more"), F.col("total").alias("plus"))
-        doubled = last.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("further").alias("up"), (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
-            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total"))
-        steps.append(saved(doubled, f"step{len(steps)}"))
-        rising, before = steps[-1].where("up is not null").count(), rising
-
-    leaves = steps[-1].where("up is null").join(
-        known.select("tree_id", F.col("parent_id").alias("message_id")), ["tree_id", "message_id"], "left_anti")
+        steps.append(saved(last.join(above, ["tree_id", "up"], "left").select(
+            "tree_id", "size", "message_id", F.col("further").alias("up"),
+            (F.col("length") + F.coalesce("more", F.lit(0))).alias("length"),
+            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total")), f"step{len(steps)}"))
+
+    # What still has something above it then is on a cycle.
+    ended = reduce(DataFrame.unionByName, (
+        step.where((F.col("size") <= 2 ** k) & F.col("up").isNull()) for k, step in enumerate(steps)))
+    leaves = ended.join(known.select("tree_id", F.col("parent_id").alias("message_id")), ["tree_id", "message_id"], "left_anti")
     best = [F.desc(F.col("total") / F.col("length")), F.col("message_id")]
     leaves = leaves.withColumn("part", F.pmod(F.xxhash64("message_id"), F.lit(64)))
     for group in (["tree_id", "part"], ["tree_id"]):  # a tree may have very many leaves
         leaves = leaves.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best))).where(
             F.col("rank") <= per_tree)
-    paths = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("back"))
-    for step in steps:
-        # After a step of 2^k every path is known for twice as many messages from its leaf.
-        further = paths.join(step.where("up is not null"), ["tree_id", "message_id"]).select(
-            "tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("back") + F.col("length")).alias("back"))
-        paths = saved(paths.unionByName(further), "paths")
-    return paths
+    paths = saved(leaves.select("tree_id", "size", F.col("message_id").alias("leaf_id"), "message_id",
+                                F.lit(0).cast("long").alias("back")), "leaves")
+    done = []
+    for k, step in enumerate(steps):
+        done.append(paths.where(F.col("size") <= 2 ** k))
+        # With each step the paths are known for twice as many messages from the leaf.
+        paths = paths.where(F.col("size") > 2 ** k)
+        further = paths.join(step.where("up is not null").drop("size"), ["tree_id", "message_id"]).select(
+            "tree_id", "size", "leaf_id", F.col("up").alias("message_id"), (F.col("back") + F.col("length")).alias("back"))
+        paths = saved(paths.unionByName(further), f"paths{k}") if 2 ** k < largest else paths
+    return reduce(DataFrame.unionByName, done).drop("size")
 
 
 def format_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
