@@ -95,7 +95,7 @@ def flatten_relations(pages: DataFrame) -> DataFrame:
     One row per record occurrence and member whose value is a JSON object (other than
     ``attributes``). A child list (an object with ``records``) becomes '<n> records'; a parent
     object becomes compact JSON without its ``attributes`` member, or NULL if nothing remains.
-    Top-level members keep their order; objects nested deeper are written with sorted members.
+    Members keep their order at every depth; numbers are written in their shortest form.
     """
     rows = record_texts(pages).select(
         "page_id", "record_index", "object_name", "record",
@@ -107,11 +107,17 @@ def flatten_relations(pages: DataFrame) -> DataFrame:
     ).where((F.col("member") != F.lit("attributes")) & F.schema_of_variant("value").startswith("OBJECT"))
     raw = F.expr("get_json_object(record, concat('$[''', member, ''']'))")
     obj = F.from_json(raw, "MAP<STRING, VARIANT>")
+    members = members.withColumns({"raw": raw, "obj": obj})
     kept = F.map_filter(obj, lambda k, v: k != F.lit("attributes"))
     child_count = F.size(F.try_variant_get(F.col("value"), "$.records", "ARRAY<VARIANT>"))
+    # Each member's own text keeps the order of the members inside it; text values need their quotes.
+    members_text = F.expr("""
+        transform(filter(json_object_keys(raw), k -> k <> 'attributes'),
+            k -> concat('"', k, '":', CASE WHEN schema_of_variant(obj[k]) = 'STRING' THEN to_json(obj[k])
+                ELSE coalesce(get_json_object(raw, concat('$[''', k, ''']')), 'null') END))""")
     text = (
         F.when(F.map_contains_key(obj, F.lit("records")), F.concat(child_count.cast("string"), F.lit(" records")))
-        .when(F.size(kept) > 0, F.to_json(kept))
+        .when(F.size(kept) > 0, F.concat(F.lit("{"), F.array_join(members_text, ","), F.lit("}")))
     )
     return members.select(
         "page_id", "record_index", "object_name", "record_id", "member", text.alias("value_text"),

@@ -86,3 +86,11 @@ def test_record_counts_use_latest_state(spark):
 def _params():
     from ledgerline.params import RunParams
     return RunParams(dt.date(2026, 12, 14), 4, "20261214093000", dt.datetime(2026, 12, 14, 9, 30), "EXT9__")
+
+
+def test_flattened_members_keep_their_order_at_every_depth(spark):
+    # A made-up page with one record.
+    body = '{"records":[{"Id":"x","P":{"attributes":{"type":"a{}"},"z":"é\\"q","o":{"b":1,"a":2},"n":null,"arr":[{"y":1,"x":2}]}}]}'
+    page = spark.createDataFrame([(1, "o", 1, None, body)], "page_id long, object_name string, page_number int, "
+                                 "fetched_at timestamp_ntz, body string")
+    assert crm.flatten_relations(page).first().value_text == '{"z":"é\\"q","o":{"b":1,"a":2},"n":null,"arr":[{"y":1,"x":2}]}'
