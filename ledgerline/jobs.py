@@ -3,8 +3,9 @@
 ``source_dir`` holds one Parquet dataset per landed table. Run parameters (as_of, grace days,
 batch id, load time, external-id prefix) come from the session configuration, see
 ``ledgerline.params.params_from_conf``. Jobs that write (staging, history, streams) return what they
-wrote, read back; the others return lazy DataFrames. With ``ledgerline.state_root`` set they write
-there, and the next call continues from it; otherwise each call writes below a fresh folder of the
+wrote, read back; the others return lazy DataFrames. With the setting ``state_root`` they write
+there, the next call continues from it, and reports read the staging tables that the nightly job
+published there; otherwise each call writes below a fresh folder of the
 cluster's shared folder (``spark.checkpoint.dir``).
 """
 
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning, crm as crm_reports, extracts, graph, metrics, quality, reports, staging
 from ledgerline.params import RunParams, params_from_conf
 from ledgerline.plans import history, nightly
-from ledgerline.plans.extract_queries import EXTRACT_QUERIES
-from ledgerline.session import new_run_dir, state_dir
+from ledgerline.plans.extract_queries import EXTRACT_QUERIES, added_queries
+from ledgerline.session import new_run_dir, setting, state_dir
 from ledgerline.sources import crm
 from ledgerline.sources.staging_store import StagingStore
 from ledgerline.sources.warehouse import Tables, stream_path
@@ -38,12 +39,25 @@ def _staged_input(tables: Tables, params: RunParams, extract: str) -> staging.St
     return next(i for i in staging.warehouse_inputs(tables, params) if i.extract == extract)
 
 
+def _staging_tables(tables: Tables, params: RunParams, inputs: list[staging.StagingInput]) -> dict[str, DataFrame]:
+    """The staging tables by extract: as the nightly job published them below the state root, else built anew."""
+    spark = tables.spark
+    root = state_dir(spark, "nightly") if setting(spark, "state_root") else None
+    published = StagingStore(spark, root).current() if root else {}
+    return {i.extract: nightly.published_table(spark, root, i, params) if i.table_name in published
+            else staging.accepted_rows(i, params) for i in inputs}
+
+
+def _staged(tables: Tables, params: RunParams, extract: str) -> DataFrame:
+    return _staging_tables(tables, params, [_staged_input(tables, params, extract)])[extract]
+
+
 def _staged_items(tables: Tables, params: RunParams) -> DataFrame:
-    return staging.accepted_rows(_staged_input(tables, params, "commission_items"), params)
+    return _staged(tables, params, "commission_items")
 
 
 def _accepted_crm(tables: Tables, params: RunParams) -> dict[str, DataFrame]:
-    return {i.extract: staging.accepted_rows(i, params) for i in staging.crm_inputs(tables["crm_pages"])}
+    return _staging_tables(tables, params, staging.crm_inputs(tables["crm_pages"]))
 
 
 # -- extracts --------------------------------------------------------------------------------
@@ -70,7 +84,7 @@ def adjustment_items_extract(spark, source_dir):
 def named_extracts(spark, source_dir):
     """Runs the configured extract queries and reports each named result with its row count."""
     t, p = _ctx(spark, source_dir)
-    results = extracts.named_extracts(spark, EXTRACT_QUERIES, t, {"cutoff": p.cutoff.isoformat(sep=" ")})
+    results = extracts.named_extracts(spark, EXTRACT_QUERIES | added_queries(spark), t, {"cutoff": p.cutoff.isoformat(sep=" ")})
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("extract_name"), "rows")
               for name, df in results.items()]
     out = frames[0]
@@ -244,18 +258,7 @@ def multi_table_load(spark, source_dir):
     t, p = _ctx(spark, source_dir)
     root = state_dir(spark, "multi_table_load")
     store = StagingStore(spark, root)
-    attempt = store.new_attempt()
-    rows, loaded = [], []
-    for inp in staging.staging_inputs(t, p):
-        try:
-            got = nightly.stage_tables(store, [inp], p, attempt)[0]
-            inserted = got["rows_inserted"]
-            loaded.append(inp.table_name)
-        except Exception:
-            inserted = 0
-        rows.append((inp.source, inp.extract, inp.table_name, int(inserted)))
-    if loaded:
-        store.publish(p.batch_id, attempt, loaded)
+    rows = nightly.load_each(store, staging.staging_inputs(t, p), p)
     return spark.createDataFrame(rows, "source STRING, extract_name STRING, table_name STRING, rows_inserted BIGINT")
 
 
@@ -305,7 +308,7 @@ def commission_item_history_merge(spark, source_dir):
         nights.append(RunParams(as_of, p.grace_days, RunParams.batch_id_for(load_time), load_time, p.prefix))
     root = state_dir(spark, "item_history")
     for night in nights:
-        rows = _staged_items(t, night)
+        rows = staging.accepted_rows(_staged_input(t, night, "commission_items"), night)
         if table is None:
             table = history.VersionedTable(spark, root, rows.schema)
         history.merge_night(table, rows)
@@ -317,7 +320,7 @@ def adjustment_watermark_extract(spark, source_dir):
     t, p = _ctx(spark, source_dir)
     root = state_dir(spark, "watermarks")
     store = history.WatermarkStore(spark, f"{root}/marks")
-    start = spark.conf.get("ledgerline.adjustment_watermark", "2026-12-01 00:00:00")
+    start = setting(spark, "adjustment_watermark", "2026-12-01 00:00:00")
     if store.get("adjustment_items") is None:
         store.set("adjustment_items", dt.datetime.fromisoformat(start))
     return history.incremental_extract(spark, extracts.adjustment_items_extract(t, p),
@@ -339,7 +342,7 @@ def commission_items_stream(spark, source_dir):
 def _history(spark, source_dir):
     """The landed history, with the batches that the nightly job recorded below the state root, if any."""
     landed = Tables(spark, source_dir)["etl_metrics"]
-    if not spark.conf.get("ledgerline.state_root", ""):
+    if not setting(spark, "state_root"):
         return landed
     return StagingStore(spark, state_dir(spark, "nightly")).history(landed)
 
@@ -421,12 +424,12 @@ def rep_commission_preview(spark, source_dir):
 
 def agency_referral_payouts(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return reports.agency_referral_payouts(staging.accepted_rows(_staged_input(t, p, "referral_payments"), p))
+    return reports.agency_referral_payouts(_staged(t, p, "referral_payments"))
 
 
 def adjustment_totals_by_type(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return reports.adjustment_totals_by_type(staging.accepted_rows(_staged_input(t, p, "adjustment_items"), p))
+    return reports.adjustment_totals_by_type(_staged(t, p, "adjustment_items"))
 
 
 def supplier_commission_totals(spark, source_dir):

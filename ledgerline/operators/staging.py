@@ -4,14 +4,14 @@ A staging target refuses rows whose amounts are not numbers, whose text is longe
 column, or whose CRM Id repeats an Id already kept. Instead of letting the write fail, each row
 gets a ``reject_reason`` and ``reject_column`` from the same frame, so accepted plus rejected rows
 always equal the input. Duplicate Ids keep their latest version, found with a map-side partial
-aggregation per Id and a join on the unique occurrence key, so a hot Id never lands in one task.
+ranking in parts of each Id first, so a hot Id never lands in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import ntz_literal
@@ -27,6 +27,8 @@ RECORD_ID_COLUMN = {
     "referral_payments": "referral_payment_referral_id",
     "adjustment_items": "commission_adjustment_id",
 }
+#: Parts in which the versions of a CRM Id are ranked before their best ones meet.
+PARTS_PER_ID = 64
 REJECT_COLUMNS = ["table_name", "record_id", "reason", "column_name"]
 
 
@@ -43,6 +45,11 @@ class StagingInput:
     def table_name(self) -> str:
         return staging_table_name(self.source, self.extract)
 
+    @property
+    def id_column(self) -> str:
+        """The column that names a row; of an extract that the configuration adds, its first one."""
+        return RECORD_ID_COLUMN.get(self.extract, "Id" if self.source == "salesforce" else self.columns[0])
+
 
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     """The name of the first failing check, in staging column order."""
@@ -82,14 +89,16 @@ def keep_latest_per_id(df: DataFrame, id_column: str = "Id") -> DataFrame:
     Versions order by parsed LastModifiedDate (NULL oldest), then fetched_at, page_id and
     record_index; the last one is kept.
     """
-    passing = df.where(F.col("reject_reason").isNull())
-    best = passing.groupBy(id_column).agg(F.max(latest_version_key()).alias("best")).select(
-        F.col("best.page_id").alias("page_id"), F.col("best.record_index").alias("record_index"),
-        F.lit(True).alias("_kept"),
-    )
-    marked = df.join(best, ["page_id", "record_index"], "left")
-    duplicate = F.col("reject_reason").isNull() & F.col("_kept").isNull()
-    return marked.select(
+    passes = F.col("reject_reason").isNull()
+    newest = [passes.desc(), latest_version_key().desc()]
+    # The best of each part of an Id first, then the best of those: one pass, and no task ranks all rows of a hot Id.
+    part = F.pmod(F.xxhash64("page_id", "record_index"), F.lit(PARTS_PER_ID))
+    in_part = Window.partitionBy(id_column, "_part").orderBy(*newest)
+    ranked = df.withColumn("_part", part).withColumn("_best", F.row_number().over(in_part) == 1)
+    ranked = ranked.withColumn("_part", F.when(F.col("_best"), F.lit(-1)).otherwise(F.col("_part")))
+    ranked = ranked.withColumn("_kept", F.col("_best") & (F.row_number().over(in_part) == 1))
+    duplicate = passes & ~F.col("_kept")
+    return ranked.select(
         *[c for c in df.columns if c not in ("reject_reason", "reject_column")],
         F.when(duplicate, F.lit("duplicate_key")).otherwise(F.col("reject_reason")).alias("reject_reason"),
         F.when(duplicate, F.lit(None).cast("string")).otherwise(F.col("reject_column")).alias("reject_column"),
@@ -98,11 +107,13 @@ def keep_latest_per_id(df: DataFrame, id_column: str = "Id") -> DataFrame:
 
 def warehouse_inputs(tables: Tables, params: RunParams) -> list[StagingInput]:
     """The three warehouse extracts, cleaned to staging types and validated."""
-    out = []
-    for name, extract in warehouse_extracts(tables, params).items():
-        cleaned = clean_to_staging(extract)
-        out.append(StagingInput("redshift", name, list(extract.columns), validate(cleaned, list(extract.columns))))
-    return out
+    return extract_inputs(warehouse_extracts(tables, params))
+
+
+def extract_inputs(extracts: dict[str, DataFrame]) -> list[StagingInput]:
+    """Warehouse extracts by name, cleaned to staging types and validated."""
+    return [StagingInput("redshift", name, extract.columns, validate(clean_to_staging(extract), extract.columns))
+            for name, extract in extracts.items()]
 
 
 def crm_inputs(pages: DataFrame) -> list[StagingInput]:
@@ -136,9 +147,8 @@ def accepted_rows(inp: StagingInput, params: RunParams) -> DataFrame:
 
 def rejected_rows(inp: StagingInput) -> DataFrame:
     """The rows the target would refuse, with reason and first failing column."""
-    id_column = RECORD_ID_COLUMN.get(inp.extract, "Id")
     return inp.validated.where(F.col("reject_reason").isNotNull()).select(
-        F.lit(inp.table_name).alias("table_name"), F.col(id_column).alias("record_id"),
+        F.lit(inp.table_name).alias("table_name"), F.col(inp.id_column).alias("record_id"),
         F.col("reject_reason").alias("reason"), F.col("reject_column").alias("column_name"),
     )
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, replace
 
+from ledgerline.session import setting
+
 
 @dataclass(frozen=True)
 class RunParams:
@@ -44,18 +46,17 @@ class RunParams:
         return start.strftime("%Y%m%d%H%M%S")
 
 
-def params_from_conf(spark, prefix: str = "ledgerline.") -> RunParams:
-    """Read run parameters from the session configuration (``--conf ledgerline.as_of=...``).
+def params_from_conf(spark) -> RunParams:
+    """Read run parameters from the session configuration (``--conf spark.ledgerline.as_of=...``).
 
     Keys: ``as_of`` (yyyy-MM-dd), ``grace_days``, ``load_time`` (yyyy-MM-dd HH:mm:ss),
     ``batch_id`` (defaults to the load time as yyyyMMddHHmmss), ``id_prefix`` and ``key_collation``.
     """
-    conf = spark.conf
-    as_of = dt.date.fromisoformat(conf.get(prefix + "as_of", "2026-12-14"))
-    grace = int(conf.get(prefix + "grace_days", "4"))
-    load_time = dt.datetime.fromisoformat(conf.get(prefix + "load_time", "2026-12-14 09:30:00"))
-    batch_id = conf.get(prefix + "batch_id", RunParams.batch_id_for(load_time))
-    id_prefix = conf.get(prefix + "id_prefix", "EXT9__")
-    collation = conf.get(prefix + "key_collation", "") or None
+    as_of = dt.date.fromisoformat(setting(spark, "as_of", "2026-12-14"))
+    grace = int(setting(spark, "grace_days", "4"))
+    load_time = dt.datetime.fromisoformat(setting(spark, "load_time", "2026-12-14 09:30:00"))
+    batch_id = setting(spark, "batch_id", RunParams.batch_id_for(load_time))
+    id_prefix = setting(spark, "id_prefix", "EXT9__")
+    collation = setting(spark, "key_collation") or None
     return RunParams(as_of=as_of, grace_days=grace, batch_id=batch_id, load_time=load_time, prefix=id_prefix,
                      key_collation=collation)

@@ -3,9 +3,20 @@
 Each query takes the named parameter ``:cutoff`` (midnight grace days before the run date, as text, so that
 the session time zone can't move it). They
 state the same star joins as ``ledgerline.operators.extracts`` and are what ``named_extracts``
-runs; new extracts are added by adding a named query here.
+runs. Further extracts are added by configuration: the setting ``extracts`` lists names, and
+``extract.<name>`` is the path of a file with that extract's SQL. The nightly job stages them too.
 """
 
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import SparkSession
+
+from ledgerline.session import setting
+
+log = logging.getLogger(__name__)
+
 _RUN = """r.run_id, r.run_ym, r.run_month_name, r.run_year, r.run_is_closed, r.run_first_day_of_month,
     r.run_last_day_of_month, r.run_date_opened, r.run_date_closed"""
 _ACTIVE = "(r.run_is_closed = false OR (r.run_is_closed = true AND r.run_date_closed >= CAST(:cutoff AS TIMESTAMP_NTZ)))"
@@ -76,3 +87,16 @@ EXTRACT_QUERIES = {
     "referral_payments": REFERRAL_PAYMENTS_SQL,
     "adjustment_items": ADJUSTMENT_ITEMS_SQL,
 }
+
+
+def added_queries(spark: SparkSession) -> dict[str, str | None]:
+    """The SQL of each extract that the configuration adds, by name; None where its file can't be read."""
+    found: dict[str, str | None] = {}
+    for name in filter(None, (part.strip() for part in setting(spark, "extracts").split(","))):
+        path = setting(spark, f"extract.{name}")
+        try:
+            found[name] = spark.read.text(path, wholetext=True).first()[0]
+        except Exception as fault:
+            log.warning("extract %s is skipped: its query file %r can't be read (%s)", name, path, fault)
+            found[name] = None
+    return found

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.cleaning import ntz_literal
-from ledgerline.session import path_exists
+from ledgerline.session import new_run_dir, path_exists
 
 WATERMARK_DDL = "source STRING, watermark TIMESTAMP_NTZ, seq BIGINT"
 
@@ -54,10 +54,12 @@ class VersionedTable:
         entries = self._entries()
         if entries is None:
             return self.spark.createDataFrame([], full).drop("v")
-        latest = entries.groupBy(PART).agg(F.max("v").alias("v"))
-        stored = self.spark.read.schema(full).parquet(self.path)
-        # One entry per accounting month: small at any data volume.
-        return stored.join(F.broadcast(latest), [PART, "v"], "left_semi").drop("v")
+        # One entry per accounting month: a short list at any data volume. As literals on the partition
+        # columns they reach the scan, which then opens no file of an earlier version.
+        latest = entries.groupBy(PART).agg(F.max("v").alias("v")).collect()
+        versions = sorted({row.v for row in latest})
+        stored = self.spark.read.schema(full).option("basePath", self.path).parquet(*[f"{self.path}/v={v}" for v in versions])
+        return stored.where(F.concat_ws("/", "v", PART).isin([f"{row.v}/{row[PART]}" for row in latest])).drop("v")
 
     def read(self) -> DataFrame:
         return self.current().select(*self.schema.fieldNames())
@@ -86,8 +88,12 @@ def merge_night(table: VersionedTable, night: DataFrame, key: str = "commission_
     The months touched are found from the night's rows and from a two-column scan (key and month)
     of the history for the night's keys; only those months are read in full and rewritten.
     """
-    current = table.current()
+    current, spark = table.current(), table.spark
     night = night.select(*table.schema.fieldNames(), table.part().alias(PART))
+    # Three steps need the night's rows: they are made once.
+    staged = f"{new_run_dir(spark, 'night')}/rows"
+    night.write.parquet(staged)
+    night = spark.read.schema(night.schema).parquet(staged)
     keys = night.select(key).where(F.col(key).isNotNull()).distinct()
     moved = current.select(key, PART).join(keys, key, "left_semi").select(PART)
     # One value per accounting month touched: a short list at any data volume.

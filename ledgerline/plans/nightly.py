@@ -1,7 +1,7 @@
 """The nightly refresh: extract, clean, validate, stage, publish and record metrics.
 
-1. Build every extract (three warehouse star joins, six live CRM tables) as lazy plans; a query
-   that fails to analyse stops the run here, before anything is written.
+1. Build every extract (three warehouse star joins, six live CRM tables, and what the configuration
+   adds) as lazy plans; a query that fails to analyse stops the run here, before anything is written.
 2. Stage: each table's validated rows are written once under ``batches/<batch>/<attempt>``,
    partitioned into accepted and rejected rows; counts are gathered while writing.
 3. Publish: only after all tables staged, one append makes them current together.
@@ -13,6 +13,7 @@ stages a fresh attempt and gives the same tables, rejects and metrics, with no d
 
 from __future__ import annotations
 
+import logging
 import sys
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -22,12 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.metrics import append_batch
-from ledgerline.operators.staging import REJECT_COLUMNS, StagingInput, crm_inputs, staging_inputs, warehouse_inputs, with_lineage
+from ledgerline.operators.extracts import named_extracts
+from ledgerline.operators.staging import (
+    REJECT_COLUMNS, StagingInput, crm_inputs, extract_inputs, staging_inputs, warehouse_inputs, with_lineage,
+)
 from ledgerline.params import RunParams
-from ledgerline.schemas import LINEAGE_COLUMNS
+from ledgerline.plans.extract_queries import added_queries
+from ledgerline.schemas import LINEAGE_COLUMNS, WAREHOUSE_EXTRACTS
 from ledgerline.sources.staging_store import StagingStore
 from ledgerline.sources.warehouse import Tables
 
+log = logging.getLogger(__name__)
+
 COUNT_DDL = "source STRING, table_name STRING, rows_queried BIGINT, rows_inserted BIGINT, rows_rejected BIGINT"
 
 
@@ -59,6 +66,28 @@ def stage_tables(store: StagingStore, inputs: list[StagingInput], params: RunPar
         return list(pool.map(one, inputs))
 
 
+def load_each(store: StagingStore, inputs: list[StagingInput], params: RunParams) -> list[tuple[str, str, str, int]]:
+    """Load every table on its own: source, extract, table and rows inserted.
+
+    A table whose write fails keeps its earlier contents and reports 0; the reason is logged.
+    """
+    attempt = store.new_attempt()
+
+    def one(inp: StagingInput) -> int | None:
+        try:
+            return stage_tables(store, [inp], params, attempt)[0]["rows_inserted"]
+        except Exception as fault:
+            log.warning("%s was not loaded: %s", inp.table_name, fault)
+            return None
+
+    with ThreadPoolExecutor(max_workers=max(1, len(inputs))) as pool:
+        inserted = list(pool.map(one, inputs))
+    loaded = [inp.table_name for inp, rows in zip(inputs, inserted, strict=True) if rows is not None]
+    if loaded:
+        store.publish(params.batch_id, attempt, loaded)
+    return [(inp.source, inp.extract, inp.table_name, rows or 0) for inp, rows in zip(inputs, inserted, strict=True)]
+
+
 def run_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams, inputs: list[StagingInput] | None = None,
                 record_metrics: bool = True) -> DataFrame:
     """Stage, publish and (optionally) record one batch. Returns its load counts with rejects."""
@@ -78,8 +107,24 @@ def run_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParam
 
 
 def nightly_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams) -> DataFrame:
-    """The whole nightly job over all nine staging tables."""
-    return run_refresh(spark, tables, root, params)
+    """The whole nightly job: all nine staging tables, and those of the extracts that the configuration adds.
+
+    An added extract whose query can't be read keeps its earlier table; its counts are null.
+    """
+    queries = added_queries(spark)
+    added = added_inputs(spark, tables, params, queries)
+    counts = run_refresh(spark, tables, root, params, staging_inputs(tables, params) + added)
+    skipped = [("redshift", name, None, None, None) for name, text in queries.items() if not text]
+    return counts.unionByName(spark.createDataFrame(skipped, COUNT_DDL)) if skipped else counts
+
+
+def added_inputs(spark: SparkSession, tables: Tables, params: RunParams, queries: dict[str, str | None]) -> list[StagingInput]:
+    """The staging inputs of added extracts; their names must differ from those of the library's own."""
+    if not queries:
+        return []
+    if taken := queries.keys() & set(WAREHOUSE_EXTRACTS):
+        raise ValueError(f"the configuration adds extracts under names in use: {sorted(taken)}")
+    return extract_inputs(named_extracts(spark, queries, tables, {"cutoff": params.cutoff.isoformat(sep=" ")}))
 
 
 def warehouse_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams) -> DataFrame:
@@ -109,10 +154,8 @@ def published_rejects(spark: SparkSession, root: str, inputs: list[StagingInput]
     frames = []
     for inp in inputs:
         schema = _stage_frame(inp, params).schema
-        id_column = {"commission_items": "commission_item_id", "referral_payments": "referral_payment_referral_id",
-                     "adjustment_items": "commission_adjustment_id"}.get(inp.extract, "Id")
         rejected = store.read(inp.table_name, schema, status="rejected")
-        frames.append(rejected.select(F.lit(inp.table_name).alias("table_name"), F.col(id_column).alias("record_id"),
+        frames.append(rejected.select(F.lit(inp.table_name).alias("table_name"), F.col(inp.id_column).alias("record_id"),
                                       F.col("reject_reason").alias("reason"), F.col("reject_column").alias("column_name")))
     out = frames[0]
     for f in frames[1:]:
@@ -123,7 +166,7 @@ def published_rejects(spark: SparkSession, root: str, inputs: list[StagingInput]
 def main(argv: list[str] | None = None) -> int:
     """Command-line entry: ``python -m ledgerline.plans.nightly <source_dir> <staging_root>``.
 
-    Parameters come from the session configuration (``ledgerline.as_of`` and friends). Returns 0
+    Parameters come from the session configuration (``spark.ledgerline.as_of`` and friends). Returns 0
     on success and 1 on any failure, with the published tables left as they were.
     """
     from ledgerline.params import params_from_conf

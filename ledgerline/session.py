@@ -7,6 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def setting(spark: SparkSession, name: str, default: str = "") -> str:
+    """A setting of this library: ``spark.ledgerline.<name>``, or ``ledgerline.<name>`` set in the session.
+
+    ``spark-submit --conf`` passes on only names that begin with ``spark.``.
+    """
+    return spark.conf.get(f"spark.ledgerline.{name}", None) or spark.conf.get(f"ledgerline.{name}", None) or default
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables (``spark.checkpoint.dir``).
 
@@ -28,9 +36,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def state_dir(spark: SparkSession, name: str) -> str:
     """Where a job keeps what its next run continues from.
 
-    With ``ledgerline.state_root`` set, that is the same folder each time; otherwise a fresh one.
+    With the setting ``state_root``, that is the same folder each time; otherwise a fresh one.
     """
-    root = spark.conf.get("ledgerline.state_root", "")
+    root = setting(spark, "state_root")
     return f"{root.rstrip('/')}/{name}" if root else new_run_dir(spark, name)
 
 
