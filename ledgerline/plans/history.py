@@ -64,6 +64,15 @@ class VersionedTable:
     def read(self) -> DataFrame:
         return self.current().select(*self.schema.fieldNames())
 
+    def superseded(self) -> list[str]:
+        """The version folders that hold no month's current rows any more."""
+        entries = self._entries()
+        if entries is None:
+            return []
+        last = entries.groupBy(PART).agg(F.max("v").alias("v"))
+        old = entries.select("v").distinct().join(last, "v", "left_anti").collect()  # one per night
+        return [f"{self.path}/v={v}" for v in sorted(row.v for row in old)]
+
     def write_partitions(self, rows: DataFrame, parts: list[str]) -> int:
         """Write ``rows`` (with ``_part``) as the new contents of ``parts``; returns the version."""
         v = self.current_version()

@@ -89,6 +89,14 @@ class StagingStore:
         batch_id, attempt = cur[table]
         return self.staged(batch_id, attempt, table, schema, status)
 
+    def superseded(self) -> list[str]:
+        """The folders of attempts that were published once and are current for no table any more."""
+        if not self._has_log():
+            return []
+        current = set(self.current().values())
+        attempts = self._log().select("batch_id", "attempt").distinct().collect()  # one per night
+        return sorted(f"{self.root}/batches/{batch}/{attempt}" for batch, attempt in attempts if (batch, attempt) not in current)
+
     # -- metrics history -----------------------------------------------------------------------
     @property
     def metrics_path(self) -> str:
