@@ -83,7 +83,8 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
             elif at and stack[at][0] == name:
                 del stack[at:]
         elif name in VOID:
-            pieces.append(" ")
+            if name != "wbr":  # a word goes on behind it
+                pieces.append(" ")
             if name == "hr":
                 end_block()
         else:

@@ -25,6 +25,11 @@ def test_main_text(spark):
     assert html_extraction.extract_main_text(rows.limit(0)).count() == 0
 
 
+def test_words_go_on_behind_a_possible_break():
+    page = "<p>multi<wbr>part <b>wo</b>rd<br>next</p>"  # made up for the test
+    assert html_extraction.extract_article(page, None) == "multipart word next"
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     asked = {
