@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, crm as crm_reports, extracts, graph, metrics, quality, reports, staging
 from ledgerline.params import RunParams, params_from_conf
-from ledgerline.plans import history, nightly
+from ledgerline.plans import backfill, history, nightly
 from ledgerline.plans.extract_queries import EXTRACT_QUERIES, added_queries
 from ledgerline.session import new_run_dir, setting, state_dir
 from ledgerline.sources import crm
@@ -182,6 +182,11 @@ def crm_field_coverage(spark, source_dir):
     return crm.field_coverage(_pages(spark, source_dir))
 
 
+def crm_dangling_references(spark, source_dir):
+    t, p = _ctx(spark, source_dir)
+    return crm_reports.crm_dangling_references(_accepted_crm(t, p), t["crm_pages"])
+
+
 def company_agency_clusters(spark, source_dir):
     t, p = _ctx(spark, source_dir)
     return graph.company_agency_clusters(_accepted_crm(t, p)["agency_company_identifier"])
@@ -277,6 +282,27 @@ def nightly_refresh(spark, source_dir):
     return nightly.nightly_refresh(spark, t, state_dir(spark, "nightly"), p)
 
 
+def nightly_series_report(spark, source_dir):
+    """Runs three nights in a row against one store and reports every batch of the metrics history."""
+    t, p = _ctx(spark, source_dir)
+    return metrics.batch_report(nightly.refresh_nights(spark, t, state_dir(spark, "nightly"), p, nights=3))
+
+
+def configured_extract_refresh(spark, source_dir):
+    """The nightly job with the extract ``lost_items`` added; returns the staging table of that extract."""
+    t, p = _ctx(spark, source_dir)
+    root, name = state_dir(spark, "nightly"), "lost_items"
+    nightly.nightly_refresh(spark, t, root, p, more=(name,))
+    added, = nightly.added_inputs(spark, t, p, {name: added_queries(spark, (name,))[name]})
+    return nightly.published_table(spark, root, added, p)
+
+
+def history_backfill(spark, source_dir):
+    """Stages the extracts of every run, closed ones included, and reports what each run received."""
+    t, p = _ctx(spark, source_dir)
+    return backfill.backfill(spark, t, state_dir(spark, "backfill"), p)
+
+
 def warehouse_refresh(spark, source_dir):
     t, p = _ctx(spark, source_dir)
     return nightly.warehouse_refresh(spark, t, state_dir(spark, "warehouse"), p)
@@ -407,6 +433,12 @@ def crm_match_rates(spark, source_dir):
     return reports.crm_match_rates(_staged_items(t, p), _accepted_crm(t, p), p.prefix, p.key_collation)
 
 
+def crm_match_rates_collated(spark, source_dir):
+    """Match rates with keys compared as databases do by default: case and trailing blanks don't count."""
+    t, p = _ctx(spark, source_dir)
+    return reports.crm_match_rates(_staged_items(t, p), _accepted_crm(t, p), p.prefix, "UTF8_LCASE_RTRIM")
+
+
 def unmatched_accounts_crm(spark, source_dir):
     t, p = _ctx(spark, source_dir)
     return reports.unmatched_accounts_crm(_staged_items(t, p), _accepted_crm(t, p)["commission_account"])
@@ -417,6 +449,16 @@ def crm_link_fanout(spark, source_dir):
     return reports.crm_link_fanout(_staged_items(t, p), _accepted_crm(t, p)["agency_company_identifier"])
 
 
+def unified_preview(spark, source_dir):
+    t, p = _ctx(spark, source_dir)
+    return reports.unified_preview(_staging_tables(t, p, staging.warehouse_inputs(t, p)))
+
+
+def account_commission_gaps(spark, source_dir):
+    t = Tables(spark, source_dir)
+    return reports.account_commission_gaps(t["wh_commission_item"], t["wh_run"], t["wh_account"])
+
+
 def rep_commission_preview(spark, source_dir):
     t, p = _ctx(spark, source_dir)
     return reports.rep_commission_preview(_staged_items(t, p))

@@ -75,6 +75,22 @@ def clean_to_staging(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def clean_by_type(df: DataFrame) -> DataFrame:
+    """Clean a table that has no declared staging schema, keeping names and order.
+
+    Fractional numbers become rates if ``rate`` or ``split`` is a word of their name, else money; timestamps
+    are cut to the second; keys, ids and all other columns stay as they are.
+    """
+    def cleaned(name: str, dtype: T.DataType) -> Column:
+        if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
+            clean = clean_rate_col if {"rate", "split"} & set(name.lower().split("_")) else clean_money_col
+            return clean(F.col(name), dtype).alias(name)
+        if isinstance(dtype, T.TimestampNTZType):
+            return truncate_to_second(F.col(name)).alias(name)
+        return F.col(name)
+    return df.select(*[cleaned(f.name, f.dataType) for f in df.schema.fields])
+
+
 def failed_columns(amounts: list[str]) -> Column:
     """Names of the text amounts that are present but not numbers, in column order."""
     flags = [F.when(numeric_text_ok(F.col(c)) == F.lit(False), F.lit(c)) for c in amounts]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,38 @@ from ledgerline.functions.cleaning import parse_iso_text
 from ledgerline.sources.crm import RECORDS_SQL, latest_version_key, page_records
 
 
+#: Members of staged CRM records that hold the Id of another record, with the object they refer to.
+REFERENCES = {
+    "agency_company_identifier": {"Company__c": "company", "Agency__c": "agency"},
+    "commission_account": {"Supplier__c": "supplier", "Primary_Agency__c": "agency", "Primary_Company__c": "company"},
+    "strategist": {"Agency_Id__c": "agency"},
+}
+
+
+def crm_dangling_references(staged: dict[str, DataFrame], pages: DataFrame) -> DataFrame:
+    """References of staged CRM records to records that are not staged, and whether those were deleted.
+
+    Only semi and anti joins with plain Ids are used: they never repeat a reference, and Spark splits the rows of
+    a record that very many others refer to.
+    """
+    def union(frames: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, frames)
+
+    references = union([staged[obj].select(
+        F.lit(obj).alias("object_name"), F.col("Id").alias("record_id"), F.inline(F.array(*[
+            F.struct(F.lit(field).alias("field_name"), F.lit(target).alias("target_object"), F.col(field).alias("target_id"))
+            for field, target in fields.items()]))) for obj, fields in REFERENCES.items()])
+    known = union([staged[obj].select(F.lit(obj).alias("target_object"), F.col("Id").alias("target_id"))
+                   for obj in ("agency", "company", "supplier")])
+    deleted = page_records(pages).where("is_deleted").select(
+        F.col("object_name").alias("target_object"), F.col("record_id").alias("target_id"))
+    target = ["target_object", "target_id"]
+    dangling = references.where(F.col("target_id").isNotNull()).join(known, target, "left_anti")
+    found = union([dangling.join(deleted, target, how).withColumn("target_deleted", F.lit(how == "left_semi"))
+                   for how in ("left_semi", "left_anti")])
+    return found.select("object_name", "record_id", "field_name", *target, "target_deleted")
+
+
 def crm_duplicate_records(pages: DataFrame) -> DataFrame:
     """Record Ids occurring more than once, with occurrences, versions and pages involved."""
     rows = page_records(pages)

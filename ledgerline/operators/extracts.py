@@ -34,16 +34,12 @@ def active_runs(run: DataFrame, params: RunParams) -> DataFrame:
     return run.where(keep)
 
 
-def _runs(tables: Tables, params: RunParams) -> DataFrame:
+def _facts_of(runs: DataFrame, facts: DataFrame) -> DataFrame:
+    """The facts of some runs, with the columns of their run. There is one run per month, so their keys make
+    a short list, and as literals they reach the scan: of a table partitioned by run, only those folders are read."""
+    keys = [row.run_key for row in runs.select("run_key").distinct().collect()]
     # One row per accounting month: a size bound that holds at any data volume.
-    return F.broadcast(active_runs(tables["wh_run"], params).select("run_key", *RUN_COLUMNS))
-
-
-def _active_facts(tables: Tables, name: str, params: RunParams) -> DataFrame:
-    """The facts of active runs. There is one run per month, so their keys make a short list, and as
-    literals they reach the scan: of a table partitioned by run, only those folders are read."""
-    keys = [row.run_key for row in active_runs(tables["wh_run"], params).select("run_key").distinct().collect()]
-    return tables[name].where(F.col("run_key").isin(keys))
+    return facts.where(F.col("run_key").isin(keys)).join(F.broadcast(runs.select("run_key", *RUN_COLUMNS)), "run_key")
 
 
 def _primary_rep(rep: DataFrame, agency: DataFrame) -> DataFrame:
@@ -58,11 +54,10 @@ def _primary_rep(rep: DataFrame, agency: DataFrame) -> DataFrame:
     )
 
 
-def commission_items_extract(tables: Tables, params: RunParams) -> DataFrame:
-    """Items of active runs with their run, account, rep (through the rep's agency) and product."""
-    item = _active_facts(tables, "wh_commission_item", params)
+def commission_items_of(tables: Tables, runs: DataFrame) -> DataFrame:
+    """Items of the given runs with their run, account, rep (through the rep's agency) and product."""
     joined = (
-        item.join(_runs(tables, params), "run_key", "inner")
+        _facts_of(runs, tables["wh_commission_item"])
         .join(tables["wh_account"], "account_key", "inner")
         .join(_primary_rep(tables["wh_rep"], tables["wh_agency"]), "rep_key", "inner")
         .join(tables["wh_product"], "product_key", "inner")
@@ -74,10 +69,9 @@ def commission_items_extract(tables: Tables, params: RunParams) -> DataFrame:
     return out.select(*COMMISSION_ITEMS_EXTRACT)
 
 
-def referral_payments_extract(tables: Tables, params: RunParams) -> DataFrame:
-    """Payments of active runs with their item (by business id, whatever its run), payee agency,
+def referral_payments_of(tables: Tables, runs: DataFrame) -> DataFrame:
+    """Payments of the given runs with their item (by business id, whatever its run), payee agency,
     the item's rep, and the payment's account and product."""
-    payment = _active_facts(tables, "wh_referral_payment", params)
     item = tables["wh_commission_item"].select(
         F.col("commission_item_id").alias("referral_payment_commission_item_id"),
         F.col("rep_key").alias("commission_rep_key"), *ITEM_COLUMNS,
@@ -95,7 +89,7 @@ def referral_payments_extract(tables: Tables, params: RunParams) -> DataFrame:
         F.col("agency_name").alias("referral_agency_name"), F.col("agency_group").alias("referral_agency_group"),
     )
     joined = (
-        payment.join(_runs(tables, params), "run_key", "inner")
+        _facts_of(runs, tables["wh_referral_payment"])
         .join(item, "referral_payment_commission_item_id", "inner")
         .join(payee, "pay_to_agency_key", "inner")
         .join(rep, "commission_rep_key", "inner")
@@ -105,11 +99,10 @@ def referral_payments_extract(tables: Tables, params: RunParams) -> DataFrame:
     return joined.select(*REFERRAL_PAYMENTS_EXTRACT)
 
 
-def adjustment_items_extract(tables: Tables, params: RunParams) -> DataFrame:
-    """Adjustments of active runs with their run, agency, supplier and adjustment type."""
-    adjustment = _active_facts(tables, "wh_commission_adjustment", params)
+def adjustment_items_of(tables: Tables, runs: DataFrame) -> DataFrame:
+    """Adjustments of the given runs with their run, agency, supplier and adjustment type."""
     joined = (
-        adjustment.join(_runs(tables, params), "run_key", "inner")
+        _facts_of(runs, tables["wh_commission_adjustment"])
         .join(tables["wh_agency"], "agency_key", "inner")
         .join(tables["wh_supplier"], "supplier_key", "inner")
         # Adjustment types are a short fixed list.
@@ -118,16 +111,33 @@ def adjustment_items_extract(tables: Tables, params: RunParams) -> DataFrame:
     return joined.select(*ADJUSTMENT_ITEMS_EXTRACT)
 
 
+def commission_items_extract(tables: Tables, params: RunParams) -> DataFrame:
+    return commission_items_of(tables, active_runs(tables["wh_run"], params))
+
+
+def referral_payments_extract(tables: Tables, params: RunParams) -> DataFrame:
+    return referral_payments_of(tables, active_runs(tables["wh_run"], params))
+
+
+def adjustment_items_extract(tables: Tables, params: RunParams) -> DataFrame:
+    return adjustment_items_of(tables, active_runs(tables["wh_run"], params))
+
+
 EXTRACT_BUILDERS = {
-    "commission_items": commission_items_extract,
-    "referral_payments": referral_payments_extract,
-    "adjustment_items": adjustment_items_extract,
+    "commission_items": commission_items_of,
+    "referral_payments": referral_payments_of,
+    "adjustment_items": adjustment_items_of,
 }
 
 
+def extracts_of_runs(tables: Tables, runs: DataFrame) -> dict[str, DataFrame]:
+    """The three warehouse extracts of the given runs, by name."""
+    return {name: build(tables, runs) for name, build in EXTRACT_BUILDERS.items()}
+
+
 def warehouse_extracts(tables: Tables, params: RunParams) -> dict[str, DataFrame]:
-    """The three warehouse extracts by name."""
-    return {name: build(tables, params) for name, build in EXTRACT_BUILDERS.items()}
+    """The three warehouse extracts of the active runs, by name."""
+    return extracts_of_runs(tables, active_runs(tables["wh_run"], params))
 
 
 def named_extracts(spark, queries: dict[str, str], tables: Tables, args: dict | None = None) -> dict[str, DataFrame]:

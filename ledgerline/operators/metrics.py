@@ -93,17 +93,22 @@ def health_status(history: DataFrame) -> DataFrame:
 
 def volume_trend(history: DataFrame) -> DataFrame:
     """Per batch: mean item volume of all earlier batches, percent change and direction."""
-    figures = batch_figures(history).select("batch_id", "current_volume")
+    return _with_trend(batch_figures(history).select("batch_id", "current_volume"))
+
+
+def _with_trend(figures: DataFrame) -> DataFrame:
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    avg = F.avg("current_volume").over(earlier)
-    with_avg = figures.withColumn("average_volume", avg)
     a = F.col("average_volume")
-    return with_avg.select(
-        "batch_id", "current_volume", "average_volume",
-        F.when(a != 0, (F.col("current_volume") - a) * F.lit(100.0) / a).alias("volume_change_pct"),
-        F.when(a.isNotNull(), F.when(F.col("current_volume") > a, F.lit("increasing")).otherwise(F.lit("decreasing")))
-        .alias("volume_trend"),
-    )
+    return figures.withColumn("average_volume", F.avg("current_volume").over(earlier)).withColumns({
+        "volume_change_pct": F.when(a != 0, (F.col("current_volume") - a) * F.lit(100.0) / a),
+        "volume_trend": F.when(a.isNotNull(), F.when(F.col("current_volume") > a, F.lit("increasing"))
+                               .otherwise(F.lit("decreasing"))),
+    })
+
+
+def batch_report(history: DataFrame) -> DataFrame:
+    """Every batch of the history with its totals, ratios, volume trend and health band."""
+    return _with_trend(batch_figures(history)).withColumn("health_status", health_band(F.col("quality_score")))
 
 
 def latest_batch_metrics(history: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import duck as _duck
 from ledgerline.functions.cleaning import clean_money_col, match_id, prefixed
-from ledgerline.schemas import TOTAL
+from ledgerline.schemas import LINEAGE_COLUMNS, MONEY, TOTAL
 
 FORMATTED_RENAMES = [
     ("run_ym", "run_ym"), ("run_is_closed", "run_is_closed"), ("run_date_opened", "run_date_opened"),
@@ -314,6 +314,59 @@ def top_agencies_by_commission(staged: DataFrame, top: int = 10) -> DataFrame:
         "run_ym", "rank", "primary_rep_agency_id", "agency_name", "sales_commission")
 
 
+def unified_preview(staged: dict[str, DataFrame]) -> DataFrame:
+    """Staged items, referral payments and adjustments in one layout, each row tagged with its type.
+
+    The agency is the rep's for items, the payee for payments and the adjustment's own. A payment has no item
+    amounts, as those repeat on every payment of the item.
+    """
+    names = ["record_id", "agency_id", "agency_name", "supplier_id", "supplier_name", "account_id", "account_customer_id",
+             "product_id", "net_billed", "gross_commission", "sales_commission", "referral_payment"]
+    account = ["account_supplier_id", "account_supplier_name", "account_id", "account_customer_id", "product_id"]
+    layout = {
+        "commission_items": ("Item", [
+            "commission_item_id", "primary_rep_agency_id", "primary_rep_agency_name", *account,
+            "commission_item_net_billed", "commission_item_gross_commission", "commission_item_sales_commission", None]),
+        "referral_payments": ("Referral", [
+            "referral_payment_referral_id", "referral_agency_id", "referral_agency_name", *account,
+            None, None, None, "referral_payment_amount"]),
+        "adjustment_items": ("Adjustment", [
+            "commission_adjustment_id", "agency_id", "agency_name", "supplier_id", "supplier_name", None, None, None,
+            "commission_adjustment_net_billed", "commission_adjustment_gross_commission",
+            "commission_adjustment_sales_commission", None]),
+    }
+    types = ["string"] * 8 + [MONEY] * 4
+
+    def rows(extract: str) -> DataFrame:
+        item_type, columns = layout[extract]
+        values = [(F.col(c) if c else F.lit(None).cast(t)).alias(n) for n, c, t in zip(names, columns, types, strict=True)]
+        return staged[extract].select(F.lit(item_type).alias("Item_Type"), "run_ym", *values, *LINEAGE_COLUMNS)
+    return rows("commission_items").unionByName(rows("referral_payments")).unionByName(rows("adjustment_items"))
+
+
+def account_commission_gaps(item: DataFrame, run: DataFrame, account: DataFrame) -> DataFrame:
+    """Months without any item after months with items, per account, and the month in which items resumed.
+
+    Items are summed per account and month first, so that an account has at most one row per month after that.
+    """
+    # One value per accounting month: a short list at any data volume.
+    months = sorted(row.run_ym for row in run.select("run_ym").distinct().collect() if row.run_ym is not None)
+    listed = F.lit(months) if months else F.array().cast("array<string>")
+    amount = clean_money_col(F.col("commission_item_sales_commission"), item.schema["commission_item_sales_commission"].dataType)
+    paid = item.select("run_key", "account_key", amount.alias("_amount")).join(
+        F.broadcast(run.select("run_key", F.array_position(listed, F.col("run_ym")).cast("int").alias("_month"))), "run_key")
+    paid = paid.where(F.col("_month") > 0).groupBy("account_key", "_month").agg(_total("_amount").alias("last_sales_commission"))
+    following = F.lead("_month").over(Window.partitionBy("account_key").orderBy("_month"))
+    missing = F.coalesce(F.col("_next"), F.lit(len(months) + 1)) - F.col("_month") - 1
+    gaps = paid.withColumn("_next", following).withColumn("missing_months", missing).where("missing_months > 0")
+
+    def month(position: F.Column) -> F.Column:
+        return F.get(listed, position - 1)
+    return gaps.join(account.select("account_key", "account_id"), "account_key").select(
+        "account_key", "account_id", month(F.col("_month") + 1).alias("first_missing_ym"), "missing_months",
+        month(F.col("_month")).alias("last_paid_ym"), "last_sales_commission", month(F.col("_next")).alias("resumed_ym"))
+
+
 def run_over_run_volume(item: DataFrame, run: DataFrame) -> DataFrame:
     """Per run over the whole history: items, cleaned sales commission, change from the previous run."""
     types = dict((f.name, f.dataType) for f in item.schema.fields)
@@ -385,6 +438,23 @@ SELECT run_ym, item_rows, sales_commission,
 FROM per_run
 """
 
+ACCOUNT_COMMISSION_GAPS_SQL = f"""
+WITH months AS (SELECT run_ym, ROW_NUMBER() OVER (ORDER BY run_ym) AS m FROM (SELECT DISTINCT run_ym FROM wh_run)),
+paid AS (
+  SELECT a.account_key, a.account_id, m.m, SUM({_duck.money('ci.commission_item_sales_commission')})::DECIMAL(38,2) AS amount
+  FROM wh_commission_item ci JOIN wh_run r ON ci.run_key = r.run_key JOIN months m ON r.run_ym = m.run_ym
+  JOIN wh_account a ON ci.account_key = a.account_key GROUP BY ALL),
+missed AS (  -- every account and month without items; months of one gap share m minus their rank
+  SELECT f.account_key, m.m, m.m - ROW_NUMBER() OVER (PARTITION BY f.account_key ORDER BY m.m) AS gap
+  FROM (SELECT account_key, MIN(m) AS lo FROM paid GROUP BY account_key) f JOIN months m ON m.m > f.lo
+  WHERE NOT EXISTS (SELECT 1 FROM paid p WHERE p.account_key = f.account_key AND p.m = m.m)),
+gaps AS (SELECT account_key, MIN(m) AS lo, MAX(m) AS hi FROM missed GROUP BY account_key, gap)
+SELECT g.account_key, p.account_id, first.run_ym AS first_missing_ym, (g.hi - g.lo + 1)::INT AS missing_months,
+  last.run_ym AS last_paid_ym, p.amount AS last_sales_commission, back.run_ym AS resumed_ym
+FROM gaps g JOIN paid p ON p.account_key = g.account_key AND p.m = g.lo - 1
+JOIN months first ON first.m = g.lo JOIN months last ON last.m = g.lo - 1 LEFT JOIN months back ON back.m = g.hi + 1
+"""
+
 REFERRAL_REP_MISMATCH_SQL = """
 SELECT pay.referral_payment_referral_id, pay.referral_payment_commission_item_id, pay.rep_key,
   ci.rep_key AS commission_rep_key, rp.rep_id AS primary_rep_id

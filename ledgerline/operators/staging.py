@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import ntz_literal
-from ledgerline.operators.cleaning import clean_to_staging
-from ledgerline.operators.extracts import warehouse_extracts
+from ledgerline.operators.cleaning import clean_by_type, clean_to_staging
+from ledgerline.operators.extracts import active_runs, extracts_of_runs
 from ledgerline.params import RunParams
 from ledgerline.schemas import CRM_OBJECTS, LINEAGE_COLUMNS, crm_columns, staging_table_name, text_limit
 from ledgerline.sources.crm import latest_version_key, object_records
@@ -106,13 +106,20 @@ def keep_latest_per_id(df: DataFrame, id_column: str = "Id") -> DataFrame:
 
 
 def warehouse_inputs(tables: Tables, params: RunParams) -> list[StagingInput]:
-    """The three warehouse extracts, cleaned to staging types and validated."""
-    return extract_inputs(warehouse_extracts(tables, params))
+    """The three warehouse extracts of the active runs, cleaned to staging types and validated."""
+    return inputs_of_runs(tables, active_runs(tables["wh_run"], params))
 
 
-def extract_inputs(extracts: dict[str, DataFrame]) -> list[StagingInput]:
-    """Warehouse extracts by name, cleaned to staging types and validated."""
+def inputs_of_runs(tables: Tables, runs: DataFrame) -> list[StagingInput]:
+    """The three warehouse extracts of the given runs, cleaned to staging types and validated."""
     return [StagingInput("redshift", name, extract.columns, validate(clean_to_staging(extract), extract.columns))
+            for name, extract in extracts_of_runs(tables, runs).items()]
+
+
+def undeclared_inputs(extracts: dict[str, DataFrame]) -> list[StagingInput]:
+    """Extracts without a declared staging schema: names and types decide the cleaning, every row is accepted."""
+    passed = {name: F.lit(None).cast("string") for name in ("reject_reason", "reject_column")}
+    return [StagingInput("redshift", name, extract.columns, clean_by_type(extract).withColumns(passed))
             for name, extract in extracts.items()]
 
 

@@ -5,6 +5,7 @@ the session time zone can't move it). They
 state the same star joins as ``ledgerline.operators.extracts`` and are what ``named_extracts``
 runs. Further extracts are added by configuration: the setting ``extracts`` lists names, and
 ``extract.<name>`` is the path of a file with that extract's SQL. The nightly job stages them too.
+``READY_QUERIES`` come with the library: listing their name is enough.
 """
 
 from __future__ import annotations
@@ -89,11 +90,37 @@ EXTRACT_QUERIES = {
 }
 
 
-def added_queries(spark: SparkSession) -> dict[str, str | None]:
-    """The SQL of each extract that the configuration adds, by name; None where its file can't be read."""
+# Items of active runs that the item extract loses, as their account, product, rep or rep's agency is unknown. Each
+# is found at the first of them that is missing. Semi and anti joins never repeat an item, and Spark splits their
+# hot keys.
+LOST_ITEMS_SQL = f"""
+WITH items AS (
+    SELECT r.run_ym, ci.commission_item_id, ci.rep_key, ci.account_key, ci.product_key, ci.commission_item_net_billed,
+        ci.commission_item_sales_commission, ci.commission_item_split_rate, ci.commission_item_date_added
+    FROM wh_commission_item ci JOIN wh_run r ON ci.run_key = r.run_key
+    WHERE {_ACTIVE}),
+known_account AS (SELECT i.* FROM items i LEFT SEMI JOIN wh_account a ON i.account_key = a.account_key),
+known_product AS (SELECT i.* FROM known_account i LEFT SEMI JOIN wh_product p ON i.product_key = p.product_key),
+known_rep AS (SELECT rp.rep_key FROM wh_rep rp LEFT SEMI JOIN wh_agency ag ON rp.rep_agency_id = ag.agency_id)
+SELECT i.* FROM items i LEFT ANTI JOIN wh_account a ON i.account_key = a.account_key
+UNION ALL
+SELECT i.* FROM known_account i LEFT ANTI JOIN wh_product p ON i.product_key = p.product_key
+UNION ALL
+SELECT i.* FROM known_product i LEFT ANTI JOIN known_rep rp ON i.rep_key = rp.rep_key
+"""
+
+READY_QUERIES = {"lost_items": LOST_ITEMS_SQL}
+
+
+def added_queries(spark: SparkSession, more: tuple[str, ...] = ()) -> dict[str, str | None]:
+    """The SQL of each extract that the configuration or the caller adds, by name; None where its file can't be read."""
     found: dict[str, str | None] = {}
-    for name in filter(None, (part.strip() for part in setting(spark, "extracts").split(","))):
+    listed = [part.strip() for part in setting(spark, "extracts").split(",")]
+    for name in filter(None, [*listed, *more]):
         path = setting(spark, f"extract.{name}")
+        if not path and name in READY_QUERIES:
+            found[name] = READY_QUERIES[name]
+            continue
         try:
             found[name] = spark.read.text(path, wholetext=True).first()[0]
         except Exception as fault:

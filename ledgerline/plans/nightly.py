@@ -13,10 +13,11 @@ stages a fresh attempt and gives the same tables, rejects and metrics, with no d
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import sys
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 from ledgerline.operators.metrics import append_batch
 from ledgerline.operators.extracts import named_extracts
 from ledgerline.operators.staging import (
-    REJECT_COLUMNS, StagingInput, crm_inputs, extract_inputs, staging_inputs, warehouse_inputs, with_lineage,
+    REJECT_COLUMNS, StagingInput, crm_inputs, staging_inputs, undeclared_inputs, warehouse_inputs, with_lineage,
 )
 from ledgerline.params import RunParams
 from ledgerline.plans.extract_queries import added_queries
@@ -44,7 +45,7 @@ class StagedTable:
     schema: T.StructType
 
 
-def _stage_frame(inp: StagingInput, params: RunParams) -> DataFrame:
+def stage_frame(inp: StagingInput, params: RunParams) -> DataFrame:
     """Declared columns, lineage, and the reject reason and column of every validated row."""
     with_meta = with_lineage(inp.validated, params)
     return with_meta.select(*inp.columns, *LINEAGE_COLUMNS, "reject_reason", "reject_column")
@@ -58,7 +59,7 @@ def stage_tables(store: StagingStore, inputs: list[StagingInput], params: RunPar
     failed write fails the whole staging step before anything is published.
     """
     def one(inp: StagingInput) -> dict:
-        got = store.stage(_stage_frame(inp, params), params.batch_id, attempt, inp.table_name)
+        got = store.stage(stage_frame(inp, params), params.batch_id, attempt, inp.table_name)
         return {"source": inp.source, "table_name": inp.extract, **got,
                 "rows_rejected": got["rows_queried"] - got["rows_inserted"]}
 
@@ -106,12 +107,12 @@ def run_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParam
     return result
 
 
-def nightly_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams) -> DataFrame:
-    """The whole nightly job: all nine staging tables, and those of the extracts that the configuration adds.
+def nightly_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams, more: tuple[str, ...] = ()) -> DataFrame:
+    """The whole nightly job: all nine staging tables, and those of the extracts that the configuration or ``more`` adds.
 
     An added extract whose query can't be read keeps its earlier table; its counts are null.
     """
-    queries = added_queries(spark)
+    queries = added_queries(spark, more)
     added = added_inputs(spark, tables, params, queries)
     counts = run_refresh(spark, tables, root, params, staging_inputs(tables, params) + added)
     skipped = [("redshift", name, None, None, None) for name, text in queries.items() if not text]
@@ -124,7 +125,21 @@ def added_inputs(spark: SparkSession, tables: Tables, params: RunParams, queries
         return []
     if taken := queries.keys() & set(WAREHOUSE_EXTRACTS):
         raise ValueError(f"the configuration adds extracts under names in use: {sorted(taken)}")
-    return extract_inputs(named_extracts(spark, queries, tables, {"cutoff": params.cutoff.isoformat(sep=" ")}))
+    return undeclared_inputs(named_extracts(spark, queries, tables, {"cutoff": params.cutoff.isoformat(sep=" ")}))
+
+
+def refresh_nights(spark: SparkSession, tables: Tables, root: str, first: RunParams, nights: int) -> DataFrame:
+    """The nightly job for several nights in a row, each going on from what the one before it stored.
+
+    ``first`` holds the parameters of the first night; each next one is a day later and a batch of its own.
+    Returns the metrics history after the last night.
+    """
+    for day in range(nights):
+        later = dt.timedelta(days=day)
+        night = first if not day else replace(first.with_batch(
+            RunParams.batch_id_for(first.load_time + later), first.load_time + later), as_of=first.as_of + later)
+        nightly_refresh(spark, tables, root, night)
+    return metrics_history(spark, tables, root)
 
 
 def warehouse_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams) -> DataFrame:
@@ -144,7 +159,7 @@ def metrics_history(spark: SparkSession, tables: Tables, root: str) -> DataFrame
 
 def published_table(spark: SparkSession, root: str, inp: StagingInput, params: RunParams) -> DataFrame:
     """The current accepted rows of one staging table, with its declared columns and lineage."""
-    schema = _stage_frame(inp, params).schema
+    schema = stage_frame(inp, params).schema
     return StagingStore(spark, root).read(inp.table_name, schema).select(*inp.columns, *LINEAGE_COLUMNS)
 
 
@@ -153,7 +168,7 @@ def published_rejects(spark: SparkSession, root: str, inputs: list[StagingInput]
     store = StagingStore(spark, root)
     frames = []
     for inp in inputs:
-        schema = _stage_frame(inp, params).schema
+        schema = stage_frame(inp, params).schema
         rejected = store.read(inp.table_name, schema, status="rejected")
         frames.append(rejected.select(F.lit(inp.table_name).alias("table_name"), F.col(inp.id_column).alias("record_id"),
                                       F.col("reject_reason").alias("reason"), F.col("reject_column").alias("column_name")))

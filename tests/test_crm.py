@@ -94,3 +94,26 @@ def test_flattened_members_keep_their_order_at_every_depth(spark):
     page = spark.createDataFrame([(1, "o", 1, None, body)], "page_id long, object_name string, page_number int, "
                                  "fetched_at timestamp_ntz, body string")
     assert crm.flatten_relations(page).first().value_text == '{"z":"é\\"q","o":{"b":1,"a":2},"n":null,"arr":[{"y":1,"x":2}]}'
+
+
+def test_dangling_references(spark):
+    staged = {
+        "agency": spark.createDataFrame([("g1",), ("g2",)], "Id string"),
+        "company": spark.createDataFrame([("c1",)], "Id string"),
+        "supplier": spark.createDataFrame([], "Id string"),
+        "agency_company_identifier": spark.createDataFrame(
+            [("l1", "c1", "g1"), ("l2", "C1", "g1 "), ("l3", "g2", None)], "Id string, Company__c string, Agency__c string"),
+        "commission_account": spark.createDataFrame(
+            [("a1", "s1", "g2", None)], "Id string, Supplier__c string, Primary_Agency__c string, Primary_Company__c string"),
+        "strategist": spark.createDataFrame([("t1", "g3"), ("t2", "g3")], "Id string, Agency_Id__c string"),
+    }
+    fetched = dt.datetime(2024, 1, 1)
+    pages = _page(spark, [(n, obj, 1, fetched, json.dumps({"records": recs})) for n, (obj, recs) in enumerate([
+        ("agency", [_rec("g3", deleted=True), _rec("g3", deleted=True), _rec("g1")]), ("company", [_rec("s1", deleted=True)])])])
+    assert sorted(map(tuple, crm_reports.crm_dangling_references(staged, pages).collect())) == [
+        ("agency_company_identifier", "l2", "Agency__c", "agency", "g1 ", False),
+        ("agency_company_identifier", "l2", "Company__c", "company", "C1", False),
+        ("agency_company_identifier", "l3", "Company__c", "company", "g2", False),
+        ("commission_account", "a1", "Supplier__c", "supplier", "s1", False),
+        ("strategist", "t1", "Agency_Id__c", "agency", "g3", True),
+        ("strategist", "t2", "Agency_Id__c", "agency", "g3", True)]

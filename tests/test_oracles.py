@@ -32,6 +32,7 @@ ORACLES = {
     "missed_batches": metrics.MISSED_BATCHES_SQL,
     "run_over_run_volume": reports.RUN_OVER_RUN_VOLUME_SQL,
     "referral_rep_mismatch": reports.REFERRAL_REP_MISMATCH_SQL,
+    "account_commission_gaps": reports.ACCOUNT_COMMISSION_GAPS_SQL,
     "crm_page_records": crm.CRM_PAGE_RECORDS_SQL,
     "crm_duplicate_records": crm_reports.CRM_DUPLICATE_RECORDS_SQL,
 }

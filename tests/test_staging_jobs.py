@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline import jobs
-from ledgerline.operators import staging
+from ledgerline.operators import reports, staging
 from ledgerline.params import params_from_conf
-from ledgerline.plans import history, nightly
+from ledgerline.plans import backfill, history, nightly
 from ledgerline.schemas import WAREHOUSE_DDL
 from ledgerline.sources.staging_store import StagingStore
 from ledgerline.sources.warehouse import Tables
@@ -175,3 +175,78 @@ def test_history_opens_only_current_versions(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == [("i1", "2026-10", 4), ("i2", "2026/11", 2)]
     assert not any("/v=1/" in path for path in table.read().inputFiles())
     assert table.superseded() == [f"{tmp_path}/v=1"]
+
+
+def test_unified_preview(spark, landed):
+    payment = spark.createDataFrame([(1, 4, 6, 2, 3, "p1", "i1", 7.25)], WAREHOUSE_DDL["wh_referral_payment"])
+    params, tables = params_from_conf(spark), Tables(spark, landed).with_table("wh_referral_payment", payment)
+    staged = {i.extract: staging.accepted_rows(i, params) for i in staging.warehouse_inputs(tables, params)}
+    account = ("su1", "Supplier", "ac1", "cu1", "pr1")
+    lineage = ("20261214093000", dt.datetime(2026, 12, 14, 9, 30))
+    assert sorted(map(tuple, reports.unified_preview(staged).collect())) == [
+        ("Adjustment", "2026-12", "a1", "ag1", "Agency", "su1", "Supplier", None, None, None,
+         Decimal("12.50"), Decimal("3.00"), None, None, *lineage),
+        ("Item", "2026-12", "i1", "ag1", "Rep agency", *account, Decimal("100.46"), Decimal("20.00"), Decimal("10.00"), None, *lineage),
+        ("Referral", "2026-12", "p1", "ag1", "Agency", *account, None, None, None, Decimal("7.25"), *lineage)]
+
+
+def test_nights_in_a_row_share_one_store(spark, landed, settings, tmp_path):
+    settings(state_root=str(tmp_path))
+    for _ in range(2):  # the second time replaces the same three batches
+        report = jobs.nightly_series_report(spark, landed).orderBy("batch_id").collect()
+        assert [(row.batch_id, row.recorded_at.day, row.total_queried, row.total_inserted, row.current_volume, row.quality_score,
+                 row.adjustment_ratio, row.volume_trend, row.health_status) for row in report] == [
+            (f"202612{day}093000", day, 8, 4, 2, 50.0, 100.0, trend, "Needs Attention")
+            for day, trend in ((14, None), (15, "decreasing"), (16, "decreasing"))]
+    staged = jobs.unified_preview(spark, landed).select("etl_batch_id").distinct().collect()
+    assert [row.etl_batch_id for row in staged] == ["20261216093000"]
+
+
+def test_lost_items_are_what_the_item_extract_drops(spark, landed, odd):
+    # Made-up items: each lacks the named reference, and one occurs twice.
+    item = LANDED["wh_commission_item"][0]
+    keys = {"kept": (2, 4, 6), "no account": (2, 40, 6), "no product": (2, 4, 60), "no rep": (20, 4, 6), "nothing": (20, 40, 60),
+            "no agency": (21, 4, 6), "null agency": (22, 4, 6)}
+    rows = [(rep, account, 1, 9, product, name, *item[6:]) for name, (rep, account, product) in keys.items()]
+    reps = [*LANDED["wh_rep"], (21, "rep2", "Rep", "ag9", None, None), (22, "rep3", "Rep", None, None, None)]
+    tables = Tables(spark, landed)
+    for name, data in {"wh_commission_item": [*rows, rows[1]], "wh_rep": reps}.items():
+        tables = tables.with_table(name, spark.createDataFrame(data, WAREHOUSE_DDL[name]))
+    params = params_from_conf(spark)
+    added, = nightly.added_inputs(spark, tables, params, {"lost_items": nightly.added_queries(spark, ("lost_items",))["lost_items"]})
+    found = staging.accepted_rows(added, params).collect()
+    assert sorted(row.commission_item_id for row in found) == sorted([*(keys.keys() - {"kept"}), "no account"])
+    assert {tuple(row)[5:9] for row in found} == {(Decimal("100.46"), Decimal("10.00"), Decimal("0.5000"), ADDED)}
+
+    lost = jobs.orphan_fact_report(spark, odd).where("fact_table = 'commission_item' and reason <> 'run'").agg(F.sum("lost_rows"))
+    assert jobs.configured_extract_refresh(spark, odd).count() == lost.first()[0]
+
+
+def test_stopped_backfill_goes_on(spark, sf001, tmp_path, monkeypatch):
+    params, tables, root = params_from_conf(spark), Tables(spark, sf001), str(tmp_path)
+    load, steps = backfill.load_runs, []
+
+    def stops_once(*args):
+        steps.append(args[-1])
+        if len(steps) == 2:  # one table is written, then the job stops
+            inp = staging.inputs_of_runs(tables, tables["wh_run"].where(F.col("run_key").isin(args[-1])))[0]
+            table = backfill.run_table(spark, root, inp, params)
+            rows = backfill.stage_frame(inp, params).withColumn(history.PART, table.part())
+            table.write_partitions(rows, [f"p{key}" for key in args[-1]])
+            raise RuntimeError("stopped")
+        load(*args)
+    monkeypatch.setattr(backfill, "load_runs", stops_once)
+    with pytest.raises(RuntimeError, match="stopped"):
+        backfill.backfill(spark, tables, root, params, runs_at_once=18)
+    report = sorted(map(tuple, backfill.backfill(spark, tables, root, params, runs_at_once=18).collect()), key=str)
+    assert steps[1] == steps[2] and len(steps) == 3 and len(report) == 36 * 3
+    load(spark, tables, root, params, steps[0][:1])  # loading a run again changes nothing
+    assert sorted(map(tuple, backfill.backfill_report(spark, tables, root, params).collect()), key=str) == report
+
+    active = {row.run_key for row in jobs.active_runs(spark, sf001).collect()}
+    for inp in staging.warehouse_inputs(tables, params):
+        rows = backfill.run_table(spark, root, inp, params).read().where(F.col("run_key").isin([str(key) for key in active]))
+        accepted = rows.where("reject_reason is null").drop("reject_reason", "reject_column")
+        staged = staging.accepted_rows(inp, params)
+        assert accepted.exceptAll(staged).count() == staged.exceptAll(accepted).count() == 0
+        assert sum(row[4] for row in report if row[0] in active and row[2] == inp.extract) == staged.count()
