@@ -1,7 +1,7 @@
 """Data-quality reports over the warehouse facts: what the extracts' joins lose or repeat.
 
-Reference checks are left joins to the distinct keys of each dimension, so a fact row is never
-repeated by a check, and counts are partial aggregations.
+Reference checks are left joins to the surrogate keys of each dimension, which are unique, so a fact row
+is never repeated by a check. No aggregate stands between shuffle and join: Spark then splits hot keys.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from ledgerline.sources.warehouse import Tables
 
 
 def _keys(df: DataFrame, column: str, alias: str, flag: str) -> DataFrame:
-    return df.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    return df.select(F.col(column).alias(alias), F.lit(True).alias(flag))
 
 
 def _run_flags(tables: Tables, params: RunParams) -> DataFrame:
@@ -46,9 +46,9 @@ def orphan_fact_report(tables: Tables, params: RunParams) -> DataFrame:
     runs = _run_flags(tables, params)
     accounts = _keys(tables["wh_account"], "account_key", "account_key", "_account")
     products = _keys(tables["wh_product"], "product_key", "product_key", "_product")
-    agency_ids = _keys(tables["wh_agency"], "agency_id", "rep_agency_id", "_agency")
-    reps = tables["wh_rep"].select("rep_key", "rep_agency_id").join(agency_ids, "rep_agency_id", "left").groupBy(
-        "rep_key").agg(F.lit(True).alias("_rep"), F.bool_or(F.coalesce(F.col("_agency"), F.lit(False))).alias("_agency"))
+    agency_ids = _keys(tables["wh_agency"], "agency_id", "rep_agency_id", "_agency").distinct()  # ids may repeat
+    reps = tables["wh_rep"].select("rep_key", "rep_agency_id", F.lit(True).alias("_rep")).join(
+        agency_ids, "rep_agency_id", "left").drop("rep_agency_id")
 
     items = (tables["wh_commission_item"].select("run_key", "account_key", "rep_key", "product_key")
              .join(runs, "run_key", "left").join(accounts, "account_key", "left")
@@ -124,9 +124,12 @@ def late_item_changes(tables: Tables, params: RunParams) -> DataFrame:
 def duplicate_item_ids(item: DataFrame) -> DataFrame:
     """Item ids on more than one row, with their row and distinct-version counts.
 
-    Versions are counted in two partial aggregations (per distinct row, then per id), which treat
-    NULL as equal to NULL and NaN as equal to NaN.
+    Repeated ids are found in that column alone, and only their rows, notes included, are compared. Versions are
+    counted in two partial aggregations (per distinct row, then per id), which treat NULL as equal to NULL and
+    NaN as equal to NaN.
     """
+    repeated = item.groupBy(F.col("commission_item_id").alias("_id")).count().where("count > 1")
+    item = item.join(repeated, F.col("commission_item_id").eqNullSafe(F.col("_id")), "left_semi")
     versions = item.groupBy(*item.columns).agg(F.count(F.lit(1)).alias("_rows"))
     per_id = versions.groupBy("commission_item_id").agg(
         F.sum("_rows").cast("bigint").alias("row_count"), F.count(F.lit(1)).alias("version_count"),

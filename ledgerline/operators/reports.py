@@ -182,9 +182,9 @@ def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
     """Share of staged items that find a CRM record per target, as written and resolved.
 
     Items are first counted per distinct combination of their match keys (combined map-side).
-    Each combination becomes one row per match rule, and all rules are matched in one left join
-    against the union of the rules' distinct CRM keys, tagged with the rule, so a match never
-    repeats a row; counts are sums of the combination sizes in one aggregate. Rules that compare
+    Each combination becomes one row per match rule, summed per key before the join, so that a key that
+    very many items share is one row in it. All rules are matched in one left join against the union of
+    the rules' distinct CRM keys, tagged with the rule, so a match never repeats a row. Rules that compare
     the same keys (the account in both modes) share one rule. ``key_collation`` compares the keys
     under that collation.
     """
@@ -218,7 +218,7 @@ def crm_match_rates(staged: DataFrame, crm: dict[str, DataFrame], prefix: str,
     ]
     per_rule = F.array(*[F.struct(F.lit(rule).alias("rule"), _key(k1, c).alias("k1"), _key(k2, c).alias("k2"))
                          for rule, ([k1, k2], _, _) in rules.items()])
-    items = combos.select("_n", F.inline(per_rule))
+    items = combos.select("_n", F.inline(per_rule)).groupBy("rule", "k1", "k2").agg(F.sum("_n").alias("_n"))
     keys = None
     for rule, (_, side, side_keys) in rules.items():
         cols = [_key(F.col(k), c) for k in side_keys] + ([_key(null, c)] if len(side_keys) == 1 else [])
