@@ -1,9 +1,10 @@
 """Finds benchmark questions in documents, also when their numbers, names or units were changed.
 
-Words become a template: numbers, capitalised names and units turn into typed placeholders. Windows of
-the template are matched with those of the benchmark by hash. Matches on one line of alignment then have
-to cover most of the question, and their slots have to agree: where the question repeats a value, the
-document repeats one too, and different values stay different.
+Each text is read in two forms: as its plain words in lower case, and as a template, in which numbers,
+capitalised names and units turn into typed placeholders. Windows of both are matched with those of the
+benchmark by hash. Matches in line then have to cover most of the question in either form. The slots of a
+template have to agree, too: where the question repeats a value, the document repeats one, and different
+values stay different.
 """
 
 from __future__ import annotations
@@ -41,10 +42,12 @@ def _hash(shown: str) -> int:
 
 
 PLAIN_WORD, NUMBER_SLOT, NAME_SLOT, UNIT_WORD, NO_WORD = range(5)
+KIND = np.uint64(7)
+NUMBER_CODE, NAME_CODE, UNIT_CODE = (np.uint64(_hash(shown) & ~7 | NAME_SLOT) for shown in ("<number>", "<name>", "<unit>"))
 
 
 class Vocabulary(dict):
-    """Template code of each word: the hash of its placeholder or of itself, with its kind in the last three bits.
+    """Code of each word: the hash of its lower-case form, with its kind in the last three bits.
 
     Most words of a text were seen before, and looking them up is far cheaper than the rules.
     """
@@ -53,67 +56,86 @@ class Vocabulary(dict):
 
     def __missing__(self, word: str) -> int:
         bare = word.strip(EDGES)
+        shown = bare.lower()
         if not bare:
-            shown, kind = "", NO_WORD
+            kind = NO_WORD
         elif NUMBER.fullmatch(bare):
-            shown, kind = "<number>", NUMBER_SLOT
-        elif bare.lower() in UNITS:
-            shown, kind = bare.lower(), UNIT_WORD
+            kind = NUMBER_SLOT
+        elif shown in UNITS:
+            kind = UNIT_WORD
         elif bare[0].isupper():
-            shown, kind = "<name>", NAME_SLOT
+            kind = NAME_SLOT
         else:
-            shown, kind = bare.lower(), PLAIN_WORD
+            kind = PLAIN_WORD
         if len(self) >= self.LIMIT:
             self.clear()
         self[word] = code = _hash(shown) & ~7 | kind
         return code
 
 
-UNIT_CODE = np.uint64(_hash("<unit>") & ~7 | NAME_SLOT)
+def read_words(text: str | None, known: Vocabulary) -> tuple[list[str], np.ndarray]:
+    """The words of a text, without those of punctuation alone, and their codes."""
+    words = (text or "").split()
+    codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    blank = (codes & KIND) == NO_WORD
+    if blank.any():
+        words, codes = [word for word, out in zip(words, blank.tolist(), strict=True) if not out], codes[~blank]
+    return words, codes
 
 
-def template(text: str | None, known: Vocabulary) -> tuple[list[str], np.ndarray]:
-    """The words of a text, without those of punctuation alone, and their template codes.
+def template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes with placeholders, which of them are slots, and the word that each begins with.
 
     A unit is a placeholder only behind a number.
     """
-    words = (text or "").split()
-    codes = np.array([known[word] for word in words], np.uint64)
-    kinds = codes & np.uint64(7)
-    if (kinds == NO_WORD).any():
-        words = [word for word, kind in zip(words, kinds, strict=True) if kind != NO_WORD]
-        codes, kinds = codes[kinds != NO_WORD], kinds[kinds != NO_WORD]
-    behind_number = np.flatnonzero((kinds[1:] == UNIT_WORD) & (kinds[:-1] == NUMBER_SLOT)) + 1
-    codes[behind_number] = UNIT_CODE
-    return words, codes
-
+    kinds = codes & KIND
+    number, name = kinds == NUMBER_SLOT, kinds == NAME_SLOT
+    unit = kinds == UNIT_WORD
+    unit[1:] &= number[:-1]
+    unit[:1] = False
+    shown = codes.copy()
+    shown[number], shown[name], shown[unit] = NUMBER_CODE, NAME_CODE, UNIT_CODE
+    return shown, number | name | unit, np.arange(len(codes))
 
-def _is_slot(codes: np.ndarray) -> np.ndarray:
-    kinds = codes & np.uint64(7)
-    return (kinds == NUMBER_SLOT) | (kinds == NAME_SLOT)
 
-
-def template_windows(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def template_windows(shown: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all windows, and the starts of those with enough plain words."""
-    if len(codes) < WINDOW:
+    if len(shown) < WINDOW:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    plain = np.concatenate([[0], np.cumsum(~_is_slot(codes))])
-    return windows(codes, WINDOW), np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= PLAIN)
+    plain = np.concatenate([[0], np.cumsum(~slot)])
+    return windows(shown, WINDOW), np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= PLAIN)
 
 
-def _rows(keys, texts, known: Vocabulary, passing: np.ndarray | None = None) -> pd.DataFrame:
-    """One row per window: the key of its text, its hash, start, and the values of its slots."""
-    out = []
-    for key, body in zip(keys, texts, strict=True):
-        words, codes = template(body, known)
-        hashes, starts = template_windows(codes)
+def _slots(words: list[str], slot: np.ndarray, begins: np.ndarray, at: int) -> str:
+    """The values in a window of the template, one a line; plain words have none."""
+    ends = [*begins[at + 1:at + WINDOW + 1].tolist(), len(words)]
+    return "\n".join(" ".join(word.strip(EDGES).lower() for word in words[begin:end]) if valued else "" for begin, end, valued in zip(
+        begins[at:at + WINDOW].tolist(), ends, slot[at:at + WINDOW].tolist(), strict=False))
+
+
+def text_windows(text: str | None, known: Vocabulary, passing: np.ndarray | None = None) -> list[tuple[int, int, int, str | None]]:
+    """Hash, place and first word of each window in both forms, with the values of its slots in a template."""
+    def chosen(hashes: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
         if passing is not None:
             starts = starts[passing[(hashes[starts] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]]
-        for at in starts.tolist():
-            slots = _is_slot(codes[at:at + WINDOW])
-            values = [word.strip(EDGES).lower() if slot else "" for word, slot in zip(words[at:at + WINDOW], slots, strict=True)]
-            out.append((key, hashes[at:at + 1].view(np.int64)[0], at, "\n".join(values)))
-    return pd.DataFrame(out, columns=["key", "window", "at", "slots"])
+        return list(zip(hashes[starts].view(np.int64).tolist(), starts.tolist(), strict=True))
+
+    words, codes = read_words(text, known)
+    exact = windows(codes | KIND, WINDOW)
+    found = [(window, at, at, None) for window, at in chosen(exact, np.arange(len(exact)))]
+    shown, slot, begins = template(codes)
+    return found + [(window, at, int(begins[at]), _slots(words, slot, begins, at))
+                    for window, at in chosen(*template_windows(shown, slot))]
+
+
+def item_windows(text: str | None, known: Vocabulary) -> list[tuple]:
+    """The windows of a question, each with its width and the number of places that those of its form cover."""
+    found = text_windows(text, known)
+    out = []
+    for form in ([row for row in found if row[3] is None], [row for row in found if row[3] is not None]):
+        size = len({at + k for _, at, _, _ in form for k in range(WINDOW)})
+        out += [(*row, WINDOW, size) for row in form]
+    return out
 
 
 def consistent(pairs: list[tuple[str, str]]) -> bool:
@@ -122,25 +144,58 @@ def consistent(pairs: list[tuple[str, str]]) -> bool:
     return all(there[a] == b and back[b] == a for a, b in pairs)
 
 
+def lines(matches: list) -> list[tuple[int, list]]:
+    """Runs of matches in line, each with the number of the question's places that it covers."""
+    ends: dict[int, int] = {}  # offset: last match there
+    covered, before = [], []
+    for k, match in enumerate(matches):
+        at, item_at, width = match["at"], match["item_at"], match["width"]
+        best, last = width, None
+        if (end := ends.get(at - item_at)) is not None:
+            best, last = covered[end] + min(width, item_at - matches[end]["item_at"]), end
+        covered.append(best)
+        before.append(last)
+        ends[at - item_at] = k
+    out = []
+    for end in ends.values():
+        run, k = [], end
+        while k is not None:
+            run.append(matches[k])
+            k = before[k]
+        out.append((covered[end], run[::-1]))
+    return out
+
+
+def agrees(run: list) -> bool:
+    """Whether matches in line have the same words in the same places, but for values that change alike."""
+    if run[0]["slots"] is None:
+        return True
+    return consistent([pair for match in run for pair in zip(match["item_slots"].split("\n"), match["slots"].split("\n"), strict=True)])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text", coverage: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: ``doc_id``, ``item_id``, ``coverage``, ``start``.
 
-    ``coverage`` is the share of the item's windows that the document has in line, from word ``start`` on.
-    Items with fewer than five words, or with hardly a plain word, have no window and are not searched
-    for. Null and empty texts hold nothing; each pair is returned once, however often rows repeat.
+    ``coverage`` is the share of the item's words that lie in windows which the document has in line, from
+    word ``start`` on, in the form that covers more. Items with fewer than five words are not searched for.
+    Null and empty texts hold nothing; each pair is returned once, however often rows repeat.
     """
+    def keyed(table: DataFrame, key: str, body: str) -> DataFrame:
+        # Different texts of one id are told apart by their hashes.
+        return table.select(F.col(key).cast("long").alias("key"), F.xxhash64(body).alias("body"), F.col(body).alias("text")).where(
+            "key is not null")
+
     def items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Vocabulary()
         for batch in batches:
-            yield _rows(batch["key"], batch["text"], known)
+            yield pd.DataFrame([(key, body, *row) for key, body, said in zip(batch["key"], batch["body"], batch["text"], strict=True)
+                                for row in item_windows(said, known)],
+                               columns=["item", "item_body", "window", "item_at", "item_word", "item_slots", "width", "size"])
 
-    schema = "key long, window long, at long, slots string"
-    asked = saved(benchmark.select(F.col(item_id).cast("long").alias("key"), F.col(item_text).alias("text")).where(
-        "key is not null").distinct().mapInPandas(items, schema), "benchmark_windows")
-    sizes = asked.groupBy("key").agg(F.count_distinct("at").alias("size"))
-    questions = saved(asked.join(sizes, "key").select(F.col("key").alias("item"), "window", F.col("at").alias("item_at"),
-                                                      F.col("slots").alias("item_slots"), "size"), "questions")
+    questions = saved(keyed(benchmark, item_id, item_text).distinct().mapInPandas(
+        items, "item long, item_body long, window long, item_at long, item_word long, item_slots string, width long, size long"),
+        "questions")
 
     # At most 2**FILTER_BITS numbers come to the driver.
     prefixes = questions.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit")).distinct().toPandas()["bit"]
@@ -151,23 +206,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         passing, known = np.unpackbits(packed.value).view(bool), Vocabulary()
         for batch in batches:
-            yield _rows(batch["key"], batch["text"], known, passing)
-
-    held = docs.select(F.col(doc_id).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
-    matches = held.mapInPandas(passages, schema).join(questions, "window")
-    # A line of alignment has at most one window for each of the question's.
-    aligned = matches.groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("start"), "size").agg(
-        F.collect_set(F.struct("item_at", "item_slots", "slots")).alias("windows"))
-
-    @F.pandas_udf("double")
-    def covered(found: pd.Series) -> pd.Series:
-        def share(rows) -> float:
-            pairs = [pair for row in rows for pair in zip(row["item_slots"].split("\n"), row["slots"].split("\n"), strict=True)]
-            return float(len({row["item_at"] for row in rows})) if consistent(pairs) else 0.0
-        return found.map(share)
-
-    scored = aligned.where(F.size("windows") >= F.lit(coverage) * F.col("size")).withColumn(
-        "coverage", covered("windows") / F.col("size")).where(F.col("coverage") >= coverage)
+            yield pd.DataFrame([(key, body, *row) for key, body, said in zip(batch["key"], batch["body"], batch["text"], strict=True)
+                                for row in text_windows(said, known, passing)],
+                               columns=["key", "body", "window", "at", "word", "slots"])
+
+    matches = keyed(docs, doc_id, text).mapInPandas(
+        passages, "key long, body long, window long, at long, word long, slots string").join(questions, "window")
+    paired = matches.groupBy("key", "body", "item", "item_body", "size", F.col("slots").isNull().alias("exact")).agg(
+        F.collect_set(F.struct("at", "item_at", "width", "word", "item_word", "item_slots", "slots")).alias("found"),
+        F.sum("width").alias("most"))
+
+    @F.pandas_udf("covered long, start long")
+    def held(found: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+        out = []
+        for rows, size in zip(found, sizes, strict=True):
+            runs = lines(sorted(rows, key=lambda row: (row["at"], row["item_at"])))
+            out.append(max(((covered, min(0, run[0]["item_word"] - run[0]["word"])) for covered, run in runs
+                            if covered >= coverage * size and agrees(run)), default=(0, 0)))
+        return pd.DataFrame(out, columns=["covered", "start"])
+
+    scored = paired.where(F.col("most") >= F.lit(coverage) * F.col("size")).withColumn("held", held("found", "size")).where(
+        "held.covered > 0")
     best = scored.groupBy(F.col("key").alias(doc_id), F.col("item").alias(item_id)).agg(
-        F.max(F.struct("coverage", (-F.col("start")).alias("start"))).alias("best"))
+        F.max(F.struct((F.col("held.covered") / F.col("size")).alias("coverage"), "held.start")).alias("best"))
     return best.select(doc_id, item_id, "best.coverage", (-F.col("best.start")).alias("start"))
