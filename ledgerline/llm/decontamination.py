@@ -1,7 +1,7 @@
 """Finds benchmark questions in documents, also when their numbers, names or units were changed.
 
 Each text is read in two forms: as its plain words in lower case, and as a template, in which numbers,
-capitalised names and units turn into typed placeholders. Windows of both are matched with those of the
+capitalised names and units turn into typed placeholders, a name of several words into one. Windows of both are matched with those of the
 benchmark by hash. Matches in line then have to cover most of the question in either form. The slots of a
 template have to agree, too: where the question repeats a value, the document repeats one, and different
 values stay different.
@@ -34,6 +34,10 @@ UNITS = frozenset(
     "liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month "
     "months year years mph kmh °c °f degrees w kw kwh v a hz khz mhz ghz b kb mb gb tb usd eur gbp dollar dollars euro euros "
     "cent cents pounds percent".split())
+#: Places by which a match may be shifted against the one before it, as by words put in or left out.
+SHIFTS = sorted(range(-5, 6), key=abs)
+#: Short forms whose full stop ends no name.
+TITLES = frozenset("mr mrs ms dr prof st jr sr".split())
 EDGES = ".,;:!?\"'()[]{}«»“”‘’„¡¿…*_`<>"
 
 
@@ -41,7 +45,7 @@ def _hash(shown: str) -> int:
     return int.from_bytes(blake2b(shown.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
 
 
-PLAIN_WORD, NUMBER_SLOT, NAME_SLOT, UNIT_WORD, NO_WORD = range(5)
+PLAIN_WORD, NUMBER_SLOT, NAME_SLOT, UNIT_WORD, NO_WORD, NAME_END = range(6)
 KIND = np.uint64(7)
 NUMBER_CODE, NAME_CODE, UNIT_CODE = (np.uint64(_hash(shown) & ~7 | NAME_SLOT) for shown in ("<number>", "<name>", "<unit>"))
 
@@ -64,7 +68,8 @@ class Vocabulary(dict):
         elif shown in UNITS:
             kind = UNIT_WORD
         elif bare[0].isupper():
-            kind = NAME_SLOT
+            ends = word[-1] in ",;:!?)]" or word[-1] == "." and len(shown) > 1 and shown not in TITLES
+            kind = NAME_END if ends else NAME_SLOT
         else:
             kind = PLAIN_WORD
         if len(self) >= self.LIMIT:
@@ -89,13 +94,15 @@ def template(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A unit is a placeholder only behind a number.
     """
     kinds = codes & KIND
-    number, name = kinds == NUMBER_SLOT, kinds == NAME_SLOT
+    number, name = kinds == NUMBER_SLOT, (kinds == NAME_SLOT) | (kinds == NAME_END)
     unit = kinds == UNIT_WORD
     unit[1:] &= number[:-1]
     unit[:1] = False
     shown = codes.copy()
     shown[number], shown[name], shown[unit] = NUMBER_CODE, NAME_CODE, UNIT_CODE
-    return shown, number | name | unit, np.arange(len(codes))
+    first = np.ones(len(codes), bool)
+    first[1:] = ~(name[1:] & (kinds[:-1] == NAME_SLOT))
+    return shown[first], (number | name | unit)[first], np.flatnonzero(first)
 
 
 def template_windows(shown: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,12 +136,13 @@ def text_windows(text: str | None, known: Vocabulary, passing: np.ndarray | None
 
 
 def item_windows(text: str | None, known: Vocabulary) -> list[tuple]:
-    """The windows of a question, each with its width and the number of places that those of its form cover."""
+    """The windows of a question, with their width, the places that those of one form cover, and all places of the template."""
     found = text_windows(text, known)
     out = []
     for form in ([row for row in found if row[3] is None], [row for row in found if row[3] is not None]):
         size = len({at + k for _, at, _, _ in form for k in range(WINDOW)})
-        out += [(*row, WINDOW, size) for row in form]
+        places = len(template(read_words(text, known)[1])[0])
+        out += [(*row, WINDOW, size, places) for row in form]
     return out
 
 
@@ -145,14 +153,20 @@ def consistent(pairs: list[tuple[str, str]]) -> bool:
 
 
 def lines(matches: list) -> list[tuple[int, list]]:
-    """Runs of matches in line, each with the number of the question's places that it covers."""
+    """Runs of matches in line, each with the number of the question's places that it covers.
+
+    ``matches`` are in order of the document. A run goes on at a neighbouring offset where words were put in or left out.
+    """
     ends: dict[int, int] = {}  # offset: last match there
     covered, before = [], []
     for k, match in enumerate(matches):
         at, item_at, width = match["at"], match["item_at"], match["width"]
         best, last = width, None
-        if (end := ends.get(at - item_at)) is not None:
-            best, last = covered[end] + min(width, item_at - matches[end]["item_at"]), end
+        for shift in SHIFTS:
+            if (end := ends.get(at - item_at + shift)) is not None:
+                more = min(width, item_at - matches[end]["item_at"], at - matches[end]["at"])
+                if more > 0 and covered[end] + more > best:
+                    best, last = covered[end] + more, end
         covered.append(best)
         before.append(last)
         ends[at - item_at] = k
@@ -170,7 +184,21 @@ def agrees(run: list) -> bool:
     """Whether matches in line have the same words in the same places, but for values that change alike."""
     if run[0]["slots"] is None:
         return True
-    return consistent([pair for match in run for pair in zip(match["item_slots"].split("\n"), match["slots"].split("\n"), strict=True)])
+    pairs, first, last = set(), set(), set()
+    for match in run:
+        values = list(zip(match["item_slots"].split("\n"), match["slots"].split("\n"), strict=True))
+        for k, pair in enumerate(values, match["item_at"]):
+            (first if k == 0 else last if k == match["places"] - 1 else pairs).add(pair)
+    # Names around the question may run on into its first and its last one.
+    def parts(edge: set, cut) -> list[list[tuple[str, str]]]:
+        if len(edge) != 1:
+            return [list(edge)]
+        (asked, said), = edge
+        words = said.split(" ")
+        return [[(asked, " ".join(cut(words, k)))] for k in range(len(words))]
+
+    return any(consistent([*pairs, *begin, *end]) for begin in parts(first, lambda words, k: words[k:])
+               for end in parts(last, lambda words, k: words[:len(words) - k]))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -191,10 +219,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         for batch in batches:
             yield pd.DataFrame([(key, body, *row) for key, body, said in zip(batch["key"], batch["body"], batch["text"], strict=True)
                                 for row in item_windows(said, known)],
-                               columns=["item", "item_body", "window", "item_at", "item_word", "item_slots", "width", "size"])
+                               columns=["item", "item_body", "window", "item_at", "item_word", "item_slots", "width", "size", "places"])
 
     questions = saved(keyed(benchmark, item_id, item_text).distinct().mapInPandas(
-        items, "item long, item_body long, window long, item_at long, item_word long, item_slots string, width long, size long"),
+        items, "item long, item_body long, window long, item_at long, item_word long, item_slots string, width long, size long, "
+        "places long"),
         "questions")
 
     # At most 2**FILTER_BITS numbers come to the driver.
@@ -213,7 +242,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     matches = keyed(docs, doc_id, text).mapInPandas(
         passages, "key long, body long, window long, at long, word long, slots string").join(questions, "window")
     paired = matches.groupBy("key", "body", "item", "item_body", "size", F.col("slots").isNull().alias("exact")).agg(
-        F.collect_set(F.struct("at", "item_at", "width", "word", "item_word", "item_slots", "slots")).alias("found"),
+        F.collect_set(F.struct("at", "item_at", "width", "places", "word", "item_word", "item_slots", "slots")).alias("found"),
         F.sum("width").alias("most"))
 
     @F.pandas_udf("covered long, start long")
