@@ -38,7 +38,12 @@ UNITS = frozenset(
 SHIFTS = sorted(range(-5, 6), key=abs)
 #: Short forms whose full stop ends no name.
 TITLES = frozenset("mr mrs ms dr prof st jr sr".split())
-EDGES = ".,;:!?\"'()[]{}«»“”‘’„¡¿…*_`<>"
+EDGES = ".,;:!?\"'()[]{}«»“”‘’„¡¿…*_`<>。、，．：；！？「」『』（）【】《》〈〉・"
+#: Letters of scripts without blanks between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese): each counts as a word.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u3400-\u9fff\uf900-\ufaff"
+                       "\U00020000-\U0003ffff]")
+#: Questions of fewer words are matched as a whole.
+LEAST = 8
 
 
 def _hash(shown: str) -> int:
@@ -80,7 +85,8 @@ class Vocabulary(dict):
 
 def read_words(text: str | None, known: Vocabulary) -> tuple[list[str], np.ndarray]:
     """The words of a text, without those of punctuation alone, and their codes."""
-    words = (text or "").split()
+    text = text or ""
+    words = (text if text.isascii() else SPACELESS.sub(r" \g<0> ", text)).split()
     codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     blank = (codes & KIND) == NO_WORD
     if blank.any():
@@ -120,8 +126,12 @@ def _slots(words: list[str], slot: np.ndarray, begins: np.ndarray, at: int) -> s
         begins[at:at + WINDOW].tolist(), ends, slot[at:at + WINDOW].tolist(), strict=False))
 
 
-def text_windows(text: str | None, known: Vocabulary, passing: np.ndarray | None = None) -> list[tuple[int, int, int, str | None]]:
-    """Hash, place and first word of each window in both forms, with the values of its slots in a template."""
+def text_windows(text: str | None, known: Vocabulary, passing: np.ndarray | None = None,
+                 widths: tuple[int, ...] = ()) -> list[tuple[int, int, int, str | None]]:
+    """Hash, place and first word of each window in both forms, with the values of its slots in a template.
+
+    Of equal runs of one of the other ``widths``, which stand for whole questions, the first is enough.
+    """
     def chosen(hashes: np.ndarray, starts: np.ndarray) -> list[tuple[int, int]]:
         if passing is not None:
             starts = starts[passing[(hashes[starts] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]]
@@ -130,6 +140,9 @@ def text_windows(text: str | None, known: Vocabulary, passing: np.ndarray | None
     words, codes = read_words(text, known)
     exact = windows(codes | KIND, WINDOW)
     found = [(window, at, at, None) for window, at in chosen(exact, np.arange(len(exact)))]
+    for width in widths:
+        runs = windows(codes | KIND, width)
+        found += [(window, at, at, None) for window, at in chosen(runs, np.unique(runs, return_index=True)[1])]
     shown, slot, begins = template(codes)
     return found + [(window, at, int(begins[at]), _slots(words, slot, begins, at))
                     for window, at in chosen(*template_windows(shown, slot))]
@@ -137,11 +150,14 @@ def text_windows(text: str | None, known: Vocabulary, passing: np.ndarray | None
 
 def item_windows(text: str | None, known: Vocabulary) -> list[tuple]:
     """The windows of a question, with their width, the places that those of one form cover, and all places of the template."""
+    codes = read_words(text, known)[1]
+    if 0 < len(codes) < LEAST:
+        return [(int(windows(codes | KIND, len(codes)).view(np.int64)[0]), 0, 0, None, len(codes), len(codes), len(codes))]
     found = text_windows(text, known)
     out = []
     for form in ([row for row in found if row[3] is None], [row for row in found if row[3] is not None]):
         size = len({at + k for _, at, _, _ in form for k in range(WINDOW)})
-        places = len(template(read_words(text, known)[1])[0])
+        places = len(template(codes)[0])
         out += [(*row, WINDOW, size, places) for row in form]
     return out
 
@@ -206,8 +222,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     """Pairs of a document and a benchmark item that it holds: ``doc_id``, ``item_id``, ``coverage``, ``start``.
 
     ``coverage`` is the share of the item's words that lie in windows which the document has in line, from
-    word ``start`` on, in the form that covers more. Items with fewer than five words are not searched for.
-    Null and empty texts hold nothing; each pair is returned once, however often rows repeat.
+    word ``start`` on, in the form that covers more. Items of fewer than eight words are held where all their words follow each
+    other, whatever their capitals. In scripts without blanks between words, each letter counts as a word. Null
+    and empty texts hold nothing; each pair is returned once, however often rows repeat.
     """
     def keyed(table: DataFrame, key: str, body: str) -> DataFrame:
         # Different texts of one id are told apart by their hashes.
@@ -230,13 +247,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     prefixes = questions.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("bit")).distinct().toPandas()["bit"]
     bits = np.zeros(1 << FILTER_BITS, bool)
     bits[prefixes.to_numpy(np.int64)] = True
+    # Fewer than LEAST numbers.
+    widths = tuple(row["width"] for row in questions.where(F.col("width") != WINDOW).select("width").distinct().collect())
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         passing, known = np.unpackbits(packed.value).view(bool), Vocabulary()
         for batch in batches:
             yield pd.DataFrame([(key, body, *row) for key, body, said in zip(batch["key"], batch["body"], batch["text"], strict=True)
-                                for row in text_windows(said, known, passing)],
+                                for row in text_windows(said, known, passing, widths)],
                                columns=["key", "body", "window", "at", "word", "slots"])
 
     matches = keyed(docs, doc_id, text).mapInPandas(
