@@ -42,7 +42,7 @@ EDGES = ".,;:!?\"'()[]{}«»“”‘’„¡¿…*_`<>。、，．：；！？
 #: Letters of scripts without blanks between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese): each counts as a word.
 SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30fa\u30fc-\u30ff\u3400-\u9fff\uf900-\ufaff"
                        "\U00020000-\U0003ffff]")
-#: Questions of fewer words are matched as a whole.
+#: Questions of fewer words are matched as a whole, and fewer plain words in line are no sign of a question.
 LEAST = 8
 
 
@@ -153,11 +153,10 @@ def item_windows(text: str | None, known: Vocabulary) -> list[tuple]:
     codes = read_words(text, known)[1]
     if 0 < len(codes) < LEAST:
         return [(int(windows(codes | KIND, len(codes)).view(np.int64)[0]), 0, 0, None, len(codes), len(codes), len(codes))]
-    found = text_windows(text, known)
+    found, places = text_windows(text, known), len(template(codes)[0])
     out = []
     for form in ([row for row in found if row[3] is None], [row for row in found if row[3] is not None]):
         size = len({at + k for _, at, _, _ in form for k in range(WINDOW)})
-        places = len(template(codes)[0])
         out += [(*row, WINDOW, size, places) for row in form]
     return out
 
@@ -196,6 +195,12 @@ def lines(matches: list) -> list[tuple[int, list]]:
     return out
 
 
+def plain_words(run: list) -> int:
+    """How many of the question's places with plain words are covered by matches in line."""
+    return len({place for match in run for place, value in enumerate(
+        (match["item_slots"] or "\n" * (match["width"] - 1)).split("\n"), match["item_at"]) if not value})
+
+
 def agrees(run: list) -> bool:
     """Whether matches in line have the same words in the same places, but for values that change alike."""
     if run[0]["slots"] is None:
@@ -223,7 +228,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     ``coverage`` is the share of the item's words that lie in windows which the document has in line, from
     word ``start`` on, in the form that covers more. Items of fewer than eight words are held where all their words follow each
-    other, whatever their capitals. In scripts without blanks between words, each letter counts as a word. Null
+    other, whatever their capitals; a template counts only with eight plain words in line. In scripts without blanks between words, each letter counts as a word. Null
     and empty texts hold nothing; each pair is returned once, however often rows repeat.
     """
     def keyed(table: DataFrame, key: str, body: str) -> DataFrame:
@@ -265,15 +270,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         F.sum("width").alias("most"))
 
     @F.pandas_udf("covered long, start long")
-    def held(found: pd.Series, sizes: pd.Series) -> pd.DataFrame:
+    def held(found: pd.Series, sizes: pd.Series, forms: pd.Series) -> pd.DataFrame:
         out = []
-        for rows, size in zip(found, sizes, strict=True):
+        for rows, size, exact in zip(found, sizes, forms, strict=True):
             runs = lines(sorted(rows, key=lambda row: (row["at"], row["item_at"])))
             out.append(max(((covered, min(0, run[0]["item_word"] - run[0]["word"])) for covered, run in runs
-                            if covered >= coverage * size and agrees(run)), default=(0, 0)))
+                            if covered >= coverage * size and plain_words(run) >= (min(LEAST, size) if exact else LEAST) and agrees(run)),
+                           default=(0, 0)))
         return pd.DataFrame(out, columns=["covered", "start"])
 
-    scored = paired.where(F.col("most") >= F.lit(coverage) * F.col("size")).withColumn("held", held("found", "size")).where(
+    scored = paired.where(F.col("most") >= F.lit(coverage) * F.col("size")).withColumn("held", held("found", "size", "exact")).where(
         "held.covered > 0")
     best = scored.groupBy(F.col("key").alias(doc_id), F.col("item").alias(item_id)).agg(
         F.max(F.struct((F.col("held.covered") / F.col("size")).alias("coverage"), "held.start")).alias("best"))
