@@ -26,17 +26,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    found = ngram_join.join_similar(docs)
-    copies = lookup(found.where("doc_id <> class_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, or any if none has one.
+
+    Rows are told apart by a number of their own, so rows that share an id or have none are compared as well.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    similar = ngram_join.join_similar(rows, doc_id="__row").where("n_links > 0").select("__row", "class_id")
+    grouped = saved(rows.select("__row", "doc_id").join(lookup(similar, "similar"), "__row"), "grouped")
+    kept = grouped.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
+    copies = grouped.select("__row").join(kept.select("first.__row"), "__row", "left_anti")
+    return rows.join(lookup(copies, "copies"), "__row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no question of the benchmark."""
+    """Documents that hold no question of the benchmark. Texts are told apart by their hashes, whatever their ids."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = decontamination.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(lookup(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("__text", F.xxhash64("text"))
+    leaks = decontamination.find_leaks(rows, benchmark, doc_id="__text").select("__text").distinct()
+    return rows.join(lookup(leaks, "leaks"), "__text", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
