@@ -1,11 +1,10 @@
 """Extracts the main text of web pages with templates deduced from the pages of each host.
 
-Pages of a host come from one template. Its tokens, here the containers with their place in the page,
-occur alike on all of them: those that share an occurrence vector form an equivalence class. The vectors
-are compared by a sum of hashed page numbers, so that no task needs all pages of a host. Classes that
-occur once on most pages nest into the template (Arasu and Garcia-Molina, "Extracting Structured Data
-from Web Pages", 2003). The text slots inside the container that holds most of the text are the article;
-slots of menus, notices, comments and the like are not.
+Pages of a host come from one template. Its tokens are the containers, with their classes and place in the
+page, and the blocks of text: those that occur alike on most pages of the host belong to the template, and what
+differs fills its slots (after Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages", 2003). The
+slots inside the container that holds most of their text are the article. Names such as "sidebar" only hint at
+what is outside: a container with most of the page's text stays, whatever its name.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import html as markup
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,34 +33,51 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var".split())
 CONTAINERS = frozenset("article body div main section table tbody td".split())
-#: Elements that never hold the article, and words in the class, id or role of those that do not.
-OUTSIDE = frozenset("aside button dialog footer form head menu nav object select svg".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that never hold the article, words in the class, id or role of those that hardly do, and words that may go with them.
+OUTSIDE = frozenset("aside button dialog footer head menu nav object select svg".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+LAYOUT_WORDS = frozenset(
+    "area bar block bottom box container content global inner item items left link links list main outer page post posts primary "
+    "right secondary section site top wrap wrapper".split())
+CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 #: A container goes on being the article's while one inside it holds this share of its text.
 MOST = 0.7
 
 
-def _outside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in OUTSIDE or name == "header" and not in_article:
+def _hinted(name: str, attributes: str) -> bool:
+    """Whether a class, id or role says that an element is outside the article, as "cookie-notice" but not "has-sidebar" does."""
+    if name == "form":
         return True
-    if name in ("html", "body", "main", "article") or "=" not in attributes:
+    if name in HEADINGS or name in ("html", "body", "main", "article") or "=" not in attributes:
         return False
-    words = re.split(r"[^a-z]+", " ".join("".join(found) for found in NAMED.findall(attributes)).lower())
-    return not OUTSIDE_WORDS.isdisjoint(words)
+    for value in " ".join("".join(found) for found in NAMED.findall(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", value)) - {""}
+        if words & OUTSIDE_WORDS and words <= OUTSIDE_WORDS | LAYOUT_WORDS:
+            return True
+    return False
 
 
-def text_blocks(page: str | None) -> list[tuple[str, str]]:
-    """The blocks of text outside menus, notices and the like, each with the path of its containers."""
-    blocks: list[tuple[str, str]] = []
+def _token(name: str, attributes: str) -> str:
+    """A container with its classes, without long numbers, which name single pages."""
+    found = CLASS.search(attributes) if "=" in attributes else None
+    classes = re.sub(r"\d{3,}|/", "", "".join(filter(None, found.groups()))).split() if found else []
+    return ".".join([name, *sorted(classes)])
+
+
+def text_blocks(page: str | None) -> list[tuple[str, str, bool]]:
+    """The blocks of text outside menus, notices and the like: the path of their containers, text, and whether it is a heading."""
+    blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
     pieces: list[str] = []
-    stack = [("", "", False)]  # name, path, whether it is outside
+    stack = [("", "", False, ())]  # name, path, whether it is outside, numbers of the elements around it with a hint
+    hints = 0
 
     def end_block() -> None:
         if not stack[-1][2] and (text := " ".join(markup.unescape("".join(pieces)).split())):
-            blocks.append((stack[-1][1], text))
+            blocks.append((stack[-1][1], text, any(entry[0] in HEADINGS for entry in stack), stack[-1][3]))
         pieces.clear()
 
     def close(at: int) -> None:
@@ -88,7 +105,7 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
             if name == "hr":
                 end_block()
         else:
-            _, path, outside = stack[-1]
+            _, path, outside, around = stack[-1]
             if name not in INLINE:
                 # A new block ends an open paragraph, and the head if its end tag is missing.
                 at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] not in INLINE), 0)
@@ -96,15 +113,29 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
                     close(at)
                 else:
                     end_block()
-                _, path, outside = stack[-1]
-            hidden = outside or _outside(name, found[4], "/article" in path or "/main" in path)
-            if hidden and not outside:
+                _, path, outside, around = stack[-1]
+            hidden = outside or name in OUTSIDE or name == "header" and "/article" not in path and "/main" not in path
+            hinted = not hidden and _hinted(name, found[4])
+            if hidden and not outside or hinted:
                 end_block()
-            stack.append((name, f"{path}/{name}" if name in CONTAINERS else path, hidden))
+            if hinted:
+                hints += 1
+                around = (*around, hints)
+            stack.append((name, f"{path}/{_token(name, found[4])}" if name in CONTAINERS else path, hidden, around))
     if not stack[-1][2]:
         pieces.append(page[last:])
     end_block()
-    return blocks
+    held: dict[int, int] = defaultdict(int)
+    for _, text, _, around in blocks:
+        for hint in around:
+            held[hint] += len(text)
+    least = sum(len(text) for _, text, _, _ in blocks) / 2
+    return [(path, text, heading) for path, text, heading, around in blocks if all(held[hint] > least for hint in around)]
+
+
+def block_key(path: str, text: str) -> int:
+    """A number for a text in its place, never 0."""
+    return int.from_bytes(blake2b(f"{path}\n{text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True) or 1
 
 
 def _above(path: str) -> list[str]:
@@ -113,47 +144,64 @@ def _above(path: str) -> list[str]:
     return ["/".join(parts[:k]) for k in range(1, len(parts) + 1)]
 
 
-def container_tokens(pages: DataFrame, host: str, html: str) -> DataFrame:
-    """Per host and container path: on how many pages it holds text, their occurrence vector, and characters."""
+def page_tokens(pages: DataFrame, host: str, html: str) -> DataFrame:
+    """Per host the containers (``block`` 0) and blocks of text on at least half of its different pages, with pages and characters."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for site, key, page in zip(batch["host"], batch["key"], batch["html"], strict=True):
-                chars: dict[str, int] = defaultdict(int)
-                for path, text in text_blocks(page):
+                chars: dict[tuple[str, int], int] = defaultdict(int)
+                for path, text, _ in text_blocks(page):
+                    chars[path, block_key(path, text)] += len(text)
                     for around in _above(path):
-                        chars[around] += len(text)
-                out += [(site, path, key, n) for path, n in chars.items()]
-            yield pd.DataFrame(out, columns=["host", "path", "key", "chars"])
+                        chars[around, 0] += len(text)
+                out += [(site, path, block, key, n) for (path, block), n in chars.items()]
+            yield pd.DataFrame(out, columns=["host", "path", "block", "key", "chars"])
 
-    rows = pages.select(F.col(host).alias("host"), (F.xxhash64(html) % (1 << 40)).alias("key"), F.col(html).alias("html"))
-    return rows.mapInPandas(count, "host string, path string, key long, chars long").groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("key").alias("vector"), F.sum("chars").alias("chars"))
+    rows = pages.select(F.col(host).alias("host"), F.xxhash64(html).alias("key"), F.col(html).alias("html"))
+    # Equal pages count once.
+    found = rows.mapInPandas(count, "host string, path string, block long, key long, chars long").groupBy(
+        "host", "path", "block", "key").agg(F.max("chars").alias("chars")).groupBy("host", "path", "block").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars"))
+    found = saved(found, "found")
+    sizes = lookup(found.where("path = '' and block = 0").select(F.col("host").alias("site"), F.col("pages").alias("all_pages")), "sizes")
+    return found.join(sizes, F.col("host").eqNullSafe(F.col("site"))).where("pages * 2 >= all_pages").drop("site")
 
 
-def deduce_article(tokens: pd.DataFrame) -> str:
-    """The container of the article in one host's template.
+def deduce_template(tokens: pd.DataFrame) -> tuple[str, list[int]]:
+    """The container of the article in one host's template, and the blocks of text that belong to the template.
 
-    Classes (containers with one vector) on at least half of the pages are valid. From the page down,
-    the way leads to the class nested inside that holds most of the text; an article or main element ends it.
+    The first article or main element is the container. Without one, the way leads from the page down while one container holds most of the text.
     """
-    valid = tokens[tokens["pages"] * 2 >= tokens["pages"].max()].sort_values(["chars", "path"], ascending=[False, True])
-    at, left = "", int(tokens["chars"].max())
-    for _, members in valid.groupby(["pages", "vector"], sort=False):
-        for path, chars in sorted(zip(members["path"], members["chars"], strict=True)):
-            named = path.endswith(("/article", "/main"))
-            if path.startswith(f"{at}/") and (chars >= MOST * left or named):
-                at, left = path, chars
-            if named and at == path:
-                return at
-    return at
-
-
-def extract_article(page: str | None, article: str | None) -> str:
-    """The text inside the article's container; all text outside menus and the like if the page has none there."""
-    blocks = text_blocks(page)
-    inside = [text for path, text in blocks if f"{path}/".startswith(f"{article or ''}/")]
-    return " ".join(inside or [text for _, text in blocks])
+    alike = tokens[:0]
+    holds = {path: int(n) for path, block, n in zip(tokens["path"], tokens["block"], tokens["chars"], strict=True) if block == 0}
+    for path, n in zip(alike["path"], alike["chars"], strict=True):
+        for around in _above(path):
+            if around in holds:
+                holds[around] -= int(n)
+    order = sorted(holds, key=lambda path: (-holds[path], path))
+    named = [path for path in order if re.split(r"[/.]", path[path.rfind("/"):])[1:2] in (["article"], ["main"])]
+    at = min(named, default="")
+    for path in named if at else order:
+        if path.startswith(f"{at}/") and holds[path] >= MOST * holds[at]:
+            at = path
+    return at, alike["block"].tolist()
+
+
+def extract_article(page: str | None, article: str | None, template: frozenset[int] = frozenset()) -> str:
+    """The slots inside the article's container, or all slots outside menus and the like if the page has none there.
+
+    A heading of the template stays if a slot follows it in its container. A page that has the template's texts alone keeps them.
+    """
+    blocks, slots, follows = text_blocks(page), [], "-"
+    for path, text, heading in reversed(blocks):
+        if not template or block_key(path, text) not in template or heading and f"{follows}/".startswith(f"{path}/"):
+            slots.append((path, text))
+            follows = path
+        elif not heading:
+            follows = "-"  # no container
+    slots = slots[::-1] or [(path, text) for path, text, _ in blocks]
+    return " ".join([text for path, text in slots if f"{path}/".startswith(f"{article or ''}/")] or [text for _, text in slots])
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -161,18 +209,20 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     Null or empty html gives an empty text. Pages without a host count as one host.
     """
-    sited = pages.withColumn("__host", url_host(url))
-    tokens = saved(container_tokens(sited, "__host", html), "tokens")
+    sited = pages.withColumn("__host", F.coalesce(url_host(url), F.lit("")))
+    tokens = saved(page_tokens(sited, "__host", html), "tokens")
 
     def deduce(key: tuple, found: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"__host": [key[0]], "__article": [deduce_article(found)]})
+        article, template = deduce_template(found)
+        return pd.DataFrame({"__host": [key[0]], "__article": [article], "__template": [template]})
 
-    # One row per container of a host's template, however many pages it has.
-    articles = tokens.groupBy("host").applyInPandas(deduce, "__host string, __article string")
+    # Few rows per host, however many pages it has: only what is on at least half of them.
+    articles = tokens.groupBy("host").applyInPandas(deduce, "__host string, __article string, __template array<long>")
 
     @F.pandas_udf("string")
-    def extract(bodies: pd.Series, containers: pd.Series) -> pd.Series:
-        return pd.Series([extract_article(*row) for row in zip(bodies, containers, strict=True)], dtype=object)
+    def extract(bodies: pd.Series, containers: pd.Series, templates: pd.Series) -> pd.Series:
+        return pd.Series([extract_article(body, article, frozenset(() if template is None else template))
+                          for body, article, template in zip(bodies, containers, templates, strict=True)], dtype=object)
 
     return sited.join(lookup(articles, "articles"), "__host", "left").withColumn(
-        "text", extract(F.col(html), F.col("__article"))).drop("__host", "__article")
+        "text", extract(F.col(html), F.col("__article"), F.col("__template"))).drop("__host", "__article", "__template")

@@ -30,6 +30,25 @@ def test_words_go_on_behind_a_possible_break():
     assert html_extraction.extract_article(page, None) == "multipart word next"
 
 
+def _texts(spark, page, count=4):
+    """The texts of made-up pages of one host; ``page`` has %s where they differ."""
+    said = [" ".join(f"word{k}x{n}" for n in range(40)) for k in range(count)]
+    rows = spark.createDataFrame([(k, "http://a.b/", page.replace("%s", text)) for k, text in enumerate(said)], "id long, url string, html string")
+    found = {row.id: row.text for row in html_extraction.extract_main_text(rows).collect()}
+    return [found[k].replace(text, "%s") for k, text in enumerate(said)]
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="has-sidebar"><p>%s</div>', '<div class="sidebar-right"><p>%s</div>', '<form id="f"><p>%s</form>'])
+def test_names_are_only_hints(spark, page):
+    assert _texts(spark, page) == ["%s"] * 4
+
+
+def test_headings_and_sections_stay(spark):
+    page = '<article><p>%s<h2 id="related-work">Related</h2><section id="search-methods"><p>%s</section></article>'
+    assert _texts(spark, page) == ["%s Related %s"] * 4
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     asked = {
