@@ -44,6 +44,8 @@ LAYOUT_WORDS = frozenset(
     "area bar block bottom box container content global inner item items left link links list main outer page post posts primary "
     "right secondary section site top wrap wrapper".split())
 CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+#: A block of text belongs to the template if it is on this many different pages and on more than half.
+ALIKE = 3
 #: A container goes on being the article's while one inside it holds this share of its text.
 MOST = 0.7
 
@@ -173,7 +175,7 @@ def deduce_template(tokens: pd.DataFrame) -> tuple[str, list[int]]:
 
     The first article or main element is the container. Without one, the way leads from the page down while one container holds most of the text.
     """
-    alike = tokens[:0]
+    alike = tokens[(tokens["block"] != 0) & (tokens["pages"] >= ALIKE) & (tokens["pages"] * 2 > tokens["all_pages"])]
     holds = {path: int(n) for path, block, n in zip(tokens["path"], tokens["block"], tokens["chars"], strict=True) if block == 0}
     for path, n in zip(alike["path"], alike["chars"], strict=True):
         for around in _above(path):

@@ -49,6 +49,11 @@ def test_headings_and_sections_stay(spark):
     assert _texts(spark, page) == ["%s Related %s"] * 4
 
 
+def test_texts_alike_on_most_pages_are_template(spark):
+    page = '<div class="werbung">Kauf</div><div class="text"><p>%s<p>Bitte teilen</div><div class="c3">Mehr</div>'
+    assert _texts(spark, page) == ["%s"] * 4
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     asked = {
