@@ -46,6 +46,8 @@ LAYOUT_WORDS = frozenset(
 CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 #: A block of text belongs to the template if it is on this many different pages and on more than half.
 ALIKE = 3
+#: An article or main element is the article's if it holds this share of the text.
+REAL = 0.3
 #: A container goes on being the article's while one inside it holds this share of its text.
 MOST = 0.7
 
@@ -173,7 +175,8 @@ def page_tokens(pages: DataFrame, host: str, html: str) -> DataFrame:
 def deduce_template(tokens: pd.DataFrame) -> tuple[str, list[int]]:
     """The container of the article in one host's template, and the blocks of text that belong to the template.
 
-    The first article or main element is the container. Without one, the way leads from the page down while one container holds most of the text.
+    The article or main element with the most text is the container if it holds a real share of it. Else
+    the way leads from the page down while one container holds most of the text.
     """
     alike = tokens[(tokens["block"] != 0) & (tokens["pages"] >= ALIKE) & (tokens["pages"] * 2 > tokens["all_pages"])]
     holds = {path: int(n) for path, block, n in zip(tokens["path"], tokens["block"], tokens["chars"], strict=True) if block == 0}
@@ -183,7 +186,7 @@ def deduce_template(tokens: pd.DataFrame) -> tuple[str, list[int]]:
                 holds[around] -= int(n)
     order = sorted(holds, key=lambda path: (-holds[path], path))
     named = [path for path in order if re.split(r"[/.]", path[path.rfind("/"):])[1:2] in (["article"], ["main"])]
-    at = min(named, default="")
+    at = named[0] if named and holds[named[0]] >= REAL * holds[""] else ""
     for path in named if at else order:
         if path.startswith(f"{at}/") and holds[path] >= MOST * holds[at]:
             at = path

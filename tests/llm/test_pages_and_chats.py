@@ -54,6 +54,11 @@ def test_texts_alike_on_most_pages_are_template(spark):
     assert _texts(spark, page) == ["%s"] * 4
 
 
+def test_teasers_are_not_the_article(spark):
+    assert _texts(spark, "<body><div><article>teaser</article></div><main><p>%s</main></body>") == ["%s"] * 4
+    assert _texts(spark, "<body><div><article>one</article></div><div class='x'><p>%s</div></body>") == ["%s"] * 4
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
     asked = {
