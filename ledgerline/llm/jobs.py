@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
-    chat_format, decontamination, exact_dedup, html_extraction, language_id, line_dedup, mixing, ngram_join, sharding,
-    url_filter,
+    chat_format, decontamination, exact_dedup, html_extraction, language_id, line_dedup, mixing, ngram_join, phrases,
+    sharding, url_filter,
 )
 from ledgerline.llm.common import saved, whole
 
@@ -105,3 +105,8 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     written = chat_format.format_conversations(chat_format.as_replies(conversations))
     return written.withColumn("read", read("formatted", "loss")).select(F.col("tree_id").alias("conv_id"), "read.*")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best collocations of each language, with the counts behind their score."""
+    return phrases.find_collocations(_table(spark, source_dir, "documents").select("text", "lang"))
