@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     chat_format, decontamination, exact_dedup, html_extraction, language_id, line_dedup, mixing, ngram_join, phrases,
-    sharding, url_filter,
+    sharding, url_filter, vector_codes, vector_search, vectors as vectors_of,
 )
-from ledgerline.llm.common import saved, whole
+from ledgerline.llm.common import lookup, saved, whole
 
 #: Mixing weights, in turn over the sources by name.
 SOURCE_WEIGHTS = [3.0, 1.0, 2.0]
 SHARDS = 40
+#: Embeddings are compared in steps of 1/256.
+VECTOR_SCALE = 256
 URL_RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
     ("net", "/es/", "block"), ("net", "/fr/", "block"),
@@ -110,3 +112,20 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The best collocations of each language, with the counts behind their score."""
     return phrases.find_collocations(_table(spark, source_dir, "documents").select("text", "lang"))
+
+
+def vector_code_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The code of every embedding with its error, the error of all with the same label, and a digest of the codebooks."""
+    vectors = _table(spark, source_dir, "embeddings").select(
+        "vec_id", "label", vectors_of.whole_numbers("embedding", VECTOR_SCALE).alias("vector")).where("vector is not null")
+    coded, books = vector_codes.encode_vectors(vectors)
+    labels = lookup(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label_errors")
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner products for every fiftieth embedding."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", vectors_of.whole_numbers("embedding", VECTOR_SCALE).alias("vector"))
+    return vector_search.top_products(vectors, "vec_id % 50 = 0").select("query_id", "rank", "vec_id", "score")

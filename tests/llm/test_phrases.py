@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from ledgerline.llm import phrases
@@ -48,13 +49,20 @@ def rows():
 
 
 @pytest.mark.parametrize("most", [2000, 7])
-def test_same_as_brute_force(spark, rows, most, monkeypatch):
-    monkeypatch.setattr(phrases, "SLICE", 300)
+def test_same_as_brute_force(spark, rows, most):
     docs = spark.createDataFrame([(*row, "x", 1, "y") for row in rows], COLUMNS).repartition(3)
     found = phrases.find_collocations(docs, min_count=12, most=most)
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(rows, 12, most))
 
 
+def test_slices_end_between_pieces(monkeypatch):
+    batch = pd.DataFrame({"lang": "en", "text": ["One two. three " + "long " * 9, "four, five"]})
+    read = [[" ".join("|" if code < 0 else words[code].decode() for code in codes)] for _, words, codes in phrases._word_runs(batch)]
+    monkeypatch.setattr(phrases, "SLICE", 12)
+    sliced = [" ".join("|" if code < 0 else words[code].decode() for code in codes) for _, words, codes in phrases._word_runs(batch)]
+    assert len(sliced) > 2 and [" ".join(sliced)] == read[0] and read[0][0].startswith("one two | three long")
+
+
 def test_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("only once", "en", "x", 1, "y"), (None, None, None, None, None)], COLUMNS)
     assert phrases.find_collocations(docs).count() == 0
