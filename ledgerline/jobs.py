@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning, crm as crm_reports, extracts, graph, metrics, quality, reports, staging
 from ledgerline.params import RunParams, params_from_conf
 from ledgerline.plans import backfill, history, nightly
-from ledgerline.plans.extract_queries import EXTRACT_QUERIES, added_queries
+from ledgerline.plans.extract_queries import EXTRACT_QUERIES, added_crm_queries, added_queries
+from ledgerline.schemas import CRM_OBJECTS, staging_table_name
 from ledgerline.session import new_run_dir, setting, state_dir
 from ledgerline.sources import crm
 from ledgerline.sources.staging_store import StagingStore
@@ -36,7 +37,7 @@ def _pages(spark, source_dir) -> DataFrame:
 
 
 def _staged_input(tables: Tables, params: RunParams, extract: str) -> staging.StagingInput:
-    return next(i for i in staging.warehouse_inputs(tables, params) if i.extract == extract)
+    return staging.input_of_runs(tables, extracts.active_runs(tables["wh_run"], params), extract)
 
 
 def _staging_tables(tables: Tables, params: RunParams, inputs: list[staging.StagingInput]) -> dict[str, DataFrame]:
@@ -56,8 +57,14 @@ def _staged_items(tables: Tables, params: RunParams) -> DataFrame:
     return _staged(tables, params, "commission_items")
 
 
-def _accepted_crm(tables: Tables, params: RunParams) -> dict[str, DataFrame]:
-    return _staging_tables(tables, params, staging.crm_inputs(tables["crm_pages"]))
+def _accepted_crm(tables: Tables, params: RunParams, *objects: str) -> dict[str, DataFrame]:
+    """The staged CRM tables of the objects, or of all. Those that are not published are parsed in one pass."""
+    spark, pages = tables.spark, tables["crm_pages"]
+    published = StagingStore(spark, state_dir(spark, "nightly")).current() if setting(spark, "state_root") else {}
+    wanted = list(objects or CRM_OBJECTS)
+    missing = [obj for obj in wanted if staging_table_name("salesforce", obj) not in published]
+    inputs = [inp for obj in wanted if obj not in missing for inp in staging.crm_inputs(pages, [obj])]
+    return _staging_tables(tables, params, inputs + (staging.crm_inputs(pages, missing) if missing else []))
 
 
 # -- extracts --------------------------------------------------------------------------------
@@ -84,7 +91,7 @@ def adjustment_items_extract(spark, source_dir):
 def named_extracts(spark, source_dir):
     """Runs the configured extract queries and reports each named result with its row count."""
     t, p = _ctx(spark, source_dir)
-    results = extracts.named_extracts(spark, EXTRACT_QUERIES | added_queries(spark), t, {"cutoff": p.cutoff.isoformat(sep=" ")})
+    results = extracts.named_extracts(spark, EXTRACT_QUERIES | added_queries(spark), t, extracts.query_args(t, p))
     frames = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("extract_name"), "rows")
               for name, df in results.items()]
     out = frames[0]
@@ -189,7 +196,7 @@ def crm_dangling_references(spark, source_dir):
 
 def company_agency_clusters(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return graph.company_agency_clusters(_accepted_crm(t, p)["agency_company_identifier"])
+    return graph.company_agency_clusters(_accepted_crm(t, p, "agency_company_identifier")["agency_company_identifier"])
 
 
 # -- quality -----------------------------------------------------------------------------------
@@ -297,6 +304,15 @@ def configured_extract_refresh(spark, source_dir):
     return nightly.published_table(spark, root, added, p)
 
 
+def configured_object_refresh(spark, source_dir):
+    """The nightly job with the CRM query ``account_contacts`` added; returns the staging table of that query."""
+    t, p = _ctx(spark, source_dir)
+    root, name = state_dir(spark, "nightly"), "account_contacts"
+    nightly.nightly_refresh(spark, t, root, p, more_crm=(name,))
+    added, = nightly.added_crm_inputs(t, {name: added_crm_queries(spark, (name,))[name]})
+    return nightly.published_table(spark, root, added, p)
+
+
 def history_backfill(spark, source_dir):
     """Stages the extracts of every run, closed ones included, and reports what each run received."""
     t, p = _ctx(spark, source_dir)
@@ -441,12 +457,12 @@ def crm_match_rates_collated(spark, source_dir):
 
 def unmatched_accounts_crm(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return reports.unmatched_accounts_crm(_staged_items(t, p), _accepted_crm(t, p)["commission_account"])
+    return reports.unmatched_accounts_crm(_staged_items(t, p), _accepted_crm(t, p, "commission_account")["commission_account"])
 
 
 def crm_link_fanout(spark, source_dir):
     t, p = _ctx(spark, source_dir)
-    return reports.crm_link_fanout(_staged_items(t, p), _accepted_crm(t, p)["agency_company_identifier"])
+    return reports.crm_link_fanout(_staged_items(t, p), _accepted_crm(t, p, "agency_company_identifier")["agency_company_identifier"])
 
 
 def unified_preview(spark, source_dir):

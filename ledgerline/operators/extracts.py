@@ -21,6 +21,10 @@ from ledgerline.schemas import (
 from ledgerline.sources.warehouse import Tables
 
 
+#: Item ids that are sent to every executor at most (some 100 MB).
+BROADCAST_IDS = 1_000_000
+
+
 def active_runs(run: DataFrame, params: RunParams) -> DataFrame:
     """Runs whose data is still refreshed: open runs, and runs closed at or after the cutoff.
 
@@ -34,12 +38,16 @@ def active_runs(run: DataFrame, params: RunParams) -> DataFrame:
     return run.where(keep)
 
 
+def run_keys(runs: DataFrame) -> list[int]:
+    """The keys of some runs: a short list, as there is one run per month."""
+    return sorted(row.run_key for row in runs.select("run_key").distinct().collect() if row.run_key is not None)
+
+
 def _facts_of(runs: DataFrame, facts: DataFrame) -> DataFrame:
     """The facts of some runs, with the columns of their run. There is one run per month, so their keys make
     a short list, and as literals they reach the scan: of a table partitioned by run, only those folders are read."""
-    keys = [row.run_key for row in runs.select("run_key").distinct().collect()]
     # One row per accounting month: a size bound that holds at any data volume.
-    return facts.where(F.col("run_key").isin(keys)).join(F.broadcast(runs.select("run_key", *RUN_COLUMNS)), "run_key")
+    return facts.where(F.col("run_key").isin(run_keys(runs))).join(F.broadcast(runs.select("run_key", *RUN_COLUMNS)), "run_key")
 
 
 def _primary_rep(rep: DataFrame, agency: DataFrame) -> DataFrame:
@@ -69,10 +77,22 @@ def commission_items_of(tables: Tables, runs: DataFrame) -> DataFrame:
     return out.select(*COMMISSION_ITEMS_EXTRACT)
 
 
+def paid_items(tables: Tables, payments: DataFrame) -> DataFrame:
+    """The items, of any run, that some payments pay on.
+
+    Payments are few beside items. Up to ``BROADCAST_IDS`` distinct ids are sent to every task that scans the items, so
+    the long notes of all others never leave the scan. Beyond that, Spark matches them in a shuffle.
+    """
+    ids = payments.select(F.col("referral_payment_commission_item_id").alias("commission_item_id")).distinct()
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return tables["wh_commission_item"].join(F.broadcast(ids) if few else ids, "commission_item_id", "left_semi")
+
+
 def referral_payments_of(tables: Tables, runs: DataFrame) -> DataFrame:
     """Payments of the given runs with their item (by business id, whatever its run), payee agency,
-    the item's rep, and the payment's account and product."""
-    item = tables["wh_commission_item"].select(
+    the item's rep, and the payment's account and product. ``tables`` may hold the ``paid_items`` already."""
+    payments = _facts_of(runs, tables["wh_referral_payment"])
+    item = (tables["paid_items"] if "paid_items" in tables else paid_items(tables, payments)).select(
         F.col("commission_item_id").alias("referral_payment_commission_item_id"),
         F.col("rep_key").alias("commission_rep_key"), *ITEM_COLUMNS,
     )
@@ -89,8 +109,7 @@ def referral_payments_of(tables: Tables, runs: DataFrame) -> DataFrame:
         F.col("agency_name").alias("referral_agency_name"), F.col("agency_group").alias("referral_agency_group"),
     )
     joined = (
-        _facts_of(runs, tables["wh_referral_payment"])
-        .join(item, "referral_payment_commission_item_id", "inner")
+        payments.join(item, "referral_payment_commission_item_id", "inner")
         .join(payee, "pay_to_agency_key", "inner")
         .join(rep, "commission_rep_key", "inner")
         .join(tables["wh_account"], "account_key", "inner")
@@ -130,14 +149,19 @@ EXTRACT_BUILDERS = {
 }
 
 
-def extracts_of_runs(tables: Tables, runs: DataFrame) -> dict[str, DataFrame]:
-    """The three warehouse extracts of the given runs, by name."""
+def warehouse_extracts(tables: Tables, params: RunParams) -> dict[str, DataFrame]:
+    """The three warehouse extracts of the active runs, by name."""
+    runs = active_runs(tables["wh_run"], params)
     return {name: build(tables, runs) for name, build in EXTRACT_BUILDERS.items()}
 
 
-def warehouse_extracts(tables: Tables, params: RunParams) -> dict[str, DataFrame]:
-    """The three warehouse extracts of the active runs, by name."""
-    return extracts_of_runs(tables, active_runs(tables["wh_run"], params))
+def query_args(tables: Tables, params: RunParams) -> dict:
+    """What configured queries may refer to: ``:cutoff`` and ``:active_runs``, the list of the active runs' keys.
+
+    As a literal the list reaches the scan of the facts: of a table partitioned by run, only those folders are read.
+    """
+    keys = run_keys(active_runs(tables["wh_run"], params))
+    return {"cutoff": params.cutoff.isoformat(sep=" "), "active_runs": F.array(*(F.lit(key) for key in keys or [None]))}
 
 
 def named_extracts(spark, queries: dict[str, str], tables: Tables, args: dict | None = None) -> dict[str, DataFrame]:

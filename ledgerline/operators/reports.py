@@ -124,6 +124,22 @@ def _one_per_key(crm: DataFrame, keys: list[str], collation: str | None = None)
         F.min("Id").alias("Id"))
 
 
+#: Tasks that share the rows of one key in ``spread_join``.
+SPREAD = 16
+
+
+def spread_join(rows: DataFrame, side: DataFrame, condition: F.Column) -> DataFrame:
+    """A left join for keys that very many rows share, with a side that has one row per key.
+
+    Each key is dealt to ``SPREAD`` tasks, and the side repeated for each. Spark splits hot keys by itself only
+    if neither side was grouped by the key before.
+    """
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))
+    copies = side.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    joined = rows.withColumn("_share", share).join(copies, condition & (F.col("_share") == F.col("_copy")), "left")
+    return joined.drop("_share", "_copy")
+
+
 RESOLVED_KEYS = ["account_id", "account_customer_id", "primary_rep_agency_id", "account_supplier_id", "primary_rep_id"]
 
 
@@ -159,13 +175,12 @@ def preview_items_resolved(staged: DataFrame, crm: dict[str, DataFrame], prefix:
     def eq(item: str, side: str) -> F.Column:
         return _key(F.col(item), c) == F.col(side)
 
-    matches = (
-        combos.join(ac, eq("account_id", "_ac_key"), "left")
-        .join(aci, eq("account_customer_id", "_aci_company") & eq("primary_rep_agency_id", "_aci_agency"), "left")
-        .join(ag, eq("_p_agency", "_ag_key"), "left")
-        .join(sup, eq("_p_supplier", "_sup_key"), "left")
-        .join(strat, eq("_p_rep", "_strat_key"), "left")
-    ).select(*[F.col(k).alias(f"_m_{k}") for k in RESOLVED_KEYS],
+    matches = combos.join(ac, eq("account_id", "_ac_key"), "left").join(
+        aci, eq("account_customer_id", "_aci_company") & eq("primary_rep_agency_id", "_aci_agency"), "left")
+    # One agency, supplier or rep may stand behind a large part of all combinations.
+    for side, item, key in ((ag, "_p_agency", "_ag_key"), (sup, "_p_supplier", "_sup_key"), (strat, "_p_rep", "_strat_key")):
+        matches = spread_join(matches, side, eq(item, key))
+    matches = matches.select(*[F.col(k).alias(f"_m_{k}") for k in RESOLVED_KEYS],
              "SF_Company_ID", "SF_Agency_ID", "SF_Supplier_ID", "SF_Rep_ID", "SF_Account_ID")
     return _attach(staged, matches, RESOLVED_KEYS, prefix)
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import ntz_literal
 from ledgerline.operators.cleaning import clean_by_type, clean_to_staging
-from ledgerline.operators.extracts import active_runs, extracts_of_runs
+from ledgerline.operators.extracts import EXTRACT_BUILDERS, active_runs
 from ledgerline.params import RunParams
 from ledgerline.schemas import CRM_OBJECTS, LINEAGE_COLUMNS, crm_columns, staging_table_name, text_limit
-from ledgerline.sources.crm import latest_version_key, object_records
+from ledgerline.sources.crm import latest_version_key, records_by_object, selected_records
 from ledgerline.sources.warehouse import Tables
 
 RECORD_ID_COLUMN = {
@@ -110,10 +110,15 @@ def warehouse_inputs(tables: Tables, params: RunParams) -> list[StagingInput]:
     return inputs_of_runs(tables, active_runs(tables["wh_run"], params))
 
 
+def input_of_runs(tables: Tables, runs: DataFrame, name: str) -> StagingInput:
+    """One warehouse extract of the given runs, cleaned to staging types and validated."""
+    extract = EXTRACT_BUILDERS[name](tables, runs)
+    return StagingInput("redshift", name, extract.columns, validate(clean_to_staging(extract), extract.columns))
+
+
 def inputs_of_runs(tables: Tables, runs: DataFrame) -> list[StagingInput]:
-    """The three warehouse extracts of the given runs, cleaned to staging types and validated."""
-    return [StagingInput("redshift", name, extract.columns, validate(clean_to_staging(extract), extract.columns))
-            for name, extract in extracts_of_runs(tables, runs).items()]
+    """The three warehouse extracts of the given runs."""
+    return [input_of_runs(tables, runs, name) for name in EXTRACT_BUILDERS]
 
 
 def undeclared_inputs(extracts: dict[str, DataFrame]) -> list[StagingInput]:
@@ -123,14 +128,26 @@ def undeclared_inputs(extracts: dict[str, DataFrame]) -> list[StagingInput]:
             for name, extract in extracts.items()]
 
 
-def crm_inputs(pages: DataFrame) -> list[StagingInput]:
-    """The six live CRM tables, validated, with repeated Ids resolved to their latest version."""
+def crm_inputs(pages: DataFrame, objects: list[str] = CRM_OBJECTS) -> list[StagingInput]:
+    """The live CRM tables, validated, with repeated Ids resolved to their latest version. The pages are parsed once."""
+    out = []
+    for obj, records in records_by_object(pages, objects).items():
+        live = records.where(F.col("is_deleted") == F.lit(False))
+        out.append(StagingInput("salesforce", obj, crm_columns(obj), keep_latest_per_id(validate(live, crm_columns(obj)))))
+    return out
+
+
+def selected_crm_inputs(pages: DataFrame, queries: dict[str, tuple[str, list[str]]]) -> list[StagingInput]:
+    """Live records of CRM queries that the configuration adds: name -> object and fields.
+
+    They have no declared staging schema: only records without an Id and older versions of one are refused.
+    """
     out = []
-    for obj in CRM_OBJECTS:
-        cols = crm_columns(obj)
-        live = object_records(pages, obj).where(F.col("is_deleted") == F.lit(False))
-        validated = keep_latest_per_id(validate(live, cols))
-        out.append(StagingInput("salesforce", obj, cols, validated))
+    for name, (obj, fields) in queries.items():
+        live = selected_records(pages, obj, fields).where(F.col("is_deleted") == F.lit(False))
+        no_id = F.col("Id").isNull()
+        checked = live.withColumns({"reject_reason": F.when(no_id, F.lit("missing_key")), "reject_column": F.when(no_id, F.lit("Id"))})
+        out.append(StagingInput("salesforce", name, fields, keep_latest_per_id(checked)))
     return out
 
 

@@ -13,12 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.extracts import paid_items
 from ledgerline.operators.staging import StagingInput, inputs_of_runs
 from ledgerline.params import RunParams
 from ledgerline.plans.history import PART, VersionedTable
 from ledgerline.plans.nightly import stage_frame
 from ledgerline.schemas import TOTAL
-from ledgerline.session import path_exists
+from ledgerline.session import new_run_dir, path_exists
 from ledgerline.sources.warehouse import Tables
 
 LOADED_DDL = "batch_id STRING, run_key BIGINT"
@@ -56,6 +57,11 @@ def backfill(spark: SparkSession, tables: Tables, root: str, params: RunParams,
         done = {row.run_key for row in batch.collect()}
     # One run per accounting month: a short list at any data volume.
     keys = sorted({row.run_key for row in tables["wh_run"].select("run_key").collect()} - done - {None})
+    if keys:  # one pass over the items finds those that any payment is for
+        payments = tables["wh_referral_payment"].where(F.col("run_key").isin(keys))
+        items, path = paid_items(tables, payments), new_run_dir(spark, "paid_items")
+        items.write.parquet(path)
+        tables = tables.with_table("paid_items", spark.read.schema(items.schema).parquet(path))
     for start in range(0, len(keys), runs_at_once):
         some = keys[start:start + runs_at_once]
         load_runs(spark, tables, root, params, some)

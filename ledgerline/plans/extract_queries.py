@@ -1,11 +1,14 @@
 """The configured warehouse extract queries as Spark SQL over the registered source views.
 
-Each query takes the named parameter ``:cutoff`` (midnight grace days before the run date, as text, so that
-the session time zone can't move it). They
-state the same star joins as ``ledgerline.operators.extracts`` and are what ``named_extracts``
+A query may use the named parameters ``:active_runs`` (the keys of the active runs, a short list that reaches the
+scans) and ``:cutoff`` (midnight grace days before the run date, as text, so that the session time zone can't
+move it). They state the same star joins as ``ledgerline.operators.extracts`` and are what ``named_extracts``
 runs. Further extracts are added by configuration: the setting ``extracts`` lists names, and
 ``extract.<name>`` is the path of a file with that extract's SQL. The nightly job stages them too.
 ``READY_QUERIES`` come with the library: listing their name is enough.
+
+CRM queries are added alike: the setting ``crm_queries`` lists names, and ``crm_query.<name>`` holds the object and
+its fields, such as ``commission_account: Id, Name``. ``READY_CRM_QUERIES`` come with the library.
 """
 
 from __future__ import annotations
@@ -20,7 +23,6 @@ log = logging.getLogger(__name__)
 
 _RUN = """r.run_id, r.run_ym, r.run_month_name, r.run_year, r.run_is_closed, r.run_first_day_of_month,
     r.run_last_day_of_month, r.run_date_opened, r.run_date_closed"""
-_ACTIVE = "(r.run_is_closed = false OR (r.run_is_closed = true AND r.run_date_closed >= CAST(:cutoff AS TIMESTAMP_NTZ)))"
 _ITEM = """ci.commission_item_id, ci.commission_item_created_from_item_name, ci.commission_item_net_billed,
     ci.commission_item_gross_commission, ci.commission_item_sales_commission, ci.commission_item_referral_override,
     ci.commission_item_referral_deduction, ci.commission_item_gross_profit, ci.commission_item_is_adjusted_rate,
@@ -43,7 +45,7 @@ JOIN wh_account a ON ci.account_key = a.account_key
 JOIN wh_rep rp ON ci.rep_key = rp.rep_key
 JOIN wh_agency ag ON rp.rep_agency_id = ag.agency_id
 JOIN wh_product p ON ci.product_key = p.product_key
-WHERE {_ACTIVE}
+WHERE array_contains(:active_runs, ci.run_key)
 """
 
 REFERRAL_PAYMENTS_SQL = f"""
@@ -64,7 +66,7 @@ JOIN wh_agency ag ON pay.pay_to_agency_key = ag.agency_key
 JOIN wh_rep rp ON ci.rep_key = rp.rep_key
 JOIN wh_account a ON pay.account_key = a.account_key
 JOIN wh_product p ON pay.product_key = p.product_key
-WHERE {_ACTIVE}
+WHERE array_contains(:active_runs, pay.run_key)
 """
 
 ADJUSTMENT_ITEMS_SQL = f"""
@@ -80,7 +82,7 @@ JOIN wh_run r ON adj.run_key = r.run_key
 JOIN wh_agency ag ON adj.agency_key = ag.agency_key
 JOIN wh_supplier s ON adj.supplier_key = s.supplier_key
 JOIN wh_adjustment_type t ON adj.commission_adjustment_type_key = t.commission_adjustment_type_key
-WHERE {_ACTIVE}
+WHERE array_contains(:active_runs, adj.run_key)
 """
 
 EXTRACT_QUERIES = {
@@ -90,23 +92,18 @@ EXTRACT_QUERIES = {
 }
 
 
-# Items of active runs that the item extract loses, as their account, product, rep or rep's agency is unknown. Each
-# is found at the first of them that is missing. Semi and anti joins never repeat an item, and Spark splits their
-# hot keys.
-LOST_ITEMS_SQL = f"""
-WITH items AS (
-    SELECT r.run_ym, ci.commission_item_id, ci.rep_key, ci.account_key, ci.product_key, ci.commission_item_net_billed,
-        ci.commission_item_sales_commission, ci.commission_item_split_rate, ci.commission_item_date_added
-    FROM wh_commission_item ci JOIN wh_run r ON ci.run_key = r.run_key
-    WHERE {_ACTIVE}),
-known_account AS (SELECT i.* FROM items i LEFT SEMI JOIN wh_account a ON i.account_key = a.account_key),
-known_product AS (SELECT i.* FROM known_account i LEFT SEMI JOIN wh_product p ON i.product_key = p.product_key),
-known_rep AS (SELECT rp.rep_key FROM wh_rep rp LEFT SEMI JOIN wh_agency ag ON rp.rep_agency_id = ag.agency_id)
-SELECT i.* FROM items i LEFT ANTI JOIN wh_account a ON i.account_key = a.account_key
-UNION ALL
-SELECT i.* FROM known_account i LEFT ANTI JOIN wh_product p ON i.product_key = p.product_key
-UNION ALL
-SELECT i.* FROM known_product i LEFT ANTI JOIN known_rep rp ON i.rep_key = rp.rep_key
+# Items of active runs that the item extract loses, as their account, product, rep or rep's agency is unknown. The
+# known keys are distinct, so no item is repeated, and Spark splits the hot keys of such joins.
+LOST_ITEMS_SQL = """
+SELECT r.run_ym, ci.commission_item_id, ci.rep_key, ci.account_key, ci.product_key, ci.commission_item_net_billed,
+    ci.commission_item_sales_commission, ci.commission_item_split_rate, ci.commission_item_date_added
+FROM wh_commission_item ci
+JOIN wh_run r ON ci.run_key = r.run_key
+LEFT JOIN (SELECT DISTINCT account_key FROM wh_account) a ON ci.account_key = a.account_key
+LEFT JOIN (SELECT DISTINCT product_key FROM wh_product) p ON ci.product_key = p.product_key
+LEFT JOIN (SELECT DISTINCT rp.rep_key FROM wh_rep rp LEFT SEMI JOIN wh_agency ag ON rp.rep_agency_id = ag.agency_id) k
+    ON ci.rep_key = k.rep_key
+WHERE array_contains(:active_runs, ci.run_key) AND (a.account_key IS NULL OR p.product_key IS NULL OR k.rep_key IS NULL)
 """
 
 READY_QUERIES = {"lost_items": LOST_ITEMS_SQL}
@@ -127,3 +124,24 @@ def added_queries(spark: SparkSession, more: tuple[str, ...] = ()) -> dict[str,
             log.warning("extract %s is skipped: its query file %r can't be read (%s)", name, path, fault)
             found[name] = None
     return found
+
+
+# How many contacts each account has, and when it changed.
+READY_CRM_QUERIES = {"account_contacts": "commission_account: Id, Account_ID__c, Contacts__r, CreatedDate, LastModifiedDate"}
+
+
+def added_crm_queries(spark: SparkSession, more: tuple[str, ...] = ()) -> dict[str, tuple[str, list[str]] | None]:
+    """Object and fields of each CRM query that the configuration or the caller adds, by name; None where they can't be read.
+
+    ``Id`` is always among the fields, as it names the record.
+    """
+    found: dict[str, tuple[str, list[str]] | None] = {}
+    for name in filter(None, [*(part.strip() for part in setting(spark, "crm_queries").split(",")), *more]):
+        obj, _, listed = setting(spark, f"crm_query.{name}", READY_CRM_QUERIES.get(name, "")).partition(":")
+        fields = [field.strip() for field in listed.split(",")]
+        if obj.strip() and all(field.isidentifier() for field in fields):
+            found[name] = obj.strip(), list(dict.fromkeys(fields if "Id" in fields else ["Id", *fields]))
+        else:
+            log.warning("CRM query %s is skipped: its setting does not name an object and its fields", name)
+            found[name] = None
+    return found

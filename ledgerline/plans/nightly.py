@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators.metrics import append_batch
-from ledgerline.operators.extracts import named_extracts
+from ledgerline.operators.extracts import named_extracts, query_args
 from ledgerline.operators.staging import (
-    REJECT_COLUMNS, StagingInput, crm_inputs, staging_inputs, undeclared_inputs, warehouse_inputs, with_lineage,
+    REJECT_COLUMNS, StagingInput, crm_inputs, selected_crm_inputs, staging_inputs, undeclared_inputs, warehouse_inputs,
+    with_lineage,
 )
 from ledgerline.params import RunParams
-from ledgerline.plans.extract_queries import added_queries
-from ledgerline.schemas import LINEAGE_COLUMNS, WAREHOUSE_EXTRACTS
+from ledgerline.plans.extract_queries import added_crm_queries, added_queries
+from ledgerline.schemas import CRM_OBJECTS, LINEAGE_COLUMNS, WAREHOUSE_EXTRACTS
 from ledgerline.sources.staging_store import StagingStore
 from ledgerline.sources.warehouse import Tables
 
@@ -72,7 +73,7 @@ def load_each(store: StagingStore, inputs: list[StagingInput], params: RunParams
 
     A table whose write fails keeps its earlier contents and reports 0; the reason is logged.
     """
-    attempt = store.new_attempt()
+    attempt = store.new_attempt(params.batch_id)
 
     def one(inp: StagingInput) -> int | None:
         try:
@@ -96,7 +97,7 @@ def run_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParam
     inputs = inputs if inputs is not None else staging_inputs(tables, params)
     for inp in inputs:
         inp.validated.schema  # analyse every plan before the first write
-    attempt = store.new_attempt()
+    attempt = store.new_attempt(params.batch_id)
     counts = stage_tables(store, inputs, params, attempt)
     store.publish(params.batch_id, attempt, [i.table_name for i in inputs])
     result = spark.createDataFrame([(c["source"], c["table_name"], c["rows_queried"], c["rows_inserted"],
@@ -107,25 +108,38 @@ def run_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParam
     return result
 
 
-def nightly_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams, more: tuple[str, ...] = ()) -> DataFrame:
-    """The whole nightly job: all nine staging tables, and those of the extracts that the configuration or ``more`` adds.
+def nightly_refresh(spark: SparkSession, tables: Tables, root: str, params: RunParams, more: tuple[str, ...] = (),
+                    more_crm: tuple[str, ...] = ()) -> DataFrame:
+    """The whole nightly job: all nine staging tables, and those of the queries that the configuration or the caller adds.
 
-    An added extract whose query can't be read keeps its earlier table; its counts are null.
+    ``more`` names warehouse extracts, ``more_crm`` CRM queries. An added query that can't be read keeps its earlier
+    table; its counts are null.
     """
-    queries = added_queries(spark, more)
-    added = added_inputs(spark, tables, params, queries)
+    queries, crm_queries = added_queries(spark, more), added_crm_queries(spark, more_crm)
+    added = added_inputs(spark, tables, params, queries) + added_crm_inputs(tables, crm_queries)
     counts = run_refresh(spark, tables, root, params, staging_inputs(tables, params) + added)
-    skipped = [("redshift", name, None, None, None) for name, text in queries.items() if not text]
+    skipped = [(source, name, None, None, None) for source, found in (("redshift", queries), ("salesforce", crm_queries))
+               for name, query in found.items() if not query]
     return counts.unionByName(spark.createDataFrame(skipped, COUNT_DDL)) if skipped else counts
 
 
+def _refuse_taken(names: set[str]) -> None:
+    if names:
+        raise ValueError(f"the configuration adds extracts under names in use: {sorted(names)}")
+
+
+def added_crm_inputs(tables: Tables, queries: dict[str, tuple[str, list[str]] | None]) -> list[StagingInput]:
+    """The staging inputs of added CRM queries; their names must differ from those of the library's own."""
+    _refuse_taken(queries.keys() & set(CRM_OBJECTS))
+    return selected_crm_inputs(tables["crm_pages"], {name: query for name, query in queries.items() if query})
+
+
 def added_inputs(spark: SparkSession, tables: Tables, params: RunParams, queries: dict[str, str | None]) -> list[StagingInput]:
     """The staging inputs of added extracts; their names must differ from those of the library's own."""
     if not queries:
         return []
-    if taken := queries.keys() & set(WAREHOUSE_EXTRACTS):
-        raise ValueError(f"the configuration adds extracts under names in use: {sorted(taken)}")
-    return undeclared_inputs(named_extracts(spark, queries, tables, {"cutoff": params.cutoff.isoformat(sep=" ")}))
+    _refuse_taken(queries.keys() & set(WAREHOUSE_EXTRACTS))
+    return undeclared_inputs(named_extracts(spark, queries, tables, query_args(tables, params)))
 
 
 def refresh_nights(spark: SparkSession, tables: Tables, root: str, first: RunParams, nights: int) -> DataFrame:

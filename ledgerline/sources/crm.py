@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import parse_iso_text
 from ledgerline.schemas import CRM_OBJECT_FIELDS, crm_columns
+from ledgerline.session import new_run_dir
 
+#: What tells the versions of a record apart.
+VERSION_COLUMNS = ["is_deleted", "modified", "fetched_at", "page_id", "record_index"]
 PAGE_META = "totalSize BIGINT, done BOOLEAN, nextRecordsUrl STRING"
 RECORD_META = ["Id STRING", "IsDeleted BOOLEAN", "CreatedDate STRING", "LastModifiedDate STRING"]
 
@@ -65,17 +68,36 @@ def object_records(pages: DataFrame, obj: str) -> DataFrame:
     Columns: the object's staged columns, then ``is_deleted``, ``modified`` (parsed
     LastModifiedDate), ``fetched_at``, ``page_id`` and ``record_index``.
     """
-    fields = CRM_OBJECT_FIELDS[obj]
-    rows = _exploded(pages.where(F.col("object_name") == F.lit(obj)), _record_struct(fields))
-    staged = [F.col(f"record.`{name}`").alias(name) for name in crm_columns(obj)]
+    rows = _exploded(pages.where(F.col("object_name") == F.lit(obj)), _record_struct(CRM_OBJECT_FIELDS[obj]))
     return rows.select(
-        *staged,
-        F.col("record.IsDeleted").alias("is_deleted"),
-        parse_iso_text(F.col("record.LastModifiedDate")).alias("modified"),
+        *[F.col(f"record.`{name}`").alias(name) for name in crm_columns(obj)],
+        F.col("record.IsDeleted").alias("is_deleted"), parse_iso_text(F.col("record.LastModifiedDate")).alias("modified"),
         "fetched_at", "page_id", "record_index",
     )
 
 
+def records_by_object(pages: DataFrame, objects: list[str]) -> dict[str, DataFrame]:
+    """``object_records`` of several objects, from one pass over the pages.
+
+    The records are written with the staged fields of all objects, in one folder per object, below the cluster's
+    shared folder. A single object is parsed from its own pages when it is read.
+    """
+    if len(objects) == 1:
+        return {objects[0]: object_records(pages, objects[0])}
+    # As maps, since names of different objects differ only by case.
+    rows = _exploded(pages.where(F.col("object_name").isin(objects)), "MAP<STRING, STRING>")
+    staged = sorted({name for obj in objects for name in crm_columns(obj)})
+    rows = rows.select(
+        "object_name", F.map_filter("record", lambda name, _: name.isin(staged)).alias("record"),
+        (F.col("record")["IsDeleted"] == F.lit("true")).alias("is_deleted"),
+        parse_iso_text(F.col("record")["LastModifiedDate"]).alias("modified"), "fetched_at", "page_id", "record_index")
+    path = new_run_dir(pages.sparkSession, "crm_records")
+    rows.write.partitionBy("object_name").parquet(path)
+    written = pages.sparkSession.read.schema(rows.schema).parquet(path)
+    return {obj: written.where(F.col("object_name") == F.lit(obj)).select(
+        *[F.col("record")[name].alias(name) for name in crm_columns(obj)], *VERSION_COLUMNS) for obj in objects}
+
+
 def live_records(pages: DataFrame, obj: str) -> DataFrame:
     """Live records of one object as its staging query selects them (IsDeleted false only)."""
     return object_records(pages, obj).where(F.col("is_deleted") == F.lit(False)).select(*crm_columns(obj))
@@ -89,39 +111,72 @@ def latest_version_key() -> Column:
     )
 
 
+def _members(raw: Column) -> Column:
+    """The members of a JSON object but ``attributes``, in order: name, own text and typed value.
+
+    Both readings take one pass over the text, however many members there are.
+    """
+    texts, values = F.from_json(raw, "MAP<STRING, STRING>"), F.from_json(raw, "MAP<STRING, VARIANT>")
+    both = F.zip_with(F.map_entries(texts), F.map_entries(values), lambda text, value: F.struct(
+        text["key"].alias("name"), text["value"].alias("text"), value["value"].alias("value")))
+    return F.filter(both, lambda member: member["name"] != F.lit("attributes"))
+
+
+def _is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+
+def relation_text(raw: Column) -> Column:
+    """A related object as staging text.
+
+    A child list (an object with ``records``) becomes '<n> records'. A parent object becomes compact JSON without its
+    ``attributes`` member, or NULL if nothing remains. Members keep their order at every depth; numbers are
+    written in their shortest form.
+    """
+    def written(member: Column) -> Column:
+        text = F.when(F.schema_of_variant(member["value"]) == F.lit("STRING"), F.to_json(member["value"])).otherwise(
+            F.coalesce(F.get_json_object(member["text"], "$"), F.lit("null")))
+        return F.concat(F.lit('"'), member["name"], F.lit('":'), text)
+
+    members = _members(raw)
+    lists = F.filter(members, lambda member: member["name"] == F.lit("records"))
+    count = F.size(F.try_variant_get(F.get(lists, F.lit(0))["value"], "$", "ARRAY<VARIANT>"))
+    return F.when(F.size(lists) > 0, F.concat(count.cast("string"), F.lit(" records"))).when(
+        F.size(members) > 0, F.concat(F.lit("{"), F.array_join(F.transform(members, written), ","), F.lit("}")))
+
+
 def flatten_relations(pages: DataFrame) -> DataFrame:
-    """Nested relation members as staging text.
+    """Nested relation members as staging text (see ``relation_text``).
 
-    One row per record occurrence and member whose value is a JSON object (other than
-    ``attributes``). A child list (an object with ``records``) becomes '<n> records'; a parent
-    object becomes compact JSON without its ``attributes`` member, or NULL if nothing remains.
-    Members keep their order at every depth; numbers are written in their shortest form.
+    One row per record occurrence and member whose value is a JSON object (other than ``attributes``).
     """
-    rows = record_texts(pages).select(
-        "page_id", "record_index", "object_name", "record",
-        F.get_json_object("record", "$.Id").alias("record_id"),
-    )
-    members = rows.select(
-        "page_id", "record_index", "object_name", "record_id", "record",
-        F.explode(F.from_json("record", "MAP<STRING, VARIANT>")).alias("member", "value"),
-    ).where((F.col("member") != F.lit("attributes")) & F.schema_of_variant("value").startswith("OBJECT"))
-    raw = F.expr("get_json_object(record, concat('$[''', member, ''']'))")
-    obj = F.from_json(raw, "MAP<STRING, VARIANT>")
-    members = members.withColumns({"raw": raw, "obj": obj})
-    kept = F.map_filter(obj, lambda k, v: k != F.lit("attributes"))
-    child_count = F.size(F.try_variant_get(F.col("value"), "$.records", "ARRAY<VARIANT>"))
-    # Each member's own text keeps the order of the members inside it; text values need their quotes.
-    members_text = F.expr("""
-        transform(filter(json_object_keys(raw), k -> k <> 'attributes'),
-            k -> concat('"', k, '":', CASE WHEN schema_of_variant(obj[k]) = 'STRING' THEN to_json(obj[k])
-                ELSE coalesce(get_json_object(raw, concat('$[''', k, ''']')), 'null') END))""")
-    text = (
-        F.when(F.map_contains_key(obj, F.lit("records")), F.concat(child_count.cast("string"), F.lit(" records")))
-        .when(F.size(kept) > 0, F.concat(F.lit("{"), F.array_join(members_text, ","), F.lit("}")))
-    )
-    return members.select(
-        "page_id", "record_index", "object_name", "record_id", "member", text.alias("value_text"),
-    )
+    members = record_texts(pages).select(
+        "page_id", "record_index", "object_name", F.get_json_object("record", "$.Id").alias("record_id"),
+        F.inline(_members(F.col("record"))).alias("member", "raw", "value"))
+    return members.where(_is_object(F.col("value"))).select(
+        "page_id", "record_index", "object_name", "record_id", "member", relation_text(F.col("raw")).alias("value_text"))
+
+
+def selected_records(pages: DataFrame, obj: str, fields: list[str]) -> DataFrame:
+    """Every record occurrence of an object with fields chosen at run time, and the version columns.
+
+    A field whose name ends in ``Date`` becomes a timestamp; related objects become text as in
+    ``relation_text``; other values keep their JSON text. Absent members are NULL.
+    """
+    rows = record_texts(pages.where(F.col("object_name") == F.lit(obj)))
+    names = dict.fromkeys([*fields, "IsDeleted", "LastModifiedDate"])
+    texts, values = (F.from_json("record", ", ".join(f"`{name}` {kind}" for name in names)) for kind in ("STRING", "VARIANT"))
+    rows = rows.select("page_id", "record_index", "fetched_at", texts.alias("text"), values.alias("value"))
+
+    def staged(name: str) -> Column:
+        text = F.col("text")[name]
+        if name.endswith("Date"):
+            return parse_iso_text(text)
+        return F.when(_is_object(F.col("value")[name]), relation_text(text)).otherwise(text)
+
+    return rows.select(
+        *[staged(name).alias(name) for name in fields], (F.col("text.IsDeleted") == F.lit("true")).alias("is_deleted"),
+        parse_iso_text(F.col("text.LastModifiedDate")).alias("modified"), "fetched_at", "page_id", "record_index")
 
 
 def field_coverage(pages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Layout below ``root``:
 
 * ``batches/<batch_id>/<attempt>/<table>/row_status=accepted|rejected`` — every validated row of
   one table, written once, so accepted and rejected rows come from the same data.
+* ``attempts`` — one row per attempt, added before its first table is written.
 * ``published`` — one row per published table: ``table_name, batch_id, attempt, seq``. A table's
   current contents are the accepted rows of its latest entry. A batch publishes all its tables in
   one single-file append, so readers switch from one batch to the next for all tables at once and
@@ -25,6 +26,7 @@ from ledgerline.schemas import WAREHOUSE_DDL
 from ledgerline.session import path_exists
 
 PUBLISH_DDL = "table_name STRING, batch_id STRING, attempt STRING, seq BIGINT"
+ATTEMPT_DDL = "batch_id STRING, attempt STRING, seq BIGINT"
 STATUS = "row_status"
 
 
@@ -34,8 +36,12 @@ class StagingStore:
         self.root = root.rstrip("/")
 
     # -- batch staging -------------------------------------------------------------------------
-    def new_attempt(self) -> str:
-        return uuid.uuid4().hex
+    def new_attempt(self, batch_id: str) -> str:
+        """Registers an attempt at a batch, so that its folder is known whatever becomes of it."""
+        attempt = uuid.uuid4().hex
+        row = self.spark.createDataFrame([(batch_id, attempt, self._next_seq())], ATTEMPT_DDL)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/attempts")
+        return attempt
 
     def table_path(self, batch_id: str, attempt: str, table: str) -> str:
         return f"{self.root}/batches/{batch_id}/{attempt}/{table}"
@@ -67,11 +73,14 @@ class StagingStore:
     def _has_log(self) -> bool:
         return path_exists(self.spark, f"{self.root}/published")
 
+    def _next_seq(self) -> int:
+        last = self._log().agg(F.max("seq")).first()[0] if self._has_log() else None
+        return 0 if last is None else int(last) + 1
+
     def publish(self, batch_id: str, attempt: str, tables: list[str]) -> None:
         """Make the staged tables of one attempt current, all in one append."""
-        seq = self._log().agg(F.max("seq")).first()[0] if self._has_log() else None
-        nxt = 0 if seq is None else int(seq) + 1
-        rows = [(t, batch_id, attempt, nxt) for t in tables]
+        seq = self._next_seq()
+        rows = [(t, batch_id, attempt, seq) for t in tables]
         self.spark.createDataFrame(rows, PUBLISH_DDL).coalesce(1).write.mode("append").parquet(f"{self.root}/published")
 
     def current(self) -> dict[str, tuple[str, str]]:
@@ -90,12 +99,19 @@ class StagingStore:
         return self.staged(batch_id, attempt, table, schema, status)
 
     def superseded(self) -> list[str]:
-        """The folders of attempts that were published once and are current for no table any more."""
+        """The folders of attempts that no table needs: replaced ones, and ones that failed.
+
+        An attempt that was never published counts as failed once another one that ended after its start was published.
+        """
         if not self._has_log():
             return []
-        current = set(self.current().values())
-        attempts = self._log().select("batch_id", "attempt").distinct().collect()  # one per night
-        return sorted(f"{self.root}/batches/{batch}/{attempt}" for batch, attempt in attempts if (batch, attempt) not in current)
+        current, ended = set(self.current().values()), self._next_seq()
+        attempts = self._log().select("batch_id", "attempt").distinct()  # a few per night
+        if path_exists(self.spark, f"{self.root}/attempts"):
+            begun = self.spark.read.schema(ATTEMPT_DDL).parquet(f"{self.root}/attempts").where(F.col("seq") < ended)
+            attempts = attempts.union(begun.select("batch_id", "attempt")).distinct()
+        folders = [f"{self.root}/batches/{batch}/{attempt}" for batch, attempt in attempts.collect() if (batch, attempt) not in current]
+        return sorted(folder for folder in folders if path_exists(self.spark, folder))
 
     # -- metrics history -----------------------------------------------------------------------
     @property

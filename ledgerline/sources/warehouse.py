@@ -41,6 +41,10 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.source_dir, name)
         return self._frames[name]
 
+    def __contains__(self, name: str) -> bool:
+        """Whether the table was given or read already."""
+        return name in self._frames
+
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self._frames)
         frames[name] = df

@@ -91,7 +91,7 @@ def test_restart_equals_single_run(spark, sf001):
     nightly.nightly_refresh(spark, t, clean_root, PARAMS)
     root = _root()
     store = StagingStore(spark, root)
-    nightly.stage_tables(store, inputs[:5], PARAMS, store.new_attempt())
+    nightly.stage_tables(store, inputs[:5], PARAMS, store.new_attempt(PARAMS.batch_id))
     nightly.nightly_refresh(spark, t, root, PARAMS)
     assert _snapshot(spark, root, inputs) == _snapshot(spark, clean_root, inputs)
     assert StagingStore(spark, root).metrics().count() == 9
