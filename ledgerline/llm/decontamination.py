@@ -44,6 +44,8 @@ SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3
                        "\U00020000-\U0003ffff]")
 #: Questions of fewer words are matched as a whole, and fewer plain words in line are no sign of a question.
 LEAST = 8
+#: Questions of fewer words are part of much ordinary prose, so they count only where they are a whole line.
+ALONE = 3
 
 
 def _hash(shown: str) -> int:
@@ -126,6 +128,12 @@ def _slots(words: list[str], slot: np.ndarray, begins: np.ndarray, at: int) -> s
         begins[at:at + WINDOW].tolist(), ends, slot[at:at + WINDOW].tolist(), strict=False))
 
 
+def lines_of(text: str | None, width: int, known: Vocabulary) -> np.ndarray:
+    """Where the lines of exactly ``width`` words begin, as places of the text's words."""
+    counts = np.array([len(read_words(line, known)[1]) for line in (text or "").split("\n")])
+    return (np.cumsum(counts) - counts)[counts == width]
+
+
 def text_windows(text: str | None, known: Vocabulary, passing: np.ndarray | None = None,
                  widths: tuple[int, ...] = ()) -> list[tuple[int, int, int, str | None]]:
     """Hash, place and first word of each window in both forms, with the values of its slots in a template.
@@ -142,7 +150,8 @@ def text_windows(text: str | None, known: Vocabulary, passing: np.ndarray | None
     found = [(window, at, at, None) for window, at in chosen(exact, np.arange(len(exact)))]
     for width in widths:
         runs = windows(codes | KIND, width)
-        found += [(window, at, at, None) for window, at in chosen(runs, np.unique(runs, return_index=True)[1])]
+        starts = lines_of(text, width, known) if width < ALONE else np.arange(len(runs))
+        found += [(window, at, at, None) for window, at in chosen(runs, starts[np.unique(runs[starts], return_index=True)[1]])]
     shown, slot, begins = template(codes)
     return found + [(window, at, int(begins[at]), _slots(words, slot, begins, at))
                     for window, at in chosen(*template_windows(shown, slot))]
@@ -228,7 +237,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     ``coverage`` is the share of the item's words that lie in windows which the document has in line, from
     word ``start`` on, in the form that covers more. Items of fewer than eight words are held where all their words follow each
-    other, whatever their capitals; a template counts only with eight plain words in line. In scripts without blanks between words, each letter counts as a word. Null
+    other, whatever their capitals, and those of one or two words only where they are a whole line; a template counts only
+    with eight plain words in line. In scripts without blanks between words, each letter counts as a word. Null
     and empty texts hold nothing; each pair is returned once, however often rows repeat.
     """
     def keyed(table: DataFrame, key: str, body: str) -> DataFrame:

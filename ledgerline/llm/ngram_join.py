@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -148,26 +149,25 @@ def _verifier(width: int, similarity: float):
                 ids, hub = cell["id"].to_numpy(), cell["id"].to_numpy().copy()
                 while (lower := np.minimum(hub, np.where(linked, hub[None, :], np.iinfo(np.int64).max).min(axis=1))).tolist() != hub.tolist():
                     hub = lower
-                some = linked.any(axis=1)
-                yield pd.DataFrame({"id": ids[some], "hub": hub[some], "links": (linked @ cell["copies"].to_numpy())[some]})
+                some, first = linked.any(axis=1), np.where(linked, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
+                yield pd.DataFrame({"id": ids[some], "hub": hub[some], "first": first[some],
+                                    "links": (linked @ cell["copies"].to_numpy())[some]})
     return verify
 
 
-def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
-                 similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """One row per document id with what it is similar to.
+#: Equal for equal sets of n-grams.
+ALIKE = ["grams", "sum1", "sum2"]
 
-    * ``class_id``: the smallest id among the documents it hangs together with through links;
-    * ``copy_of``: the smallest id with the same set of n-grams;
-    * ``n_links``: the number of documents with at least the given similarity, copies included.
 
-    Null, empty or blank texts have no n-grams and no links. Rows that repeat an id are links of it if
-    their texts are similar. Rows without an id are left out, as nothing can name them; ids are whole numbers.
+def find_links(docs: DataFrame, doc_id: str, text: str, width: int, similarity: float, recall: float) -> tuple[DataFrame, ...]:
+    """Signatures of all documents, classes of those with equal sets, and links between the first of each class.
+
+    A link row holds, for one document in one bucket, the smallest document it hangs together with (``hub``), the
+    smallest it is linked to (``first``), and to how many documents it is linked.
     """
     bands, rows = choose_bands(similarity, recall)
     signed = saved(signatures(docs, doc_id, text, width, bands, rows), "signatures")
-    alike = ["grams", "sum1", "sum2"]
-    classes = saved(signed.where("grams > 0").groupBy(alike).agg(
+    classes = saved(signed.where("grams > 0").groupBy(ALIKE).agg(
         F.min("id").alias("copy_of"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")), "classes")
 
     members = classes.select(F.col("copy_of").alias("id"), "sum1", "copies", "bands", F.posexplode("bands").alias("band", "hash"))
@@ -183,16 +183,64 @@ def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     busy = lookup(busy, "candidates")
     verified = texts.join(busy, "id").repartition("cell").sortWithinPartitions("cell").mapInPandas(
-        _verifier(width, similarity), "id long, hub long, links long")
-    links = saved(verified, "links")
+        _verifier(width, similarity), "id long, hub long, first long, links long")
+    return signed, classes, saved(verified, "links")
+
 
+def join_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
+                 similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """One row per document id with what it is similar to.
+
+    * ``class_id``: the smallest id among the documents it hangs together with through links;
+    * ``copy_of``: the smallest id with the same set of n-grams;
+    * ``n_links``: the number of documents with at least the given similarity, copies included.
+
+    Null, empty or blank texts have no n-grams and no links. Rows that repeat an id are links of it if
+    their texts are similar. Rows without an id are left out, as nothing can name them; ids are whole numbers.
+    """
+    signed, classes, links = find_links(docs, doc_id, text, width, similarity, recall)
     groups = connected_components(links.select(F.col("id").alias("src"), F.col("hub").alias("dst")))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     linked = saved(groups.join(counts, groups["node"] == counts["id"]).select("node", "label", "links"), "linked")
-    known = lookup(classes.select(*alike, "copy_of", "copies").join(
+    known = lookup(classes.select(*ALIKE, "copy_of", "copies").join(
         linked, F.col("copy_of") == F.col("node"), "left").where("copies > 1 or label is not null"), "known")
-    found = signed.select("id", *alike).join(known, alike, "left")
+    found = signed.select("id", *ALIKE).join(known, ALIKE, "left")
     return found.select(
         F.col("id").alias(doc_id), F.coalesce("label", "copy_of", "id").alias("class_id"),
         F.coalesce("copy_of", "id").alias("copy_of"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
+
+
+def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8,
+                 recall: float = 0.999) -> DataFrame:
+    """Rows of ``docs`` of which no two are similar, such that every row left out is similar to one that stays.
+
+    A row stays if it is similar to none before it, and those similar to it go. Rows whose similar ones before them
+    have all gone are judged again, beside the rows that stay. Rows are told apart by a number of their own, whatever
+    their ids; those without an id come last. Null, empty and blank texts are similar to nothing and stay.
+    """
+    nameless = F.col(doc_id).isNull()
+    number = F.monotonically_increasing_id() + F.when(nameless, 1 << 62).otherwise(0)
+    rows = saved(docs.withColumn("__row", number), "numbered")
+    asked, dropped = rows.select(F.col("__row").alias("key"), F.col("__row").alias("id"), F.col(text).alias("text")), []
+    while True:
+        signed, classes, links = find_links(asked, "id", "text", width, similarity, recall)
+        first = lookup(links.groupBy("id").agg(F.min("first").alias("first")), "first")
+        known = lookup(classes.join(first, F.col("copy_of") == F.col("id"), "left").where("copies > 1 or first is not null").select(
+            *ALIKE, "copy_of", "first"), "known")
+        found = saved(signed.select("id", *ALIKE).join(known, ALIKE).select("id", "copy_of", "first"), "found")
+        stays = (F.col("id") == F.col("copy_of")) & F.coalesce(F.col("id") < F.col("first"), F.lit(True))
+        heads = lookup(found.where(stays).select(F.col("id").alias("head")), "heads")
+        judged = found.join(heads, F.col("first") == F.col("head"), "left").select("id", F.when(stays, "stays").when(
+            (F.col("id") != F.col("copy_of")) | F.col("head").isNotNull(), "goes").otherwise("open").alias("fate"))
+        judged = saved(asked.select("key", "id").join(lookup(judged, "judged"), "id"), "fates")
+        dropped.append(judged.where("fate = 'goes'").select("key"))
+        if judged.where("fate = 'open'").isEmpty():
+            break
+        # Rows that stay come first, so that whatever is similar to one of them goes.
+        again = [rows.join(lookup(judged.where(F.col("fate") == fate).select("key"), fate), F.col("__row") == F.col("key"))
+                 for fate in ("stays", "open")]
+        again = again[0].union(again[1].orderBy(nameless, F.xxhash64("key")))
+        asked = saved(again.select("key", F.monotonically_increasing_id().alias("id"), F.col(text).alias("text")), "again")
+    gone = lookup(reduce(DataFrame.union, dropped).withColumnRenamed("key", "__row"), "gone")
+    return rows.join(gone, "__row", "left_anti").select(docs.columns)
