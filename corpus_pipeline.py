@@ -26,16 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates: that with the smallest id, or any if none has one.
-
-    Rows are told apart by a number of their own, so rows that share an id or have none are compared as well.
-    """
-    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
-    similar = ngram_join.join_similar(rows, doc_id="__row").where("n_links > 0").select("__row", "class_id")
-    grouped = saved(rows.select("__row", "doc_id").join(lookup(similar, "similar"), "__row"), "grouped")
-    kept = grouped.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
-    copies = grouped.select("__row").join(kept.select("first.__row"), "__row", "left_anti")
-    return rows.join(lookup(copies, "copies"), "__row", "left_anti").select(docs.columns)
+    """Documents of which no two are near duplicates. Each one left out is a near duplicate of one that stays."""
+    return ngram_join.drop_similar(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
