@@ -28,7 +28,7 @@ UNKNOWN = "und"
 SCORE_SCALE = 2_000_000
 
 #: Bytes of text that are split into words at once.
-SLICE = 1 << 22
+SLICE = 1 << 20
 #: The filter of frequent words and pairs has 2 ** 27 bits (16 MB) whatever the corpus holds. The more of them
 #: are set, the fewer windows it cuts short; the counts are the same.
 FILTER_BITS = 27
