@@ -161,7 +161,8 @@ def query_args(tables: Tables, params: RunParams) -> dict:
     As a literal the list reaches the scan of the facts: of a table partitioned by run, only those folders are read.
     """
     keys = run_keys(active_runs(tables["wh_run"], params))
-    return {"cutoff": params.cutoff.isoformat(sep=" "), "active_runs": F.array(*(F.lit(key) for key in keys or [None]))}
+    # An empty list has no type, so that without active runs it holds a key that no run has.
+    return {"cutoff": params.cutoff.isoformat(sep=" "), "active_runs": F.array(*map(F.lit, keys or [-(1 << 63)]))}
 
 
 def named_extracts(spark, queries: dict[str, str], tables: Tables, args: dict | None = None) -> dict[str, DataFrame]:

@@ -100,7 +100,7 @@ def test_restart_equals_single_run(spark, sf001):
 def test_sql_extracts_equal_dataframe_extracts(spark, sf001):
     t = Tables(spark, sf001)
     from ledgerline.plans.extract_queries import EXTRACT_QUERIES
-    named = extracts.named_extracts(spark, dict(EXTRACT_QUERIES, skipped=None), t, {"cutoff": PARAMS.cutoff.isoformat(sep=" ")})
+    named = extracts.named_extracts(spark, dict(EXTRACT_QUERIES, skipped=None), t, extracts.query_args(t, PARAMS))
     assert set(named) == set(EXTRACT_QUERIES)
     for name, df in extracts.warehouse_extracts(t, PARAMS).items():
         assert df.columns == named[name].columns
