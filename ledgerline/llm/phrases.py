@@ -4,8 +4,8 @@ Every word begins one window: itself and the words that follow it in its piece o
 nulls. Only these longest windows are counted. A roll-up over their columns sums the windows that begin
 alike, which gives the number of occurrences of every shorter phrase, so none of them is listed on its own.
 
-Most windows are rare and would only fill the shuffle. So single words and pairs are counted by hash
-before: a window ends ahead of the first pair that is rare, as no frequent phrase goes on from there.
+Most windows are rare and would only fill the shuffle. So runs of one to three words are counted by hash
+before: a window ends ahead of the first run that is rare, as no frequent phrase goes on from there.
 """
 
 from __future__ import annotations
@@ -29,9 +29,11 @@ SCORE_SCALE = 2_000_000
 
 #: Bytes of text that are split into words at once.
 SLICE = 1 << 20
-#: The filter of frequent words and pairs has 2 ** 27 bits (16 MB) whatever the corpus holds. The more of them
-#: are set, the fewer windows it cuts short; the counts are the same.
+#: The filter of frequent runs has 2 ** 27 bits (16 MB) whatever the corpus holds. The more of them are set, the
+#: fewer windows it cuts short; the counts are the same.
 FILTER_BITS = 27
+#: Bits of a run's hash that are counted. Runs that share them are taken for one, so none is missed.
+COUNTED_BITS = 40
 
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + PIECE_ENDS + b"\t",
                          string.ascii_lowercase.encode() + b"\n" * len(PIECE_ENDS) + b" ")
@@ -39,7 +41,8 @@ _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + PIECE_ENDS + b"\t",
 
 def _word_runs(batch: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Per language and slice of text: the distinct words, and the text as numbers of words, -1 between pieces."""
-    for lang, texts in batch.groupby("lang", sort=False)["text"]:
+    part = batch["text"].str.len().cumsum() // SLICE
+    for (lang, _), texts in batch["text"].groupby([batch["lang"], part], sort=False):
         data = "\n".join(texts).encode().translate(_PLAIN) + b"\n"
         start = 0
         while start < len(data):
@@ -51,29 +54,49 @@ def _word_runs(batch: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, np.ndarra
             start = end
 
 
-def _part_hashes(lang: str, words: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word, and of each word with the next one. Those of piece ends mean nothing."""
+def _runs(lang: str, words: np.ndarray, codes: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the runs of one, two and three words that begin at each place. Those over piece ends mean nothing."""
     one = mixed(word_hashes([word.decode() for word in words]) ^ word_hashes([lang]))[codes]
-    return one, mixed(one[:-1] * np.uint64(3) + one[1:])
+    two = mixed(one[:-1] * np.uint64(3) + one[1:])
+    return [one, two, mixed(two[:-1] * np.uint64(5) + one[2:])]
 
 
-def _frequent_parts(docs: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for every hash of a word or pair that occurs ``min_count`` times in a language; few others are set."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, words, codes in _word_runs(batch):
-                one, two = _part_hashes(lang, words, codes)
-                inside = codes >= 0
-                parts, n = np.unique(np.concatenate([one[inside], two[inside[:-1] & inside[1:]]]), return_counts=True)
-                yield pd.DataFrame({"part": parts.view(np.int64), "n": n})
+def _frequent(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which runs may be frequent: all that are, and few others."""
+    bit = hashes >> np.uint64(64 - FILTER_BITS)
+    return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
 
-    parts = docs.mapInPandas(count, "part long, n long").groupBy("part").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    bit = F.shiftrightunsigned("part", 64 - FILTER_BITS)
-    pages = parts.groupBy(F.shiftright(bit, 15).alias("page")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits"))
-    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for page, found in pages.toLocalIterator():
-        bits[page] = np.frombuffer(found, np.uint8)
-    return bits.reshape(-1)
+
+def _frequent_runs(docs: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for every run of one to three words that occurs ``min_count`` times in a language.
+
+    Runs of three are counted in a second pass, as only those of frequent pairs can be frequent.
+    """
+    def counter(known: np.ndarray | None):
+        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for lang, words, codes in _word_runs(batch):
+                    (one, two, three), inside = _runs(lang, words, codes), codes >= 0
+                    pair = inside[:-1] & inside[1:]
+                    if known is None:
+                        runs = np.concatenate([one[inside], two[pair]])
+                    else:
+                        pair &= _frequent(known, two)
+                        runs = three[pair[:-1] & pair[1:]]
+                    runs, n = np.unique(runs >> np.uint64(64 - COUNTED_BITS), return_counts=True)
+                    yield pd.DataFrame({"run": runs.view(np.int64), "n": n})
+        return count
+
+    bits = None
+    for _ in range(2):
+        runs = docs.mapInPandas(counter(bits), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        bit = F.shiftright("run", COUNTED_BITS - FILTER_BITS)
+        pages = runs.groupBy(F.shiftright(bit, 15).alias("page")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits"))
+        found = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8) if bits is None else bits.reshape(-1, 4096).copy()
+        for page, more in pages.toLocalIterator():
+            found[page] |= np.frombuffer(more, np.uint8)
+        bits = found.reshape(-1)
+    return bits
 
 
 def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -82,22 +105,21 @@ def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, text:
     Columns ``lang, words, n``. The row without words holds the number of all words of the language.
     """
     rows = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text")).where("text <> ''")
-    bits = _frequent_parts(rows, min_count)
+    bits = _frequent_runs(rows, min_count)
     at = [f"w{k}" for k in range(longest)]
 
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        bit = hashes >> np.uint64(64 - FILTER_BITS)
-        return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, words, codes in _word_runs(batch):
-                one, two = _part_hashes(lang, words, codes)
-                goes_on = np.append(frequent(two) & (codes[1:] >= 0), False)
-                leads = {at[0]: np.where(frequent(one), codes, -1)}
+                one, two, three = (_frequent(bits, runs) for runs in _runs(lang, words, codes))
+                goes_on = np.append(two & (codes[1:] >= 0), False)  # from each word to the next
+                goes_far = np.append(three, [False] * min(2, len(codes)))  # and to the one behind it
+                leads = {at[0]: np.where(one, codes, -1)}
                 for k in range(1, longest):
                     before, step = leads[at[k - 1]], goes_on[k - 1:]
                     reached = (before[:len(step)] >= 0) & step
+                    if k > 1:
+                        reached &= goes_far[k - 2:][:len(step)]
                     leads[at[k]] = np.full(len(codes), -1)
                     leads[at[k]][:len(step)][reached] = codes[k - 1:][np.flatnonzero(reached) + 1]
                 found = pd.DataFrame(leads)[codes >= 0].groupby(at, sort=False).size().reset_index(name="n")
