@@ -12,11 +12,13 @@ cluster's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, crm as crm_reports, extracts, graph, metrics, quality, reports, staging
+from ledgerline.functions.cleaning import ntz_literal
+from ledgerline.operators import cleaning, crm as crm_reports, extracts, graph, metrics, quality, reports, staging, statements
 from ledgerline.params import RunParams, params_from_conf
 from ledgerline.plans import backfill, history, nightly
 from ledgerline.plans.extract_queries import EXTRACT_QUERIES, added_crm_queries, added_queries
@@ -475,6 +477,36 @@ def account_commission_gaps(spark, source_dir):
     return reports.account_commission_gaps(t["wh_commission_item"], t["wh_run"], t["wh_account"])
 
 
+def agency_commission_statement(spark, source_dir):
+    t, p = _ctx(spark, source_dir)
+    return statements.agency_commission_statement(_staging_tables(t, p, staging.warehouse_inputs(t, p)), t["wh_agency"])
+
+
+def account_agency_mismatch(spark, source_dir):
+    t, p = _ctx(spark, source_dir)
+    crm_tables = _accepted_crm(t, p, "commission_account", "agency")
+    return statements.account_agency_mismatch(_staged_items(t, p), crm_tables["commission_account"], crm_tables["agency"], p.prefix)
+
+
+def items_as_staged(tables: Tables, night: RunParams) -> DataFrame:
+    """The staged items of a past or present night: its active runs, and only items added until it was loaded."""
+    added = F.col("commission_item_date_added")
+    known = tables["wh_commission_item"].where(added.isNull() | (added <= ntz_literal(night.load_time)))
+    return staging.accepted_rows(_staged_input(tables.with_table("wh_commission_item", known), night, "commission_items"), night)
+
+
+def preview_changes(spark, source_dir):
+    """What changed in the staged items since the night before.
+
+    Both nights are staged from the landed items, so a night that runs again is never compared with itself.
+    """
+    t, p = _ctx(spark, source_dir)
+    day = dt.timedelta(days=1)
+    load_time = p.load_time - day
+    before = replace(p, as_of=p.as_of - day, load_time=load_time, batch_id=RunParams.batch_id_for(load_time))
+    return statements.preview_changes(items_as_staged(t, before), items_as_staged(t, p))
+
+
 def rep_commission_preview(spark, source_dir):
     t, p = _ctx(spark, source_dir)
     return reports.rep_commission_preview(_staged_items(t, p))
