@@ -50,8 +50,43 @@ def test_headings_and_sections_stay(spark):
 
 
 def test_texts_alike_on_most_pages_are_template(spark):
-    page = '<div class="werbung">Kauf</div><div class="text"><p>%s<p>Bitte teilen</div><div class="c3">Mehr</div>'
-    assert _texts(spark, page) == ["%s"] * 4
+    page = '<div class="werbung">Kauf</div><div class="text"><p>%s</div><div class="c3">Mehr<ul><li>Teilen</ul></div>'
+    for count in (1, 2, 3, 4):
+        assert _texts(spark, page, count) == ["%s"] * count
+
+
+def test_sentences_that_every_article_repeats_stay(spark):
+    page = '<div class="text"><p>All figures in million euros.<p>%s<ul><li>One<li>Two</ul></div><div class="c3">More</div>'
+    assert _texts(spark, page) == ["All figures in million euros. %s One Two"] * 4
+
+
+@pytest.mark.parametrize("name", ["commentlist", "comment-body", "user-comments", "responses", "ad-slot"])
+def test_comments_and_adverts_by_name(spark, name):
+    assert _texts(spark, f'<article><p>%s</article><div class="{name}"><p>%s nice</div>', 1) == ["%s"]
+
+
+def test_repeated_records_go_whatever_their_name(spark):
+    """Made-up comments, of which every page has another number, and sections of an article, which are no records."""
+    said = [" ".join(f"word{k}x{n}" for n in range(40)) for k in range(4)]
+    comment = '<li class="k7"><span class="who">Ann %d</span><p>I like it %d</p></li>'
+    section = '<section><h2>Part %d</h2><p>%s</p></section><ul><li>a %d</li><li>b</li></ul>'
+    pages = [(k, "http://a.b/", "<div class='x'>" + "".join(section % (n, said[k], n) for n in range(k + 1)) + "</div><ol>"
+              + "".join(comment % (n, n * k) for n in range(4 - k)) + "</ol>") for k in range(4)]
+    rows = spark.createDataFrame(pages, "id long, url string, html string")
+    found = {row.id: row.text for row in html_extraction.extract_main_text(rows).collect()}
+    assert found == {k: " ".join(f"Part {n} {said[k]} a {n} b" for n in range(k + 1)) for k in range(4)}
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    pages = [(k, "http://a.b/", f"<nav>{k}</nav><div class='text'><h1>Version {k}</h1><p>{'The same text. ' * 9}</div>") for k in range(2)]
+    rows = spark.createDataFrame(pages, "id long, url string, html string")
+    assert {row.text for row in html_extraction.extract_main_text(rows).collect()} == {
+        f"Version {k} {'The same text. ' * 9}".strip() for k in range(2)}
+
+
+def test_pages_of_records_keep_them(spark):
+    post = '<div class="post"><time>%d</time><p>%s</div>'
+    assert _texts(spark, "<body>" + post % (1, "%s") + post % (2, "%s") + "</body>") == ["1 %s 2 %s"] * 4
 
 
 def test_teasers_are_not_the_article(spark):
