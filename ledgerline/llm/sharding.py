@@ -20,8 +20,8 @@ WALK = 32
 BUCKET_ROWS = 500_000
 
 
-def number_rows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, int]:
-    """``docs`` with ``row_number`` (from 0, without gaps), and the number of rows.
+def number_rows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", number: str = "row_number") -> tuple[DataFrame, int]:
+    """``docs`` with the column ``number`` (from 0, without gaps), and the number of rows.
 
     The order follows a hash of id and text, so it does not depend on how the input is partitioned.
     Identical rows are interchangeable. Buckets are numbered side by side: each starts after the
@@ -37,7 +37,7 @@ def number_rows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     starts = lookup(counts.select("__bucket", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start")), "starts")
     within = F.row_number().over(Window.partitionBy("__bucket").orderBy("__key", doc_id)) - 1
     numbered = keyed.withColumn("__at", within).join(starts, "__bucket")
-    return numbered.withColumn("row_number", F.col("__start") + F.col("__at")).drop(
+    return numbered.withColumn(number, F.col("__start") + F.col("__at")).drop(
         "__key", "__bucket", "__start", "__at"), total
 
 
@@ -74,9 +74,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, doc_id: str = "do
 
     Nulls and repeated rows get places like any other row; an empty table gives an empty result.
     """
-    numbered, total = number_rows(docs, doc_id, text)
-    placed = numbered.withColumn("__place", permuted(F.col("row_number"), total, seed))
+    numbered, total = number_rows(docs, doc_id, text, "__number")
+    placed = numbered.withColumn("__place", permuted(F.col("__number"), total, seed))
     return placed.withColumns({
         "shard": (F.col("__place") % shards).cast("int"),
         "slot": F.floor(F.col("__place") / shards).cast("long"),
-    }).drop("__place", "row_number")
+    }).drop("__place", "__number")

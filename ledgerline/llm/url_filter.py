@@ -7,6 +7,7 @@ all keys that the corpus can ask for took part, the answers are exact for it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,18 +107,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     subdomains if the path starts with the rule's. The longest one wins (host and path together; the
     longer host, then block, if even). Without a rule, or with a null url, ``verdict`` is ``default``.
     """
-    labels = F.size(F.split("host", r"\.")).alias("labels")
-    # Hosts have at most 127 labels and rules a few thousand characters: few different shapes.
-    shapes = rules.select(labels, F.length("path").alias("chars")).distinct().collect()
+    # Hosts have at most 127 labels and rules a few thousand characters: few different shapes. As one literal
+    # they take one expression, however many lengths a list has.
+    shapes = rules.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("chars")).distinct().collect()
+    listed = F.from_json(F.lit(json.dumps([shape.asDict() for shape in shapes])), "array<struct<labels: int, chars: int>>")
     asked = pages.withColumns({"host": url_host(url), "path": url_path(url)})
-    keys = []
-    for shape in shapes:
-        host = F.substring_index("host", ".", -shape.labels)
-        fits = (F.size(F.split("host", r"\.")) >= shape.labels) & (F.length("path") >= shape.chars)
-        keys.append(F.when(fits, F.struct((F.length(host) + shape.chars).alias("chars"), F.length(host).alias("host_chars"),
-                                          F.concat(host, F.substring("path", 1, shape.chars)).alias("key"))))
-    asked = asked.withColumn("__keys", F.sort_array(F.array_compact(F.array(*keys)), asc=False)["key"] if keys
-                             else F.array().cast("array<string>"))
+    labels, chars = F.size(F.split("host", r"\.")), F.length("path")
+
+    def key(shape: Column) -> Column:
+        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
+        return F.struct((F.length(host) + shape["chars"]).alias("chars"), F.length(host).alias("host_chars"),
+                        F.concat(host, F.substring("path", F.lit(1), shape["chars"])).alias("key"))
+
+    fitting = F.filter(listed, lambda shape: (shape["labels"] <= labels) & (shape["chars"] <= chars))
+    asked = asked.withColumn("__keys", F.sort_array(F.transform(fitting, key), asc=False)["key"])
     universe = asked.select(F.explode("__keys").alias("key"))
     cascades = {verdict: build_cascade(rules.where(F.col("verdict") == verdict).select(
         F.concat("host", "path").alias("key")), universe) for verdict in ("block", "allow")}

@@ -109,6 +109,22 @@ def test_url_rules(spark):
     assert url_filter.judge_urls(pages.limit(0), listed).count() == 0
 
 
+def test_long_lists_of_rules_against_brute_force(spark):
+    """Made-up rules of 1,500 different lengths, with urls that hold them, miss them by a character or lie on a subdomain."""
+    rules = [(("b.org", "a.b.org", "org")[n % 3], "/" + "xy"[n % 2] * n, ("block", "allow")[n % 5 > 1]) for n in range(1500)]
+    urls = [f"http://{host}/{'xy'[n % 2] * n}{end}" for n in range(0, 1500, 13) for host, end in (("b.org", "z"), ("c.a.b.org", "?q"), ("org", ""), ("xorg", ""))]
+
+    def verdict(url):
+        host, _, path = url.removeprefix("http://").partition("/")
+        path = "/" + path.split("?")[0]
+        fits = [(len(h + p), len(h), v == "block", h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        return max(fits)[3:] if fits else (None, "allow")
+
+    found = url_filter.judge_urls(spark.createDataFrame([(url,) for url in urls], "url string"),
+                                  spark.createDataFrame(rules, "host string, path string, verdict string"))
+    assert {row.url: (row.rule, row.verdict) for row in found.collect()} == {url: verdict(url) for url in urls}
+
+
 def test_cascade_is_exact(spark):
     universe = spark.range(20_000).selectExpr("cast(id AS string) AS key")
     listed = universe.where("key % 10 = 3")
