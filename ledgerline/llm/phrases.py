@@ -34,6 +34,10 @@ SLICE = 1 << 20
 FILTER_BITS = 27
 #: Bits of a run's hash that are counted. Runs that share them are taken for one, so none is missed.
 COUNTED_BITS = 40
+#: They are counted in pages of runs that differ in these last bits only: at most 16 million in a page.
+REST_BITS = 24
+#: Runs that a task counts before it hands them on.
+RUNS_AT_ONCE = 1 << 21
 
 _PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + PIECE_ENDS + b"\t",
                          string.ascii_lowercase.encode() + b"\n" * len(PIECE_ENDS) + b" ")
@@ -67,13 +71,56 @@ def _frequent(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
+def _packed(runs: list[np.ndarray]) -> pd.DataFrame:
+    """The different runs with their counts, one row per page: 3 bytes for the rest of a hash, 4 for its count."""
+    found, n = np.unique(np.concatenate(runs), return_counts=True)
+    pages, starts = np.unique(found >> np.uint64(REST_BITS), return_index=True)
+    rest, n = found.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes(), n.astype("<u4").tobytes()
+    spans = list(zip(starts, [*starts[1:], len(found)], strict=True)) if len(found) else []
+    return pd.DataFrame({"page": pages.astype(np.int64), "runs": [rest[3 * low:3 * high] for low, high in spans],
+                         "n": [n[4 * low:4 * high] for low, high in spans]})
+
+
+def _unpacked(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The runs and counts that :func:`_packed` put into the rows."""
+    rest = np.frombuffer(b"".join(batch["runs"]), np.uint8).reshape(-1, 3)
+    rest = np.pad(rest, ((0, 0), (0, 1))).view("<u4").ravel()
+    pages = np.repeat(batch["page"].to_numpy(np.int64), batch["runs"].str.len() // 3)
+    return pages << REST_BITS | rest, np.frombuffer(b"".join(batch["n"]), "<u4").astype(np.int64)
+
+
+def _filter_pages(min_count: int):
+    """Sums the runs of each page, from rows sorted by page, and gives the filter's bits for the frequent ones."""
+    def bits_of(runs: np.ndarray) -> pd.DataFrame:
+        pages, row = np.unique(runs >> REST_BITS, return_inverse=True)
+        width = 1 << FILTER_BITS - COUNTED_BITS + REST_BITS
+        bits = np.zeros((len(pages), width), bool)
+        bits[row, runs >> COUNTED_BITS - FILTER_BITS & width - 1] = True
+        return pd.DataFrame({"page": pages, "bits": [page.tobytes() for page in np.packbits(bits, axis=1, bitorder="little")]})
+
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        runs, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            more, times = _unpacked(batch)
+            runs, at = np.unique(np.concatenate([runs, more]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n, times])).astype(np.int64)
+            # The last page may go on in the next batch.
+            whole = np.searchsorted(runs, int(batch["page"].iloc[-1]) << REST_BITS) if len(batch) else 0
+            yield bits_of(runs[:whole][n[:whole] >= min_count])
+            runs, n = runs[whole:], n[whole:]
+        yield bits_of(runs[n >= min_count])
+    return total
+
+
 def _frequent_runs(docs: DataFrame, min_count: int) -> np.ndarray:
     """A bit for every run of one to three words that occurs ``min_count`` times in a language.
 
-    Runs of three are counted in a second pass, as only those of frequent pairs can be frequent.
+    Runs of three are counted in a second pass, as only those of frequent pairs can be frequent. Most runs are
+    rare, so there are about as many as words: they are shuffled packed, and a task holds one page of them.
     """
     def counter(known: np.ndarray | None):
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            held, size = [], 0
             for batch in batches:
                 for lang, words, codes in _word_runs(batch):
                     (one, two, three), inside = _runs(lang, words, codes), codes >= 0
@@ -83,20 +130,22 @@ def _frequent_runs(docs: DataFrame, min_count: int) -> np.ndarray:
                     else:
                         pair &= _frequent(known, two)
                         runs = three[pair[:-1] & pair[1:]]
-                    runs, n = np.unique(runs >> np.uint64(64 - COUNTED_BITS), return_counts=True)
-                    yield pd.DataFrame({"run": runs.view(np.int64), "n": n})
+                    held.append(runs >> np.uint64(64 - COUNTED_BITS))
+                    size += len(runs)
+                    if size >= RUNS_AT_ONCE:
+                        yield _packed(held)
+                        held, size = [], 0
+            if size:
+                yield _packed(held)
         return count
 
-    bits = None
-    for _ in range(2):
-        runs = docs.mapInPandas(counter(bits), "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        bit = F.shiftright("run", COUNTED_BITS - FILTER_BITS)
-        pages = runs.groupBy(F.shiftright(bit, 15).alias("page")).agg(F.bitmap_construct_agg(bit.bitwiseAND(32767)).alias("bits"))
-        found = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8) if bits is None else bits.reshape(-1, 4096).copy()
+    bits = np.zeros((1 << COUNTED_BITS - REST_BITS, 1 << FILTER_BITS - COUNTED_BITS + REST_BITS - 3), np.uint8)
+    for known in (None, bits.reshape(-1)):  # the second pass sees what the first one found
+        runs = docs.mapInPandas(counter(known), "page long, runs binary, n binary")
+        pages = runs.repartition("page").sortWithinPartitions("page").mapInPandas(_filter_pages(min_count), "page long, bits binary")
         for page, more in pages.toLocalIterator():
-            found[page] |= np.frombuffer(more, np.uint8)
-        bits = found.reshape(-1)
-    return bits
+            bits[page] |= np.frombuffer(more, np.uint8)
+    return bits.reshape(-1)
 
 
 def count_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
