@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,10 +53,10 @@ def _word_runs(batch: pd.DataFrame) -> Iterator[tuple[str, np.ndarray, np.ndarra
         start = 0
         while start < len(data):
             end = data.rfind(b"\n", start, start + SLICE) + 1 or data.index(b"\n", start) + 1
-            tokens = data[start:end].replace(b"\n", b" \n ").split(b" ")
-            codes, words = pd.factorize(np.array(tokens, dtype=object))
-            codes = codes[words[codes] != b""]
-            yield lang, words, np.where(words[codes] == b"\n", -1, codes)
+            tokens = compute.split_pattern(pa.array([data[start:end].replace(b"\n", b" \n ")]), " ").values.dictionary_encode()
+            codes, words = tokens.indices.to_numpy(), tokens.dictionary.to_numpy(zero_copy_only=False)
+            codes = codes[(words != b"")[codes]]
+            yield lang, words, np.where((words == b"\n")[codes], -1, codes)
             start = end
 
 

@@ -87,3 +87,34 @@ def test_exact_copies(spark, source_dir, docs):
     want = Counter((row.doc_id, min(groups[plain(row.text)]), len(groups[plain(row.text)]),
                     row.doc_id == min(groups[plain(row.text)]), _digest(plain(row.text))) for row in docs)
     assert Counter(map(tuple, jobs.exact_copies(spark, source_dir).collect())) == want
+
+
+def _ranked_grams(text):
+    """N-grams of 1 to 3 characters by frequency, then by code points. Whatever is no letter counts as one blank."""
+    plain = " " + re.sub(r"[\W\d_]+", " ", (text or "").lower()) + " "
+    assert all(char == " " or char.isalpha() for char in plain)
+    grams = Counter(char for char in plain if char != " ")
+    grams.update(plain[k:k + 2] for k in range(len(plain) - 1))
+    grams.update(plain[k:k + 3] for k in range(len(plain) - 2) if plain[k + 1] != " ")
+    ranked = sorted(grams, key=lambda gram: (-grams[gram], gram.rjust(3, "\0")))[:400]
+    return ranked if any(char != " " for char in plain) else []
+
+
+def test_document_languages(spark, source_dir):
+    rows = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text", "lang").collect()
+    taught = defaultdict(list)
+    for row in rows:
+        if row.lang is not None and row.text is not None and zlib.crc32(str(row.doc_id).encode()) % 5:
+            taught[row.lang].append(row.text)
+    profiles = {lang: {gram: rank for rank, gram in enumerate(_ranked_grams("\n".join(taught[lang])))} for lang in sorted(taught)}
+    expected = []
+    for row in rows:
+        grams, found = _ranked_grams(row.text), ("und", 0.0)
+        if grams:
+            apart = {lang: sum(abs(ranks[gram] - k) if gram in ranks else 400 for k, gram in enumerate(grams))
+                     for lang, ranks in profiles.items()}
+            lang = min(apart, key=apart.get)
+            found = lang, round(1 - apart[lang] / (400 * len(grams)), 9)
+        expected.append((row.doc_id, zlib.crc32(str(row.doc_id).encode()) % 5 == 0, *found))
+    found = [(row.doc_id, row.held_out, row.lang_pred, round(row.score, 9)) for row in jobs.document_languages(spark, source_dir).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
