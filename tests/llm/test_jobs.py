@@ -118,3 +118,19 @@ def test_document_languages(spark, source_dir):
         expected.append((row.doc_id, zlib.crc32(str(row.doc_id).encode()) % 5 == 0, *found))
     found = [(row.doc_id, row.held_out, row.lang_pred, round(row.score, 9)) for row in jobs.document_languages(spark, source_dir).collect()]
     assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_conversation_digests(spark, source_dir):
+    table = spark.read.parquet(f"{source_dir}/conversations.parquet").select("conv_id", "turn", "role", "text")
+    turns = defaultdict(list)
+    for row in table.collect():
+        turns[row.conv_id].append(row)
+    expected = []
+    for conv_id, rows in turns.items():
+        rows.sort(key=lambda row: (row.turn is None, row.turn or 0, row.role is not None, (row.role or "").encode(),
+                                   row.text is not None, (row.text or "").encode()))
+        learned = "".join(row.text or "" for row in rows if row.role == "assistant")
+        expected.append((conv_id, len(rows), _digest("".join(f"{row.role or ''}\n{row.text or ''}\n" for row in rows)),
+                         len(learned), _digest(learned)))
+    found = jobs.conversation_digests(table).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
