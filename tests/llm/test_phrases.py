@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -67,3 +68,21 @@ def test_without_frequent_phrases(spark):
     docs = spark.createDataFrame([("only once", "en", "x", 1, "y"), (None, None, None, None, None)], COLUMNS)
     assert phrases.find_collocations(docs).count() == 0
     assert phrases.find_collocations(docs.limit(0)).count() == 0
+
+
+def test_runs_are_summed_over_batches():
+    rng = np.random.default_rng(1)
+    parts = [rng.choice(rng.integers(1 << phrases.COUNTED_BITS, size=40, dtype=np.uint64) >> np.uint64(shift), 300)
+             for shift in (0, 0, 17, 30)] * 2
+    packed = pd.concat([phrases._packed([part[:100], part[100:]]) for part in parts]).sort_values("page", ignore_index=True)
+    counts = Counter(int(run) for part in parts for run in part)
+    runs, n = phrases._unpacked(packed)
+    assert sum(n) == counts.total() and set(runs.tolist()) == set(counts)
+
+    batches = [packed.iloc[start:start + 3].reset_index(drop=True) for start in range(0, len(packed), 3)]
+    found = pd.concat(phrases._filter_pages(15)(iter(batches)))
+    assert found["page"].is_unique
+    step, width = phrases.COUNTED_BITS - phrases.FILTER_BITS, 8 * len(found["bits"].iloc[0])
+    bits = {page * width + int(at) for page, held in zip(found["page"], found["bits"], strict=True)
+            for at in np.flatnonzero(np.unpackbits(np.frombuffer(held, np.uint8), bitorder="little"))}
+    assert bits == {run >> step for run, times in counts.items() if times >= 15}
