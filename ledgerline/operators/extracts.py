@@ -50,7 +50,7 @@ def _facts_of(runs: DataFrame, facts: DataFrame) -> DataFrame:
     return facts.where(F.col("run_key").isin(run_keys(runs))).join(F.broadcast(runs.select("run_key", *RUN_COLUMNS)), "run_key")
 
 
-def _primary_rep(rep: DataFrame, agency: DataFrame) -> DataFrame:
+def primary_reps(rep: DataFrame, agency: DataFrame) -> DataFrame:
     """Reps joined to their agency by business id; nothing from the agency is kept."""
     agency_ids = agency.select(F.col("agency_id").alias("rep_agency_id"))
     return rep.join(agency_ids, "rep_agency_id", "inner").select(
@@ -63,11 +63,13 @@ def _primary_rep(rep: DataFrame, agency: DataFrame) -> DataFrame:
 
 
 def commission_items_of(tables: Tables, runs: DataFrame) -> DataFrame:
-    """Items of the given runs with their run, account, rep (through the rep's agency) and product."""
+    """Items of the given runs with their run, account, rep (through the rep's agency) and product.
+    ``tables`` may hold the ``primary_reps`` already."""
+    reps = tables["primary_reps"] if "primary_reps" in tables else primary_reps(tables["wh_rep"], tables["wh_agency"])
     joined = (
         _facts_of(runs, tables["wh_commission_item"])
         .join(tables["wh_account"], "account_key", "inner")
-        .join(_primary_rep(tables["wh_rep"], tables["wh_agency"]), "rep_key", "inner")
+        .join(reps, "rep_key", "inner")
         .join(tables["wh_product"], "product_key", "inner")
     )
     nulls = [F.lit(None).cast("string").alias(c) for c in

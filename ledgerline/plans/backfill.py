@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.extracts import paid_items
+from ledgerline.operators.extracts import paid_items, primary_reps
 from ledgerline.operators.staging import StagingInput, inputs_of_runs
 from ledgerline.params import RunParams
 from ledgerline.plans.history import PART, VersionedTable
@@ -48,6 +48,13 @@ def load_runs(spark: SparkSession, tables: Tables, root: str, params: RunParams,
         list(pool.map(load, inputs))
 
 
+def _kept(spark: SparkSession, tables: Tables, name: str, rows: DataFrame) -> Tables:
+    """``tables`` with some rows under a name, written once for all steps."""
+    path = new_run_dir(spark, name)
+    rows.write.parquet(path)
+    return tables.with_table(name, spark.read.schema(rows.schema).parquet(path))
+
+
 def backfill(spark: SparkSession, tables: Tables, root: str, params: RunParams, runs_at_once: int = 12) -> DataFrame:
     """Load every run that this batch has not loaded yet; returns ``backfill_report``."""
     log = f"{root}/loaded"
@@ -59,9 +66,9 @@ def backfill(spark: SparkSession, tables: Tables, root: str, params: RunParams,
     keys = sorted({row.run_key for row in tables["wh_run"].select("run_key").collect()} - done - {None})
     if keys:  # one pass over the items finds those that any payment is for
         payments = tables["wh_referral_payment"].where(F.col("run_key").isin(keys))
-        items, path = paid_items(tables, payments), new_run_dir(spark, "paid_items")
-        items.write.parquet(path)
-        tables = tables.with_table("paid_items", spark.read.schema(items.schema).parquet(path))
+        tables = _kept(spark, tables, "paid_items", paid_items(tables, payments))
+        # Spark knows the size of a written table, but overrates that of a join: it would shuffle all items to meet few reps.
+        tables = _kept(spark, tables, "primary_reps", primary_reps(tables["wh_rep"], tables["wh_agency"]))
     for start in range(0, len(keys), runs_at_once):
         some = keys[start:start + runs_at_once]
         load_runs(spark, tables, root, params, some)

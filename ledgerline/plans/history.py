@@ -77,7 +77,10 @@ class VersionedTable:
         """Write ``rows`` (with ``_part``) as the new contents of ``parts``; returns the version."""
         v = self.current_version()
         nxt = 0 if v is None else v + 1
-        rows.select(*self.schema.fieldNames(), PART).write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/v={nxt}")
+        # Writing by partition sorts all rows of a task. After joins such a task would hold their sorted rows too, so the
+        # rows move to tasks of their own, of a bounded size and with few partitions each, however large one of them is.
+        rows = rows.select(*self.schema.fieldNames(), PART).hint("rebalance", PART)
+        rows.write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/v={nxt}")
         # The partitions switch to the new version only after its data is fully written.
         entries = self.spark.createDataFrame([(p, nxt) for p in parts], f"{PART} STRING, v BIGINT")
         entries.coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")

@@ -177,6 +177,14 @@ def test_history_opens_only_current_versions(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/v=1"]
 
 
+def test_tasks_write_few_months_each(spark, tmp_path):
+    rows = spark.range(4000, numPartitions=4).selectExpr("id", "if(id % 10 = 0, '2026-10', '2026-11') run_ym")
+    table = history.VersionedTable(spark, str(tmp_path), rows.schema)
+    table.write_partitions(rows.withColumn(history.PART, table.part()), ["p2026-10", "p2026-11"])
+    assert len(table.read().inputFiles()) == 2  # not one for each task and month
+    assert table.read().exceptAll(rows).count() == 0 and table.read().count() == 4000
+
+
 def test_unified_preview(spark, landed):
     payment = spark.createDataFrame([(1, 4, 6, 2, 3, "p1", "i1", 7.25)], WAREHOUSE_DDL["wh_referral_payment"])
     params, tables = params_from_conf(spark), Tables(spark, landed).with_table("wh_referral_payment", payment)
